@@ -6,15 +6,16 @@ covers (``bound >> shift``), the IP side gets its single bucket, the two are
 equi-joined on the bucket and ``between`` stays as the residual. An IP has one
 bucket, so no match is produced twice.
 
-The bucket width is picked from an exact count of exploded rows, so the range
-side has a proven size: it is broadcast below ``broadcast_rows`` and
-hash-shuffled on the bucket above it (adaptive execution then splits a hot
-bucket). Inverted ranges (start > end) and ranges with a NULL bound match
+The bucket width follows the mean range width, which bounds the exploded
+range side at three rows per range: it is broadcast below ``broadcast_rows``
+and hash-shuffled on the bucket above it (adaptive execution then splits a
+hot bucket). Inverted ranges (start > end) and ranges with a NULL bound match
 nothing and are dropped first.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,6 @@ from loomkit.functions.ipv4 import ipv4_to_long
 
 RANGE_COLUMNS = ("long_ip_start", "long_ip_end", "country", "province")
 
-# Candidate bucket widths, as powers of two, finest first.
-_SHIFTS = tuple(range(8, 41, 2))
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class BucketedRanges:
 
     frame: DataFrame
     shift: int
-    rows: int
+    rows: int  # upper bound on the exploded rows
     broadcast: bool
 
 
@@ -47,36 +46,24 @@ def valid_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def bucket_ranges(
-    ranges: DataFrame,
-    rows_per_range: float = 4.0,
-    max_rows: int = 50_000_000,
-    broadcast_rows: int = 2_000_000,
-) -> BucketedRanges:
-    """Explode ranges into buckets about as wide as a typical range.
+def bucket_ranges(ranges: DataFrame, broadcast_rows: int = 2_000_000) -> BucketedRanges:
+    """Explode ranges into buckets about as wide as the mean range.
 
-    One aggregate over the range table counts the exploded rows for every
-    candidate width. The finest width giving at most ``rows_per_range``
-    bucket rows per range (and at most ``max_rows`` in all) wins: each range
-    then spans a few buckets and each bucket holds a few ranges, so an IP is
-    checked against a handful of candidates.
+    With ``n`` ranges of total width ``W`` and buckets of ``2^s >= W / n``
+    numbers, a range of width ``w`` covers at most ``w / 2^s + 2`` buckets,
+    so the exploded table has at most ``W / 2^s + 2n <= 3n`` rows: its size
+    is bounded by the range table's, whatever the widths. One aggregate over
+    the range table gives ``n`` and ``W``.
     """
     ranges = valid_ranges(ranges)
     start, end = F.col("long_ip_start"), F.col("long_ip_end")
-    counts = ranges.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[
-            F.sum(F.shiftright(end, s) - F.shiftright(start, s) + 1).alias(f"s{s}")
-            for s in _SHIFTS
-        ],
+    stats = ranges.agg(
+        F.count(F.lit(1)).alias("n"), F.sum((end - start + 1).cast("double")).alias("width")
     ).first()
-    limit = min(max_rows, max(1.0, rows_per_range * (counts["n"] or 0)))
-    shift = _SHIFTS[-1]
-    for s in _SHIFTS:
-        if (counts[f"s{s}"] or 0) <= limit:
-            shift = s
-            break
-    rows = counts[f"s{shift}"] or 0
+    n, width = stats["n"] or 0, stats["width"] or 0.0
+    mean = width / n if n else 1.0
+    shift = max(0, min(62, math.ceil(math.log2(max(mean, 1.0)))))
+    rows = 3 * n
     exploded = ranges.select(
         F.explode(F.sequence(F.shiftright(start, shift), F.shiftright(end, shift))).alias(
             "_bucket"

@@ -63,6 +63,14 @@ def rejected_log_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.filter(~is_valid_log_line(value))
 
 
+# Joins the eleven fields of a parsed line into one string; a line holding
+# this character itself is parsed field by field instead.
+_FIELD_SEP = "\u0000"
+# The whole line: the grammar, then anything after a line terminator.
+_WHOLE_LINE = LOG_PATTERN + "(?s:.*)"
+_FIELDS_AS_TEXT = _FIELD_SEP.join(f"${group}" for _, group, _ in LOG_FIELDS)
+
+
 def parse_access_log(
     lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)
 ) -> DataFrame:
@@ -71,15 +79,25 @@ def parse_access_log(
     ``contentSize`` is NULL when its digits do not fit 64 bits; the line stays
     valid. Values are verbatim: ``url`` (the referrer) and ``clientBrowser``
     keep their quote marks, ``serverTime`` loses its brackets.
+
+    The fields come out of one regex pass: the line is rewritten to its
+    groups joined by a separator and split once (Catalyst evaluates the
+    shared split once per row), instead of one regex evaluation per field.
     """
     text = F.col(value)
-    cols = [F.col(c) for c in keep if c in lines.columns]
-    for name, group, kind in LOG_FIELDS:
-        extracted = F.regexp_extract(text, LOG_PATTERN, group)
+    one_pass = F.split(F.regexp_replace(text, _WHOLE_LINE, _FIELDS_AS_TEXT), _FIELD_SEP, -1)
+    field_by_field = F.array(*[F.regexp_extract(text, LOG_PATTERN, g) for _, g, _ in LOG_FIELDS])
+    fields = F.when(text.contains(_FIELD_SEP), field_by_field).otherwise(one_pass)
+    kept = [c for c in keep if c in lines.columns]
+    cols = [F.col(c) for c in kept]
+    for i, (name, _, kind) in enumerate(LOG_FIELDS):
+        extracted = F.get(F.col("_fields"), i)
         if kind != "string":
             extracted = extracted.try_cast(kind)
         cols.append(extracted.alias(name))
-    return filter_valid_log_lines(lines, value).select(*cols)
+    # the array is its own projection, so it is computed once per line
+    valid = filter_valid_log_lines(lines, value).select(*kept, fields.alias("_fields"))
+    return valid.select(*cols)
 
 
 # ---------------------------------------------------------------- raw metrics

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomkit.context import fresh_table_name, read_table
 from loomkit.operators import weblog as ops
 from loomkit.operators.geo import lookup_ip_country
+from loomkit.plans.regions import IP_NUMBER_SQL
 from loomkit.sinks.files import write_table
 
 # Run day used by the stored report jobs; the reports are labelled the day before.
@@ -92,14 +93,17 @@ def approx_visitors_by_status(spark: SparkSession, tables_dir: str) -> DataFrame
 def traffic_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views and exact unique visitors per country of the client address.
 
-    The country lookup runs on distinct addresses only (see
-    :func:`loomkit.operators.geo.lookup_ip_country`), then joins back.
+    Lines are first counted per address (map-side, so a dominant crawler
+    costs one row per task); only the distinct addresses meet the range
+    lookup, and each address row then carries its page views into the
+    country totals.
     """
     log = parsed_log(spark, tables_dir).select("ipAddress")
+    per_address = log.groupBy("ipAddress").agg(F.count(F.lit(1)).alias("pv"))
     ranges = read_table(spark, tables_dir, "ip_ranges")
-    with_country = lookup_ip_country(log, "ipAddress", ranges)
+    with_country = lookup_ip_country(per_address, "ipAddress", ranges)
     return with_country.groupBy("country").agg(
-        F.count(F.lit(1)).alias("pv"), F.count_distinct("ipAddress").alias("uv")
+        F.sum("pv").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv")
     )
 
 
@@ -203,3 +207,16 @@ WHERE len(fields) > 10 AND fields[11] <> '"-"'
 """
 
 DISTINCT_CLIENTS_SQL = f"SELECT DISTINCT ipAddress FROM ({PARSED_LOG_SQL})"
+
+TRAFFIC_BY_COUNTRY_SQL = f"""
+WITH lines AS (SELECT ipAddress AS ip FROM ({PARSED_LOG_SQL})),
+numbered AS (SELECT ip, {IP_NUMBER_SQL} AS ip_long FROM lines),
+winners AS (
+  SELECT ip_long, max({{'s': r.long_ip_start, 'e': r.long_ip_end, 'c': r.country}}).c AS country
+  FROM (SELECT DISTINCT ip_long FROM numbered WHERE ip_long IS NOT NULL) d
+  JOIN ip_ranges r ON d.ip_long BETWEEN r.long_ip_start AND r.long_ip_end
+  GROUP BY ip_long)
+SELECT w.country, count(*) AS pv, count(DISTINCT n.ip) AS uv
+FROM numbered n LEFT JOIN winners w ON n.ip_long = w.ip_long
+GROUP BY w.country
+"""

@@ -22,6 +22,7 @@ CASES = [
     (weblog.extract_field, weblog.FIRST_FIELD_SQL),
     (weblog.drop_placeholder, weblog.REFERRER_FIELD_WITHOUT_PLACEHOLDER_SQL),
     (weblog.distinct_values, weblog.DISTINCT_CLIENTS_SQL),
+    (weblog.traffic_by_country, weblog.TRAFFIC_BY_COUNTRY_SQL),
     (people.scan_delimited, people.PERSON_ROWS_SQL),
     (people.scan_json, people.SCORE_ROWS_SQL),
     (people.project, people.PROJECT_SQL),
