@@ -14,6 +14,8 @@ Two families of metrics are kept apart on purpose:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -285,25 +287,47 @@ def daily_reports_from_summary(summary: DataFrame, as_of=None, n_urls: int = 5)
     return dict(zip(REPORT_TABLES, (content, uv_pv, status, urls, methods)))
 
 
+def report_sizes(summary: DataFrame, n_urls: int = 5) -> DataFrame:
+    """Rows of each daily report, from the summary in one small aggregate:
+    one, one, distinct codes, at most ``n_urls`` referrers, distinct methods."""
+    combos = summary.filter(F.col("gid") == 1)
+    sizes = combos.agg(
+        F.count_distinct("responseCode").alias("codes"),
+        F.count_distinct("url").alias("urls"),
+        F.count_distinct("method").alias("methods"),
+    )
+    counts = (
+        F.lit(1),
+        F.lit(1),
+        F.col("codes"),
+        F.least(F.col("urls"), F.lit(n_urls)),
+        F.col("methods"),
+    )
+    rows = [
+        F.struct(F.lit(name).alias("report_table"), n.cast("bigint").alias("rows_written"))
+        for name, n in zip(REPORT_TABLES, counts)
+    ]
+    return sizes.select(F.inline(F.array(*rows)))
+
+
 def daily_log_reports(lines: DataFrame, as_of, write, value: str = "value") -> DataFrame:
     """Whole daily job: validate and parse once, then write the five reports.
 
     ``write(name, df)`` stores one report and must fail when the target
-    exists. Returns ``report_table, time, rows_written`` per written table.
+    exists. The log is scanned once, into :func:`daily_summary`; the five
+    small reports are written concurrently from it. Returns
+    ``report_table, time, rows_written`` per written table.
     """
     log = parse_access_log(lines, value, keep=())
     summary = daily_summary(log).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = daily_reports_from_summary(summary, as_of)
-        written = []
-        for name, report in reports.items():
-            report = report.persist(StorageLevel.MEMORY_AND_DISK)
-            write(name, report)
-            written.append((name, report.count()))
-            report.unpersist()
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            for done in [pool.submit(write, name, df) for name, df in reports.items()]:
+                done.result()
+        sizes = report_sizes(summary).select("report_table", report_date(as_of).alias("time"), "rows_written")
+        rows = sizes.collect()
     finally:
         summary.unpersist()
     spark = lines.sparkSession
-    return spark.createDataFrame(written, "report_table string, rows_written bigint").select(
-        "report_table", report_date(as_of).alias("time"), "rows_written"
-    )
+    return spark.createDataFrame(rows, "report_table string, time date, rows_written bigint")
