@@ -98,3 +98,18 @@ def write_wide_cells(cells: DataFrame, path: str) -> None:
         .partitionBy("family")
         .parquet(path)
     )
+
+
+def video_category_views(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Per normalised category of complete records: videos, total views and
+    mean rating (unparsable numbers are left out)."""
+    f = split_fields(value, "\t")
+    complete = lines.select(f.alias("_f")).filter(F.size("_f") >= VIDEO_FIELDS)
+    category = F.replace(F.get(F.col("_f"), CATEGORY_INDEX), F.lit(" "), F.lit(""))
+    views = F.get(F.col("_f"), 5).try_cast("bigint")
+    rating = F.get(F.col("_f"), 6).try_cast("double")
+    return complete.groupBy(category.alias("category")).agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum(views).cast("bigint").alias("views"),
+        F.avg(rating).alias("mean_rating"),
+    )

@@ -168,3 +168,12 @@ def login_counts_by_region(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("pt", "country", "province").agg(
         F.count(F.lit(1)).alias("logins"), F.count_distinct("account_id").alias("accounts")
     )
+
+
+def late_logins(logins: DataFrame) -> DataFrame:
+    """Per day partition: logins, and those whose logtime falls on an earlier
+    day (they arrived late); logins without a logtime are not late."""
+    day = F.substring("logtime", 1, 10)
+    return logins.groupBy("pt").agg(
+        F.count(F.lit(1)).alias("logins"), F.count(F.when(day < F.col("pt"), 1)).alias("late_logins")
+    )

@@ -331,3 +331,65 @@ def daily_log_reports(lines: DataFrame, as_of, write, value: str = "value") -> D
         summary.unpersist()
     spark = lines.sparkSession
     return spark.createDataFrame(rows, "report_table string, time date, rows_written bigint")
+
+
+# ------------------------------------------------------- time and referrers
+
+# Referrer host: the authority of a quoted absolute URL, up to port or path.
+REFERRER_HOST_PATTERN = r'^"[A-Za-z][A-Za-z0-9+.\-]*://([^/:?#"]*)'
+
+
+def request_time_utc(server_time: Column | str) -> Column:
+    """UTC time (``timestamp_ntz``) of ``dd/MMM/yyyy:HH:mm:ss +zone``.
+
+    The local part is read without a zone and shifted by the line's own
+    offset, so the result does not depend on the session time zone. NULL when
+    the text is not such a time.
+    """
+    t = F.col(server_time) if isinstance(server_time, str) else server_time
+    local = F.try_to_timestamp(F.substring_index(t, " ", 1), F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz")
+    zone = F.regexp_extract(t, r" ([+\-])(\d{2})(\d{2})$", 0)
+    sign = F.when(F.substring(zone, 2, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = sign * (F.substring(zone, 3, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+    return F.when(zone != "", F.timestamp_add("MINUTE", -minutes, local))
+
+
+def hourly_traffic(log: DataFrame) -> DataFrame:
+    """Page views and exact unique visitors per UTC hour of the request time
+    (``hour`` as ``yyyy-MM-dd HH:00``; NULL for unreadable times)."""
+    hour = F.date_format(F.date_trunc("hour", request_time_utc("serverTime")), "yyyy-MM-dd HH:00")
+    return log.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("pv"), F.count_distinct("ipAddress").alias("uv")
+    )
+
+
+def file_hour_utc(file_name: Column | str) -> Column:
+    """Start of the hour a log file covers, from ``...-yyyy-MM-dd-HH.log``."""
+    f = F.col(file_name) if isinstance(file_name, str) else file_name
+    stamp = F.regexp_extract(f, r"(\d{4}-\d{2}-\d{2}-\d{2})\.log$", 1)
+    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyy-MM-dd-HH")).cast("timestamp_ntz")
+
+
+def late_log_lines(log: DataFrame) -> DataFrame:
+    """Per log file: valid lines with a readable time, how many carry a time
+    before the file's hour, and the largest lag in whole hours."""
+    t = request_time_utc("serverTime")
+    start = file_hour_utc("file_name")
+    lag_hours = F.floor((F.unix_timestamp(start.cast("timestamp")) - F.unix_timestamp(t.cast("timestamp"))) / 3600)
+    late = t < start
+    return (
+        log.filter(t.isNotNull() & start.isNotNull())
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(late, 1)).alias("late_lines"),
+            F.max(F.when(late, lag_hours)).cast("bigint").alias("max_lag_hours"),
+        )
+    )
+
+
+def referrer_hosts(log: DataFrame) -> DataFrame:
+    """Requests per referrer host; the placeholder and non-URL referrers
+    count under a NULL host."""
+    host = F.nullif(F.regexp_extract("url", REFERRER_HOST_PATTERN, 1), F.lit(""))
+    return log.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("requests"))

@@ -27,6 +27,11 @@ def clean_video_job(spark: SparkSession, tables_dir: str, target: str | None = N
     return spark.read.text(target)
 
 
+def video_category_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos, views and mean rating per normalised category."""
+    return cleaning.video_category_views(video_lines(spark, tables_dir))
+
+
 def user_lines_to_cells(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Turn user records into cells, store them, and return the stored cells."""
     target = target or fresh_folder(spark, "user-cells")
@@ -75,3 +80,9 @@ cells AS (
 SELECT row_key, family, qualifier, arg_max(val, line_id) AS value
 FROM cells GROUP BY row_key, family, qualifier
 """
+
+VIDEO_CATEGORY_VIEWS_SQL = f"""
+SELECT replace(f[4], ' ', '') AS category, count(*) AS videos,
+       sum(TRY_CAST(f[6] AS BIGINT))::BIGINT AS views, avg(TRY_CAST(f[7] AS DOUBLE)) AS mean_rating
+FROM (SELECT {_TAB_FIELDS_SQL} AS f FROM video_lines) WHERE len(f) >= 9 GROUP BY 1
+"""

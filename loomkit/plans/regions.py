@@ -42,6 +42,11 @@ def unmatched_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.unmatched_logins(rows, ip_ranges(spark, tables_dir))
 
 
+def late_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins per day partition and how many of them arrived a day late or more."""
+    return geo.late_logins(logins(spark, tables_dir))
+
+
 def login_regions_job(spark: SparkSession, logins_table: str, ranges_table: str, target_table: str) -> DataFrame:
     """Whole job over catalog tables: match logins to regions and append the
     rows into ``target_table`` (partitioned by ``pt``), each into the partition
@@ -95,3 +100,8 @@ FROM ({LOGIN_IP_NUMBERS_SQL}) l
 WHERE ip_long IS NULL OR NOT EXISTS (
   SELECT 1 FROM ip_ranges r WHERE l.ip_long BETWEEN r.long_ip_start AND r.long_ip_end)
 """
+
+LATE_LOGINS_SQL = """
+SELECT pt, count(*) AS logins, count(*) FILTER (WHERE substr(logtime, 1, 10) < pt) AS late_logins
+FROM logins GROUP BY pt
+"""

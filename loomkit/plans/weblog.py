@@ -107,6 +107,22 @@ def traffic_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and unique visitors per UTC hour of the request's own time."""
+    return ops.hourly_traffic(parsed_log(spark, tables_dir))
+
+
+def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file, lines whose request time is before the file's hour."""
+    log = ops.parse_access_log(access_lines(spark, tables_dir), keep=("line_id", "file_name"))
+    return ops.late_log_lines(log)
+
+
+def referrer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per referrer host among valid lines."""
+    return ops.referrer_hosts(parsed_log(spark, tables_dir))
+
+
 def daily_log_reports(
     spark: SparkSession, tables_dir: str, as_of: str = AS_OF, database: str | None = None
 ) -> DataFrame:
@@ -220,3 +236,32 @@ SELECT w.country, count(*) AS pv, count(DISTINCT n.ip) AS uv
 FROM numbered n LEFT JOIN winners w ON n.ip_long = w.ip_long
 GROUP BY w.country
 """
+
+# UTC time of serverTime: local part shifted by its own offset (DuckDB)
+_REQUEST_UTC_SQL = """
+(try_strptime(split_part(serverTime, ' ', 1), '%d/%b/%Y:%H:%M:%S')
+ - (CASE WHEN substr(serverTime, -5, 1) = '-' THEN -1 ELSE 1 END)
+   * (TRY_CAST(substr(serverTime, -4, 2) AS INTEGER) * 60 + TRY_CAST(substr(serverTime, -2, 2) AS INTEGER))
+   * INTERVAL 1 MINUTE)
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT strftime(date_trunc('hour', {_REQUEST_UTC_SQL}), '%Y-%m-%d %H:00') AS hour,
+       count(*) AS pv, count(DISTINCT ipAddress) AS uv
+FROM ({PARSED_LOG_SQL}) GROUP BY 1
+"""
+
+LATE_LOG_LINES_SQL = f"""
+WITH t AS (
+  SELECT a.file_name, {_REQUEST_UTC_SQL.replace("serverTime", "p.serverTime")} AS ts,
+         try_strptime(regexp_extract(a.file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}}-\\d{{2}})\\.log$', 1), '%Y-%m-%d-%H') AS start
+  FROM ({PARSED_LOG_SQL}) p JOIN access_lines a ON a.line_id = p.line_id)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ts < start) AS late_lines,
+       max(floor(epoch(start - ts) / 3600)) FILTER (WHERE ts < start)::BIGINT AS max_lag_hours
+FROM t WHERE ts IS NOT NULL AND start IS NOT NULL GROUP BY file_name
+"""
+
+REFERRER_HOSTS_SQL = f"""
+SELECT nullif(regexp_extract(url, '{ops.REFERRER_HOST_PATTERN}', 1), '') AS host, count(*) AS requests
+FROM ({PARSED_LOG_SQL}) GROUP BY 1
+"""

@@ -23,6 +23,11 @@ CASES = [
     (weblog.drop_placeholder, weblog.REFERRER_FIELD_WITHOUT_PLACEHOLDER_SQL),
     (weblog.distinct_values, weblog.DISTINCT_CLIENTS_SQL),
     (weblog.traffic_by_country, weblog.TRAFFIC_BY_COUNTRY_SQL),
+    (weblog.hourly_traffic, weblog.HOURLY_TRAFFIC_SQL),
+    (weblog.late_log_lines, weblog.LATE_LOG_LINES_SQL),
+    (weblog.referrer_hosts, weblog.REFERRER_HOSTS_SQL),
+    (records.video_category_views, records.VIDEO_CATEGORY_VIEWS_SQL),
+    (regions.late_logins, regions.LATE_LOGINS_SQL),
     (people.scan_delimited, people.PERSON_ROWS_SQL),
     (people.scan_json, people.SCORE_ROWS_SQL),
     (people.project, people.PROJECT_SQL),
