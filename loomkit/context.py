@@ -8,7 +8,6 @@ session runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,14 +55,3 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def fresh_table_name(prefix: str) -> str:
     """A catalog table name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote schemes."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -375,7 +375,7 @@ def late_log_lines(log: DataFrame) -> DataFrame:
     before the file's hour, and the largest lag in whole hours."""
     t = request_time_utc("serverTime")
     start = file_hour_utc("file_name")
-    lag_hours = F.floor((F.unix_timestamp(start.cast("timestamp")) - F.unix_timestamp(t.cast("timestamp"))) / 3600)
+    lag_hours = F.floor(F.timestamp_diff("SECOND", t, start) / 3600)
     late = t < start
     return (
         log.filter(t.isNotNull() & start.isNotNull())
