@@ -8,7 +8,9 @@ session runs in local mode.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,3 +57,33 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def fresh_table_name(prefix: str) -> str:
     """A catalog table name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Only stateful stream processors run Python on executors; they are
+    unpickled there by module name. The package is zipped on the driver and
+    added with ``addPyFile`` (Spark copies it to every executor) and to the
+    workers' ``PYTHONPATH``, once per context. Installing the package on the
+    cluster makes this unnecessary but harmless.
+    """
+    import loomkit
+
+    sc = spark.sparkContext
+    if getattr(sc, "_loomkit_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(loomkit.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="loomkit-pyfiles-"), "loomkit.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    # the driver-side runner of a stateful processor reads PYTHONPATH from
+    # the environment passed with the function rather than the added files
+    paths = [archive] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(paths)
+    sc._loomkit_shipped = True
