@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loomkit.context import fresh_folder, fresh_table_name, read_table
 from loomkit.operators.weblog import parse_access_log
-from loomkit.plans.people import person_rows, score_rows
+from loomkit.plans.people import SCORE_ROWS_SQL, person_rows, score_rows
+from loomkit.plans.weblog import PARSED_LOG_SQL
 from loomkit.sinks import files as sink
 
 SCORE_THRESHOLD = 80
@@ -94,3 +95,12 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink.write_partitioned(high_scores(spark, tables_dir), target, ["classNum"])
     back = spark.read.schema(SCORE_SCHEMA).json(target)
     return back.groupBy("classNum").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ------------------------------------------------------------------ SQL forms
+
+ALL_LOG_LINES_SQL = "SELECT value FROM access_lines"
+
+HIGH_SCORES_SQL = f"SELECT name, classNum, score FROM ({SCORE_ROWS_SQL}) WHERE score > 80"
+
+HIGH_SCORE_ROWS_PER_CLASS_SQL = f"SELECT classNum, count(*) AS rows FROM ({HIGH_SCORES_SQL}) GROUP BY classNum"

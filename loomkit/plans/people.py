@@ -223,3 +223,12 @@ UPPER_IDS_OR_NULL_SQL = (
 )
 
 NAME_THEN_ID_SQL = f"SELECT line_id, name || id AS joined FROM ({PERSON_ROWS_SQL})"
+
+# Person rows as a delimited-text table reads them: \N is NULL in any column
+PERSON_TABLE_SQL = f"""
+SELECT CASE WHEN f[1] <> '\\N' THEN f[1] END AS id,
+       CASE WHEN f[2] <> '\\N' THEN f[2] END AS name,
+       CASE WHEN regexp_matches(f[3], '^\\s*[+-]?[0-9]+\\s*$')
+            THEN TRY_CAST(regexp_replace(f[3], '\\s', '', 'g') AS INTEGER) END AS age
+FROM (SELECT {_COMMA_FIELDS_SQL} AS f FROM person_lines)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loomkit.plans import people, records, regions, weblog, words
+from loomkit.plans import exports, messages, people, records, regions, weblog, words
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -56,6 +56,13 @@ CASES = [
     (words.routed_word_count, words.ROUTED_TOKEN_COUNTS_SQL),
     (words.left_join_lookup, words.BLOCKLIST_MARKED_TOKENS_SQL),
     (words.exclude_keys, words.UNBLOCKED_TOKENS_SQL),
+    (exports.write_text, exports.ALL_LOG_LINES_SQL),
+    (exports.write_json, people.SCORE_ROWS_SQL),
+    (exports.write_parquet, weblog.PARSED_LOG_SQL),
+    (exports.write_table, exports.HIGH_SCORES_SQL),
+    (exports.score_filter_export, exports.HIGH_SCORES_SQL),
+    (exports.write_partitioned, exports.HIGH_SCORE_ROWS_PER_CLASS_SQL),
+    (messages.resume_from_offsets, messages.RESUMED_RECORDS_SQL),
 ]
 
 ORDERED = {people.sort_rows, people.first_rows}
