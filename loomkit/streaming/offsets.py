@@ -142,3 +142,42 @@ def committing_writer(
             batch.unpersist()
 
     return records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+
+# ---------------------------------------------------------- bounded batches
+
+
+def offset_blocks(messages: DataFrame, limit: int, name: str = "block") -> DataFrame:
+    """Number each record's block: the k-th run of ``limit`` offsets of its
+    log partition, counted from the partition's earliest offset.
+
+    Delivering one block number per trigger drains a backlog in batches of at
+    most ``limit`` records per partition, oldest first. The per-partition
+    earliest offsets form a table with one row per partition.
+    """
+    earliest = messages.groupBy("topic", "partition_id").agg(F.min("msg_offset").alias("_first"))
+    return (
+        messages.join(broadcast_if_small(earliest), ["topic", "partition_id"])
+        .withColumn(name, ((F.col("msg_offset") - F.col("_first")) / F.lit(limit)).cast("int"))
+        .drop("_first")
+    )
+
+
+def numbered_batches_writer(records: DataFrame, path: str, checkpoint: str):
+    """A stream writer storing each record with ``batch_no``, the trigger that
+    delivered it; a replayed trigger overwrites its own rows."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        (
+            batch.select("topic", "partition_id", "msg_offset", F.lit(epoch_id).cast("bigint").alias("batch_no"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_no")
+            .parquet(path)
+        )
+
+    return records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def read_numbered_batches(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("topic string, partition_id int, msg_offset bigint, batch_no bigint").parquet(path)

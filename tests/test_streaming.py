@@ -163,3 +163,12 @@ def test_commit_ledger_upserts(spark, scratch_dir):
     offsets.commit_positions(spark, records.filter(F.col("msg_offset") >= 30), "g", ledger, 1)
     got = sorted(tuple(r) for r in offsets.read_ledger(spark, ledger).collect())
     assert got == [("g", "t", 0, 50), ("g", "u", 0, 6), ("h", "t", 0, 5)]
+
+
+def test_offset_blocks_bound_each_partition(spark):
+    blocks = offsets.offset_blocks(_log(spark), 7).toPandas()
+    per = blocks.groupby(["block", "topic", "partition_id"]).size()
+    assert per.max() <= 7
+    first = blocks[(blocks.topic == "t") & (blocks.partition_id == 0)].sort_values("msg_offset")
+    assert list(first.block[:8]) == [0] * 7 + [1]
+    assert (first.block.diff().fillna(0) >= 0).all()
