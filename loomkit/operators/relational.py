@@ -96,13 +96,29 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def _counted_values(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Distinct ``(key, value)`` pairs with their multiplicity, combined
+    map-side, so a key repeated in a third of the rows costs one row per
+    distinct value instead of one per occurrence in the shuffle."""
+    return df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _expand_sorted(pairs: Column) -> Column:
+    """Sorted array of ``(value, count)`` structs back to a sorted array of
+    values with duplicates."""
+    return F.flatten(F.transform(F.sort_array(pairs), lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
+
+
 def group_values(df: DataFrame, key: str, value: str, name: str = "vals") -> DataFrame:
     """All non-NULL values of each key, sorted, duplicates kept.
 
-    The values of one key end up in one row; a key with a huge number of
-    values makes a huge array. That is the meaning of the operator.
+    Values are counted per ``(key, value)`` before the shuffle; only distinct
+    values travel to the key's task, and the array is expanded there. The
+    output row of a key still holds all of its values: that is the result.
     """
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(name))
+    counted = _counted_values(df, key, value)
+    pair = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))
+    return counted.groupBy(key).agg(_expand_sorted(F.collect_list(pair)).alias(name))
 
 
 def cogroup_values(
@@ -116,18 +132,26 @@ def cogroup_values(
 ) -> DataFrame:
     """One row per key of either side with both sides' values as sorted arrays.
 
-    A side without the key gives an empty array, never NULL. Both sides are
-    tagged and unioned, then one ``groupBy`` builds both arrays, so there is
-    a single shuffle.
+    A side without the key gives an empty array, never NULL. Each side is
+    counted per ``(key, value)`` first, then both are tagged, unioned and
+    grouped once, so there is one shuffle of distinct pairs.
     """
-    l = left.select(F.col(key), F.col(left_value).alias("_l"), F.lit(None).cast(right.schema[right_value].dataType).alias("_r"))
-    r = right.select(F.col(key), F.lit(None).cast(left.schema[left_value].dataType).alias("_l"), F.col(right_value).alias("_r"))
+    lt = left.schema[left_value].dataType
+    rt = right.schema[right_value].dataType
+    lc = _counted_values(left, key, left_value).select(
+        F.col(key), F.col(left_value).alias("_l"), F.lit(None).cast(rt).alias("_r"), "_n"
+    )
+    rc = _counted_values(right, key, right_value).select(
+        F.col(key), F.lit(None).cast(lt).alias("_l"), F.col(right_value).alias("_r"), "_n"
+    )
+    lpair = F.when(F.col("_l").isNotNull(), F.struct(F.col("_l").alias("v"), F.col("_n").alias("n")))
+    rpair = F.when(F.col("_r").isNotNull(), F.struct(F.col("_r").alias("v"), F.col("_n").alias("n")))
     return (
-        l.unionByName(r)
+        lc.unionByName(rc)
         .groupBy(key)
         .agg(
-            F.sort_array(F.collect_list("_l")).alias(left_name),
-            F.sort_array(F.collect_list("_r")).alias(right_name),
+            _expand_sorted(F.collect_list(lpair)).alias(left_name),
+            _expand_sorted(F.collect_list(rpair)).alias(right_name),
         )
     )
 
