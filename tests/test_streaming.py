@@ -172,3 +172,41 @@ def test_offset_blocks_bound_each_partition(spark):
     first = blocks[(blocks.topic == "t") & (blocks.partition_id == 0)].sort_values("msg_offset")
     assert list(first.block[:8]) == [0] * 7 + [1]
     assert (first.block.diff().fillna(0) >= 0).all()
+
+
+def _seeded_batchwise(spark, scratch_dir, batches, per_trigger, expire_after=None):
+    src = replay(f"{scratch_dir}/in", batches)
+    seeds = spark.createDataFrame(SEEDS, "word string, total bigint")
+    writer = counts.seeded_counts_writer(
+        lines_stream(spark, src, per_trigger), seeds, f"{scratch_dir}/out", f"{scratch_dir}/state",
+        f"{scratch_dir}/ck", expire_after,
+    )
+    runner.run_available(spark, writer)
+    rows = counts.read_seeded_output(spark, f"{scratch_dir}/out").collect()
+    return sorted((tuple(r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_seeded_counts_without_python_state(spark, scratch_dir, per_trigger):
+    got = _seeded_batchwise(spark, scratch_dir, STREAM, per_trigger)
+    expected = [(0, 1, 0, "hadoop", 101, False), (0, 1, 1, "a", 1, False), (0, 1, 2, "hadoop", 102, False),
+                (1, 2, 0, "a", 2, False), (1, 2, 1, "b", 1, False), (1, 2, 2, "!", 1, False)]
+    assert got == sorted(expected, key=repr)
+    state = sorted(tuple(r) for r in counts.read_latest_state(spark, f"{scratch_dir}/state").collect())
+    assert state == [("!", 1), ("a", 2), ("b", 1), ("hadoop", 102), ("storm", 32)]
+
+
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_expiring_counts_without_python_state(spark, scratch_dir, per_trigger):
+    batches = {**STREAM, 9: ["x"], 10: ["storm"], 19: ["x,x"]}
+    got = _seeded_batchwise(spark, scratch_dir, batches, per_trigger, counts.expire_after_batches(15, 2))
+    expected = [
+        (0, 1, 0, "hadoop", 101, False), (0, 1, 1, "a", 1, False), (0, 1, 2, "hadoop", 102, False),
+        (1, 2, 0, "a", 2, False), (1, 2, 1, "b", 1, False), (1, 2, 2, "!", 1, False),
+        (8, None, None, "storm", 32, True), (8, None, None, "hadoop", 102, True),
+        (9, None, None, "a", 2, True), (9, None, None, "b", 1, True), (9, None, None, "!", 1, True),
+        (9, 3, 0, "x", 1, False), (10, 4, 0, "storm", 1, False),
+        (17, None, None, "x", 1, True), (18, None, None, "storm", 1, True),
+        (19, 5, 0, "x", 1, False), (19, 5, 1, "x", 2, False),
+    ]
+    assert got == sorted(expected, key=repr)
