@@ -210,3 +210,45 @@ def test_expiring_counts_without_python_state(spark, scratch_dir, per_trigger):
         (19, 5, 0, "x", 1, False), (19, 5, 1, "x", 2, False),
     ]
     assert got == sorted(expected, key=repr)
+
+
+def test_failed_batch_commits_nothing_and_restart_recovers(spark, scratch_dir):
+    src = f"{scratch_dir}/in"
+    os.makedirs(src)
+    for seg in range(3):
+        offs = list(range(10 + 5 * seg, 15 + 5 * seg))
+        table = pa.table({
+            "topic": pa.array(["t"] * 5, pa.string()),
+            "partition_id": pa.array([0] * 5, pa.int32()),
+            "msg_offset": pa.array(offs, pa.int64()),
+            "msg_key": pa.array([None] * 5, pa.string()),
+            "value": pa.array([f"w{o}" for o in offs], pa.string()),
+            "msg_ts": pa.array([dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)] * 5, pa.timestamp("us", tz="UTC")),
+        })
+        path = f"{src}/part-{seg:05d}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + seg, 1_700_000_000 + seg))
+    stored = spark.createDataFrame([("g", "t", 0, 10)], "group_id string, topic string, partition_id int, next_offset bigint")
+    ledger = f"{scratch_dir}/ledger"
+    offsets.init_ledger(stored, ledger)
+    attempts = {"fail": True}
+
+    def write_output(batch, epoch_id):
+        if epoch_id == 1 and attempts["fail"]:
+            raise RuntimeError("made-up sink failure for the test")
+        batch.write.mode("overwrite").parquet(f"{scratch_dir}/out/epoch={epoch_id}")
+
+    def run():
+        stream = sources.stream_files(spark, src, MESSAGE_SCHEMA, "parquet", 1)
+        writer = offsets.committing_writer(stream, "g", ledger, f"{scratch_dir}/ck", write_output)
+        runner.run_available(spark, writer)
+
+    with pytest.raises(Exception):
+        run()
+    after_failure = {tuple(r) for r in offsets.read_ledger(spark, ledger).collect()}
+    assert after_failure == {("g", "t", 0, 15)}  # batch 0 committed, the failed batch 1 did not
+    attempts["fail"] = False
+    run()
+    assert {tuple(r) for r in offsets.read_ledger(spark, ledger).collect()} == {("g", "t", 0, 25)}
+    delivered = sorted(r["msg_offset"] for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert delivered == list(range(10, 25))
