@@ -177,3 +177,14 @@ def late_logins(logins: DataFrame) -> DataFrame:
     return logins.groupBy("pt").agg(
         F.count(F.lit(1)).alias("logins"), F.count(F.when(day < F.col("pt"), 1)).alias("late_logins")
     )
+
+
+def account_countries(enriched: DataFrame) -> DataFrame:
+    """Per account and day: matched logins, distinct countries, and whether
+    the account was seen in more than one country that day."""
+    return (
+        enriched.filter(F.col("account_id").isNotNull())
+        .groupBy("account_id", "pt")
+        .agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("country").alias("countries"))
+        .withColumn("multi_country", F.col("countries") > 1)
+    )

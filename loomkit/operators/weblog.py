@@ -17,7 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.dates import report_date
@@ -393,3 +393,19 @@ def referrer_hosts(log: DataFrame) -> DataFrame:
     count under a NULL host."""
     host = F.nullif(F.regexp_extract("url", REFERRER_HOST_PATTERN, 1), F.lit(""))
     return log.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def top_endpoints_by_status(log: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most requested paths per response class (``2xx``, ``4xx``...),
+    ties by path ascending.
+
+    Counts are combined map-side; the ``row_number() <= n`` filter lets Spark
+    keep only the first ``n`` rows per class in each partition before the
+    window's shuffle.
+    """
+    status_class = F.concat((F.col("responseCode") / 100).cast("int").cast("string"), F.lit("xx"))
+    counts = log.groupBy(status_class.alias("status_class"), "endpoint").agg(F.count(F.lit(1)).alias("count"))
+    rank = F.row_number().over(Window.partitionBy("status_class").orderBy(F.desc("count"), F.asc("endpoint")))
+    return counts.withColumn("rank", rank).filter(F.col("rank") <= n).select(
+        "status_class", F.col("rank").cast("int"), "endpoint", "count"
+    )

@@ -47,6 +47,11 @@ def late_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.late_logins(logins(spark, tables_dir))
 
 
+def account_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts per day with their matched logins and distinct countries."""
+    return geo.account_countries(enrich_login_regions(spark, tables_dir))
+
+
 def login_regions_job(spark: SparkSession, logins_table: str, ranges_table: str, target_table: str) -> DataFrame:
     """Whole job over catalog tables: match logins to regions and append the
     rows into ``target_table`` (partitioned by ``pt``), each into the partition
@@ -105,3 +110,9 @@ LATE_LOGINS_SQL = """
 SELECT pt, count(*) AS logins, count(*) FILTER (WHERE substr(logtime, 1, 10) < pt) AS late_logins
 FROM logins GROUP BY pt
 """
+
+ACCOUNT_COUNTRIES_SQL = f"""
+SELECT account_id, pt, count(*) AS logins, count(DISTINCT country) AS countries,
+       count(DISTINCT country) > 1 AS multi_country
+FROM ({LOGIN_REGION_MATCHES_SQL}) WHERE account_id IS NOT NULL GROUP BY account_id, pt
+"""

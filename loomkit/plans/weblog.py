@@ -123,6 +123,11 @@ def referrer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.referrer_hosts(parsed_log(spark, tables_dir))
 
 
+def top_endpoints_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most requested paths per response class among valid lines."""
+    return ops.top_endpoints_by_status(parsed_log(spark, tables_dir))
+
+
 def daily_log_reports(
     spark: SparkSession, tables_dir: str, as_of: str = AS_OF, database: str | None = None
 ) -> DataFrame:
@@ -265,3 +270,12 @@ REFERRER_HOSTS_SQL = f"""
 SELECT nullif(regexp_extract(url, '{ops.REFERRER_HOST_PATTERN}', 1), '') AS host, count(*) AS requests
 FROM ({PARSED_LOG_SQL}) GROUP BY 1
 """
+
+TOP_ENDPOINTS_BY_STATUS_SQL = f"""
+SELECT status_class, rank::INTEGER AS rank, endpoint, count FROM (
+  SELECT status_class, endpoint, count,
+         row_number() OVER (PARTITION BY status_class ORDER BY count DESC, endpoint ASC) AS rank
+  FROM (SELECT CAST(responseCode // 100 AS VARCHAR) || 'xx' AS status_class, endpoint, count(*) AS count
+        FROM ({PARSED_LOG_SQL}) GROUP BY 1, 2))
+WHERE rank <= 5
+"""
