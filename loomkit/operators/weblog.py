@@ -409,3 +409,42 @@ def top_endpoints_by_status(log: DataFrame, n: int = 5) -> DataFrame:
     return counts.withColumn("rank", rank).filter(F.col("rank") <= n).select(
         "status_class", F.col("rank").cast("int"), "endpoint", "count"
     )
+
+
+def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per client address, split where more than ``gap_seconds``
+    pass between consecutive requests (request times in UTC).
+
+    A dominant address would put all its requests in one window partition,
+    so sessions are first cut inside (address, hour) groups, then the pieces
+    (a handful per address and hour) are stitched across hour boundaries
+    with a second, much smaller window.
+    """
+    t = request_time_utc("serverTime")
+    events = log.select("ipAddress", t.alias("ts")).filter(F.col("ts").isNotNull())
+    events = events.withColumn("_hour", F.date_trunc("hour", "ts"))
+    in_hour = Window.partitionBy("ipAddress", "_hour").orderBy("ts")
+    prev = F.lag("ts").over(in_hour)
+    starts = F.when(prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > gap_seconds), 1).otherwise(0)
+    pieces = (
+        events.withColumn("_new", starts)
+        .withColumn("_piece", F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("ipAddress", "_hour", "_piece")
+        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("pages"))
+    )
+    across = Window.partitionBy("ipAddress").orderBy("start", "_hour", "_piece")
+    prev_end = F.lag("end").over(across)
+    opens = F.when(prev_end.isNull() | (F.timestamp_diff("SECOND", prev_end, F.col("start")) > gap_seconds), 1)
+    sessions = (
+        pieces.withColumn("_open", F.coalesce(opens, F.lit(0)))
+        .withColumn("_session", F.sum("_open").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("ipAddress", "_session")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("pages").alias("pages"))
+    )
+    return sessions.select(
+        "ipAddress",
+        F.date_format("start", "yyyy-MM-dd HH:mm:ss").alias("session_start"),
+        F.date_format("end", "yyyy-MM-dd HH:mm:ss").alias("session_end"),
+        F.col("pages").cast("bigint"),
+        F.timestamp_diff("SECOND", F.col("start"), F.col("end")).cast("bigint").alias("duration_s"),
+    )

@@ -128,6 +128,11 @@ def top_endpoints_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_endpoints_by_status(parsed_log(spark, tables_dir))
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per client address, split at 30 minutes without requests."""
+    return ops.visitor_sessions(parsed_log(spark, tables_dir))
+
+
 def daily_log_reports(
     spark: SparkSession, tables_dir: str, as_of: str = AS_OF, database: str | None = None
 ) -> DataFrame:
@@ -279,3 +284,16 @@ SELECT status_class, rank::INTEGER AS rank, endpoint, count FROM (
         FROM ({PARSED_LOG_SQL}) GROUP BY 1, 2))
 WHERE rank <= 5
 """
+
+VISITOR_SESSIONS_SQL = f"""
+WITH e AS (SELECT ipAddress, {_REQUEST_UTC_SQL} AS ts FROM ({PARSED_LOG_SQL})),
+f AS (SELECT ipAddress, ts,
+             CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts - lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS new
+      FROM e WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY ipAddress ORDER BY ts)),
+g AS (SELECT ipAddress, ts,
+             sum(new) OVER (PARTITION BY ipAddress ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT ipAddress, strftime(min(ts), '%Y-%m-%d %H:%M:%S') AS session_start,
+       strftime(max(ts), '%Y-%m-%d %H:%M:%S') AS session_end, count(*) AS pages,
+       epoch(max(ts) - min(ts))::BIGINT AS duration_s
+FROM g GROUP BY ipAddress, sid
+"""

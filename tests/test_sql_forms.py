@@ -29,6 +29,7 @@ CASES = [
     (records.video_category_views, records.VIDEO_CATEGORY_VIEWS_SQL),
     (regions.late_logins, regions.LATE_LOGINS_SQL),
     (weblog.top_endpoints_by_status, weblog.TOP_ENDPOINTS_BY_STATUS_SQL),
+    (weblog.visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
     (regions.account_countries, regions.ACCOUNT_COUNTRIES_SQL),
     (people.scan_delimited, people.PERSON_ROWS_SQL),
     (people.scan_json, people.SCORE_ROWS_SQL),

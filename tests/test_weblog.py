@@ -102,3 +102,19 @@ def test_daily_job_writes_five_tables_once(spark, lines):
     assert spark.table(f"{database}.t_uv_pv").first()["uv"] == 1
     with pytest.raises(Exception):
         ops.daily_log_reports(lines, "2024-01-02", write)
+
+
+def test_sessions_stitch_across_hours(spark):
+    times = ["01/Jan/2024:10:50:00 +0000", "01/Jan/2024:11:10:00 +0000", "01/Jan/2024:11:39:59 +0000",
+             "01/Jan/2024:12:10:00 +0000", "01/Jan/2024:12:10:00 +0000", "01/Jan/2024:08:00:00 -0500",
+             "01/Jan/2024:14:00:00 +0000"]
+    rows = [(i, "1.1.1.1", t) for i, t in enumerate(times)] + [(99, "2.2.2.2", times[0])]
+    log = spark.createDataFrame(rows, "line_id bigint, ipAddress string, serverTime string")
+    got = sorted(tuple(r) for r in ops.visitor_sessions(log).collect())
+    assert got == [
+        ("1.1.1.1", "2024-01-01 10:50:00", "2024-01-01 11:39:59", 3, 2999),
+        ("1.1.1.1", "2024-01-01 12:10:00", "2024-01-01 12:10:00", 2, 0),
+        ("1.1.1.1", "2024-01-01 13:00:00", "2024-01-01 13:00:00", 1, 0),
+        ("1.1.1.1", "2024-01-01 14:00:00", "2024-01-01 14:00:00", 1, 0),
+        ("2.2.2.2", "2024-01-01 10:50:00", "2024-01-01 10:50:00", 1, 0),
+    ]
