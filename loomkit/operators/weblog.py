@@ -342,16 +342,16 @@ REFERRER_HOST_PATTERN = r'^"[A-Za-z][A-Za-z0-9+.\-]*://([^/:?#"]*)'
 def request_time_utc(server_time: Column | str) -> Column:
     """UTC time (``timestamp_ntz``) of ``dd/MMM/yyyy:HH:mm:ss +zone``.
 
-    The local part is read without a zone and shifted by the line's own
-    offset, so the result does not depend on the session time zone. NULL when
-    the text is not such a time.
+    The text is parsed once, with its own offset, into an instant, which is
+    then placed on the UTC clock from its epoch seconds, so the result does
+    not depend on the session time zone. NULL when the text is not such a
+    time. The input is referenced once: filters that Catalyst pushes down
+    copy the expression, and with it whatever produced the input.
     """
     t = F.col(server_time) if isinstance(server_time, str) else server_time
-    local = F.try_to_timestamp(F.substring_index(t, " ", 1), F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz")
-    zone = F.regexp_extract(t, r" ([+\-])(\d{2})(\d{2})$", 0)
-    sign = F.when(F.substring(zone, 2, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = sign * (F.substring(zone, 3, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-    return F.when(zone != "", F.timestamp_add("MINUTE", -minutes, local))
+    instant = F.try_to_timestamp(t, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
 
 
 def hourly_traffic(log: DataFrame) -> DataFrame:
@@ -375,16 +375,18 @@ def late_log_lines(log: DataFrame) -> DataFrame:
     before the file's hour, and the largest lag in whole hours."""
     t = request_time_utc("serverTime")
     start = file_hour_utc("file_name")
-    lag_hours = F.floor(F.timestamp_diff("SECOND", t, start) / 3600)
-    late = t < start
+    timed = log.select("file_name", t.alias("_t"), start.alias("_start"))
+    readable = F.col("_t").isNotNull() & F.col("_start").isNotNull()
+    late = readable & (F.col("_t") < F.col("_start"))
+    lag_hours = F.floor(F.timestamp_diff("SECOND", F.col("_t"), F.col("_start")) / 3600)
     return (
-        log.filter(t.isNotNull() & start.isNotNull())
-        .groupBy("file_name")
+        timed.groupBy("file_name")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(readable, 1)).alias("lines"),
             F.count(F.when(late, 1)).alias("late_lines"),
             F.max(F.when(late, lag_hours)).cast("bigint").alias("max_lag_hours"),
         )
+        .filter(F.col("lines") > 0)
     )
 
 
@@ -420,8 +422,9 @@ def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     (a handful per address and hour) are stitched across hour boundaries
     with a second, much smaller window.
     """
-    t = request_time_utc("serverTime")
-    events = log.select("ipAddress", t.alias("ts")).filter(F.col("ts").isNotNull())
+    # rows without a readable time are dropped after the first aggregation,
+    # where the filter cannot be pushed back into the parsing
+    events = log.select("ipAddress", request_time_utc("serverTime").alias("ts"))
     events = events.withColumn("_hour", F.date_trunc("hour", "ts"))
     in_hour = Window.partitionBy("ipAddress", "_hour").orderBy("ts")
     prev = F.lag("ts").over(in_hour)
@@ -430,7 +433,8 @@ def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         events.withColumn("_new", starts)
         .withColumn("_piece", F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("ipAddress", "_hour", "_piece")
-        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("pages"))
+        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("ts").alias("pages"))
+        .filter(F.col("start").isNotNull())
     )
     across = Window.partitionBy("ipAddress").orderBy("start", "_hour", "_piece")
     prev_end = F.lag("end").over(across)
