@@ -53,11 +53,6 @@ def split_fields(text: Column | str, sep: str) -> Column:
     )
 
 
-def field_at(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of an array, NULL when the array is shorter."""
-    return F.get(fields, index)
-
-
 def first_field(text: Column | str, sep: str = " ") -> Column:
     """Text before the first ``sep``, or the whole text when there is none."""
     return F.substring_index(_col(text), sep, 1)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.dates import report_date
-from loomkit.functions.text import field_at, first_field, split_fields
+from loomkit.functions.text import first_field, split_fields
 
 # Access-log grammar, matched from the start of the line: client, ident, user,
 # bracketed time, quoted request of three tokens, status, size, referrer and
@@ -118,13 +118,14 @@ def unique_visitors(lines: DataFrame, value: str = "value") -> DataFrame:
 def extract_field(
     lines: DataFrame, index: int = 0, value: str = "value", key: str = "line_id"
 ) -> DataFrame:
-    """``key`` and ``field``: field ``index`` of lines that have it."""
+    """``key`` and ``field``: field ``index`` of lines that have it.
+
+    The field is taken by exploding a slice of at most one element, so lines
+    too short to have it produce no row without a filter (a filter on the
+    split would be pushed below it and split every line twice).
+    """
     fields = split_fields(value, " ")
-    return (
-        lines.select(F.col(key), fields.alias("_fields"))
-        .filter(F.size("_fields") > index)
-        .select(key, field_at(F.col("_fields"), index).alias("field"))
-    )
+    return lines.select(F.col(key), F.explode(F.slice(fields, index + 1, 1)).alias("field"))
 
 
 def drop_placeholder(df: DataFrame, col: str, placeholder: str = PLACEHOLDER) -> DataFrame:
