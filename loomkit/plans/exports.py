@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loomkit.context import fresh_folder, fresh_table_name, read_table
 from loomkit.operators.weblog import parse_access_log
 from loomkit.plans.people import SCORE_ROWS_SQL, person_rows, score_rows
-from loomkit.plans.weblog import PARSED_LOG_SQL
 from loomkit.sinks import files as sink
 
 SCORE_THRESHOLD = 80

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from loomkit.context import fresh_table_name
 from loomkit.sinks import files as sink

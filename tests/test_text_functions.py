@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from loomkit.functions.ipv4 import ipv4_to_long
 from loomkit.functions.text import parse_int, split_fields
