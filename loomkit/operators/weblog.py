@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,7 +232,7 @@ def daily_summary(log: DataFrame) -> DataFrame:
     one scan and one shuffle, the per-combination counts and size statistics
     plus one row per distinct client address. Map-side partial aggregation
     collapses repeats (a crawler address included) before the shuffle, and the
-    result is far smaller than the log, so it is the part worth persisting.
+    result is far smaller than the log, so it is the part worth keeping.
     """
     return (
         log.groupingSets(
@@ -311,26 +310,26 @@ def report_sizes(summary: DataFrame, n_urls: int = 5) -> DataFrame:
     return sizes.select(F.inline(F.array(*rows)))
 
 
-def daily_log_reports(lines: DataFrame, as_of, write, value: str = "value") -> DataFrame:
+def daily_log_reports(lines: DataFrame, as_of, write, summary_path: str, value: str = "value") -> DataFrame:
     """Whole daily job: validate and parse once, then write the five reports.
 
     ``write(name, df)`` stores one report and must fail when the target
-    exists. The log is scanned once, into :func:`daily_summary`; the five
-    small reports are written concurrently from it. Returns
+    exists. The log is scanned once, into :func:`daily_summary`, which is
+    written to ``summary_path`` (a new folder every executor can reach: it
+    cuts the lineage and lets adaptive execution size it); the five small
+    reports are written concurrently from it. Returns
     ``report_table, time, rows_written`` per written table.
     """
-    log = parse_access_log(lines, value, keep=())
-    summary = daily_summary(log).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = daily_reports_from_summary(summary, as_of)
-        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-            for done in [pool.submit(write, name, df) for name, df in reports.items()]:
-                done.result()
-        sizes = report_sizes(summary).select("report_table", report_date(as_of).alias("time"), "rows_written")
-        rows = sizes.collect()
-    finally:
-        summary.unpersist()
     spark = lines.sparkSession
+    log = parse_access_log(lines, value, keep=())
+    daily_summary(log).write.mode("errorifexists").parquet(summary_path)
+    summary = spark.read.parquet(summary_path)
+    reports = daily_reports_from_summary(summary, as_of)
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        for done in [pool.submit(write, name, df) for name, df in reports.items()]:
+            done.result()
+    sizes = report_sizes(summary).select("report_table", report_date(as_of).alias("time"), "rows_written")
+    rows = sizes.collect()
     return spark.createDataFrame(rows, "report_table string, time date, rows_written bigint")
 
 

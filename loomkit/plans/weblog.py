@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.context import fresh_table_name, read_table
+from loomkit.context import fresh_folder, fresh_table_name, read_table
 from loomkit.operators import weblog as ops
 from loomkit.operators.geo import lookup_ip_country
 from loomkit.plans.regions import IP_NUMBER_SQL
@@ -148,7 +148,8 @@ def daily_log_reports(
     def write(name: str, df: DataFrame) -> None:
         write_table(df, f"{database}.{name}")
 
-    return ops.daily_log_reports(access_lines(spark, tables_dir), as_of, write)
+    summary_path = fresh_folder(spark, "daily-summary")
+    return ops.daily_log_reports(access_lines(spark, tables_dir), as_of, write, summary_path)
 
 
 # ------------------------------------------------------------------ SQL forms

@@ -90,18 +90,19 @@ def test_one_pass_parse_matches_per_field_regex(spark, parts):
     assert got == sorted(tuple(r) for r in slow.collect())
 
 
-def test_daily_job_writes_five_tables_once(spark, lines):
+def test_daily_job_writes_five_tables_once(spark, lines, scratch_dir):
     database = fresh_table_name("daily")
     spark.sql(f"CREATE DATABASE {database}")
 
     def write(name, df):
         write_table(df, f"{database}.{name}")
 
-    out = {r["report_table"]: r["rows_written"] for r in ops.daily_log_reports(lines, "2024-01-02", write).collect()}
+    job = ops.daily_log_reports(lines, "2024-01-02", write, f"{scratch_dir}/summary")
+    out = {r["report_table"]: r["rows_written"] for r in job.collect()}
     assert out == {"t_contentSizeInfo": 1, "t_uv_pv": 1, "t_responseCode": 2, "t_url": 2, "t_method": 2}
     assert spark.table(f"{database}.t_uv_pv").first()["uv"] == 1
     with pytest.raises(Exception):
-        ops.daily_log_reports(lines, "2024-01-02", write)
+        ops.daily_log_reports(lines, "2024-01-02", write, f"{scratch_dir}/summary2")
 
 
 def test_sessions_stitch_across_hours(spark):
