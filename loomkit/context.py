@@ -44,6 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under :func:`checkpoint_root`."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing path under the checkpoint root.
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomkit.context import ensure_checkpoint_dir
+
 # Lookup tables up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -64,11 +65,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     thing broadcast. ``order`` should be total (end with a unique column) for
     positions to be reproducible.
     """
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    ensure_checkpoint_dir(df.sparkSession)
+    # the ids must not change between the two uses below: a reliable
+    # checkpoint fixes them (and survives the loss of an executor)
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
