@@ -339,46 +339,53 @@ def daily_log_reports(lines: DataFrame, as_of, write, summary_path: str, value:
 REFERRER_HOST_PATTERN = r'^"[A-Za-z][A-Za-z0-9+.\-]*://([^/:?#"]*)'
 
 
-def request_time_utc(server_time: Column | str) -> Column:
-    """UTC time (``timestamp_ntz``) of ``dd/MMM/yyyy:HH:mm:ss +zone``.
-
-    The text is parsed once, with its own offset, into an instant, which is
-    then placed on the UTC clock from its epoch seconds, so the result does
-    not depend on the session time zone. NULL when the text is not such a
-    time. The input is referenced once: filters that Catalyst pushes down
-    copy the expression, and with it whatever produced the input.
-    """
+def request_instant(server_time: Column | str) -> Column:
+    """The instant of ``dd/MMM/yyyy:HH:mm:ss +zone`` (its own offset applied);
+    NULL when the text is not such a time. Differences between instants are
+    exact whatever the session time zone. The input is referenced once:
+    filters that Catalyst pushes down copy the expression, and with it
+    whatever produced the input."""
     t = F.col(server_time) if isinstance(server_time, str) else server_time
-    instant = F.try_to_timestamp(t, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return F.try_to_timestamp(t, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def utc_text(instant: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of an instant on the UTC clock, built from its
+    epoch seconds, so no session time zone takes part."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+
+
+def request_time_utc(server_time: Column | str) -> Column:
+    """UTC wall-clock text of a request time (see :func:`request_instant`)."""
+    return utc_text(request_instant(server_time))
 
 
 def hourly_traffic(log: DataFrame) -> DataFrame:
     """Page views and exact unique visitors per UTC hour of the request time
     (``hour`` as ``yyyy-MM-dd HH:00``; NULL for unreadable times)."""
-    hour = F.date_format(F.date_trunc("hour", request_time_utc("serverTime")), "yyyy-MM-dd HH:00")
+    hour = F.concat(F.substring(request_time_utc("serverTime"), 1, 13), F.lit(":00"))
     return log.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct("ipAddress").alias("uv")
     )
 
 
-def file_hour_utc(file_name: Column | str) -> Column:
-    """Start of the hour a log file covers, from ``...-yyyy-MM-dd-HH.log``."""
+def file_hour_start(file_name: Column | str) -> Column:
+    """Instant the hour of a log file starts, from ``...-yyyy-MM-dd-HH.log`` (UTC)."""
     f = F.col(file_name) if isinstance(file_name, str) else file_name
     stamp = F.regexp_extract(f, r"(\d{4}-\d{2}-\d{2}-\d{2})\.log$", 1)
-    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyy-MM-dd-HH")).cast("timestamp_ntz")
+    return F.try_to_timestamp(F.concat(F.nullif(stamp, F.lit("")), F.lit(" +0000")), F.lit("yyyy-MM-dd-HH Z"))
 
 
 def late_log_lines(log: DataFrame) -> DataFrame:
     """Per log file: valid lines with a readable time, how many carry a time
     before the file's hour, and the largest lag in whole hours."""
-    t = request_time_utc("serverTime")
-    start = file_hour_utc("file_name")
-    timed = log.select("file_name", t.alias("_t"), start.alias("_start"))
+    timed = log.select(
+        "file_name", request_instant("serverTime").alias("_t"), file_hour_start("file_name").alias("_start")
+    )
     readable = F.col("_t").isNotNull() & F.col("_start").isNotNull()
     late = readable & (F.col("_t") < F.col("_start"))
-    lag_hours = F.floor(F.timestamp_diff("SECOND", F.col("_t"), F.col("_start")) / 3600)
+    lag_hours = F.floor((F.unix_seconds(F.col("_start")) - F.unix_seconds(F.col("_t"))) / 3600)
     return (
         timed.groupBy("file_name")
         .agg(
@@ -415,20 +422,20 @@ def top_endpoints_by_status(log: DataFrame, n: int = 5) -> DataFrame:
 
 def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per client address, split where more than ``gap_seconds``
-    pass between consecutive requests (request times in UTC).
+    pass between consecutive requests; times are shown on the UTC clock.
 
     A dominant address would put all its requests in one window partition,
     so sessions are first cut inside (address, hour) groups, then the pieces
     (a handful per address and hour) are stitched across hour boundaries
-    with a second, much smaller window.
+    with a second, much smaller window. Rows without a readable time are
+    dropped after the first aggregation, where the filter cannot be pushed
+    back into the parsing.
     """
-    # rows without a readable time are dropped after the first aggregation,
-    # where the filter cannot be pushed back into the parsing
-    events = log.select("ipAddress", request_time_utc("serverTime").alias("ts"))
-    events = events.withColumn("_hour", F.date_trunc("hour", "ts"))
+    events = log.select("ipAddress", F.unix_seconds(request_instant("serverTime")).alias("ts"))
+    events = events.withColumn("_hour", F.floor(F.col("ts") / 3600))
     in_hour = Window.partitionBy("ipAddress", "_hour").orderBy("ts")
     prev = F.lag("ts").over(in_hour)
-    starts = F.when(prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > gap_seconds), 1).otherwise(0)
+    starts = F.when(prev.isNull() | (F.col("ts") - prev > gap_seconds), 1).otherwise(0)
     pieces = (
         events.withColumn("_new", starts)
         .withColumn("_piece", F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
@@ -438,17 +445,20 @@ def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
     across = Window.partitionBy("ipAddress").orderBy("start", "_hour", "_piece")
     prev_end = F.lag("end").over(across)
-    opens = F.when(prev_end.isNull() | (F.timestamp_diff("SECOND", prev_end, F.col("start")) > gap_seconds), 1)
+    opens = F.when(prev_end.isNull() | (F.col("start") - prev_end > gap_seconds), 1)
     sessions = (
         pieces.withColumn("_open", F.coalesce(opens, F.lit(0)))
         .withColumn("_session", F.sum("_open").over(across.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("ipAddress", "_session")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("pages").alias("pages"))
     )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return sessions.select(
         "ipAddress",
-        F.date_format("start", "yyyy-MM-dd HH:mm:ss").alias("session_start"),
-        F.date_format("end", "yyyy-MM-dd HH:mm:ss").alias("session_end"),
+        F.timestamp_add("SECOND", F.col("start"), epoch).cast("string").alias("session_start"),
+        F.timestamp_add("SECOND", F.col("end"), epoch).cast("string").alias("session_end"),
         F.col("pages").cast("bigint"),
-        F.timestamp_diff("SECOND", F.col("start"), F.col("end")).cast("bigint").alias("duration_s"),
+        (F.col("end") - F.col("start")).cast("bigint").alias("duration_s"),
     )
+
+

@@ -119,3 +119,30 @@ def test_sessions_stitch_across_hours(spark):
         ("1.1.1.1", "2024-01-01 14:00:00", "2024-01-01 14:00:00", 1, 0),
         ("2.2.2.2", "2024-01-01 10:50:00", "2024-01-01 10:50:00", 1, 0),
     ]
+
+
+def test_time_reports_ignore_session_time_zone(spark):
+    # made-up lines around the 2026 US daylight-saving change
+    times = ["08/Mar/2026:06:59:00 +0000", "08/Mar/2026:07:20:00 +0000", "08/Mar/2026:02:40:00 -0500",
+             "08/Mar/2026:09:30:00 +0100", "07/Mar/2026:23:50:00 -0800"]
+    rows = [(i, "9.9.9.9", t, "/logs/e/access-2026-03-08-07.log") for i, t in enumerate(times)]
+    log = spark.createDataFrame(rows, "line_id bigint, ipAddress string, serverTime string, file_name string")
+
+    def run():
+        return (
+            sorted(tuple(r) for r in ops.hourly_traffic(log).collect()),
+            sorted(tuple(r) for r in ops.visitor_sessions(log).collect()),
+            sorted(tuple(r) for r in ops.late_log_lines(log).collect()),
+        )
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        in_new_york = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert in_utc == in_new_york
+    assert in_utc[0] == [("2026-03-08 06:00", 1, 1), ("2026-03-08 07:00", 3, 1), ("2026-03-08 08:00", 1, 1)]
+    assert in_utc[2] == [("/logs/e/access-2026-03-08-07.log", 5, 1, 0)]
