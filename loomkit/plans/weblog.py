@@ -298,3 +298,12 @@ SELECT ipAddress, strftime(min(ts), '%Y-%m-%d %H:%M:%S') AS session_start,
        epoch(max(ts) - min(ts))::BIGINT AS duration_s
 FROM g GROUP BY ipAddress, sid
 """
+
+DAILY_REPORT_SIZES_SQL = f"""
+WITH p AS ({PARSED_LOG_SQL})
+SELECT 't_contentSizeInfo' AS report_table, {_REPORT_DAY_SQL} AS time, 1::BIGINT AS rows_written
+UNION ALL SELECT 't_uv_pv', {_REPORT_DAY_SQL}, 1::BIGINT
+UNION ALL SELECT 't_responseCode', {_REPORT_DAY_SQL}, count(DISTINCT responseCode) FROM p
+UNION ALL SELECT 't_url', {_REPORT_DAY_SQL}, least(count(DISTINCT url), 5) FROM p
+UNION ALL SELECT 't_method', {_REPORT_DAY_SQL}, count(DISTINCT method) FROM p
+"""

@@ -56,3 +56,12 @@ def test_ipv4_numbers(spark):
     got = [r[0] for r in df.select(ipv4_to_long("ip")).collect()]
     assert got == [16777471, 16777516, 16909060, None, None, None, 16909060,
                    16909060, None, None, 4294967295, None]
+
+
+def test_full_unicode_case_mapping(spark):
+    from loomkit.functions.strings import to_lower, to_upper, upper_or_null
+
+    df = spark.createDataFrame([("straße",), ("İlkay",), ("",), (None,), (" ",)], "s string")
+    got = [tuple(r) for r in df.select(to_upper("s"), to_lower("s"), upper_or_null("s")).collect()]
+    assert got == [("STRASSE", "straße", "STRASSE"), ("İLKAY", "i̇lkay", "İLKAY"), ("", "", None),
+                   (None, None, None), (" ", " ", " ")]
