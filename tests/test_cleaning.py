@@ -51,3 +51,12 @@ def test_user_cells_newest_line_wins(spark):
         ("7", "f1", "gender"): "F", ("7", "f1", "age"): "31", ("7", "f2", "position"): "", ("7", "f2", "code"): "200",
         ("9", "f1", "gender"): "", ("9", "f1", "age"): "1", ("9", "f2", "position"): "2", ("9", "f2", "code"): "3",
     }
+
+
+def test_clean_job_refuses_existing_folder(spark, scratch_dir):
+    import pytest
+
+    lines = spark.createDataFrame([(1, f"a{T}b{T}c{T}X{T}e{T}f{T}g{T}h{T}i")], "line_id bigint, value string")
+    os.makedirs(os.path.join(scratch_dir, "exists"))
+    with pytest.raises(Exception):
+        cleaning.clean_video_job(lines, os.path.join(scratch_dir, "exists"))

@@ -66,3 +66,22 @@ def test_counts_by_region(spark):
     counts = {(r["country"], r["province"]): (r["logins"], r["accounts"])
               for r in geo.login_counts_by_region(geo.enrich_login_regions(logins, ranges)).collect()}
     assert counts == {("A", "pa"): (4, 3), ("B", None): (1, 1)}
+
+
+def test_login_region_job_appends_by_partition(spark):
+    from loomkit.context import fresh_table_name
+    from loomkit.plans.regions import login_regions_job
+
+    logins_t, ranges_t, target = fresh_table_name("logins"), fresh_table_name("ranges"), fresh_table_name("regions")
+    rows = [("2026-03-02 23:59:59", "1", "1.0.0.1", "2026-03-03"), ("2026-03-02 10:00:00", "2", "1.0.0.255", "2026-03-02"),
+            (None, "3", "bad", "2026-03-02")]
+    spark.createDataFrame(rows, LOGIN_SCHEMA).write.saveAsTable(logins_t)
+    spark.createDataFrame(RANGES, RANGE_SCHEMA).write.saveAsTable(ranges_t)
+    spark.sql(f"CREATE TABLE {target} (logtime string, account_id string, country string, province string, pt string) "
+              "USING parquet PARTITIONED BY (pt)")
+    out = login_regions_job(spark, logins_t, ranges_t, target)
+    got = sorted(tuple(r) for r in out.select("logtime", "account_id", "country", "province", "pt").collect())
+    assert got == [("2026-03-02 10:00:00", "2", "A", "pa", "2026-03-02"), ("2026-03-02 10:00:00", "2", "B", None, "2026-03-02"),
+                   ("2026-03-02 23:59:59", "1", "A", "pa", "2026-03-03")]
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {target}").collect())
+    assert parts == ["pt=2026-03-02", "pt=2026-03-03"]
