@@ -68,9 +68,10 @@ def user_cells(lines: DataFrame, sep: str = "::", order_by: str = "line_id", val
     which combines map-side, so a hot row key is not gathered in one place.
     """
     fields = split_fields(value, sep)
-    rows = lines.select(F.col(order_by).alias("_order"), fields.alias("_f")).filter(
-        F.size("_f") >= 1 + len(USER_CELLS)
-    )
+    # keep complete lines by exploding a zero- or one-element array: a filter
+    # on the split would be pushed below it and split every line twice
+    complete = F.filter(F.array(fields), lambda f: F.size(f) >= 1 + len(USER_CELLS))
+    rows = lines.select(F.col(order_by).alias("_order"), F.explode(complete).alias("_f"))
     cells = F.array(
         *[
             F.struct(
