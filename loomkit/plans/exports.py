@@ -54,12 +54,14 @@ def score_filter_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw access-log lines as UTF-8 text to a new folder and read them back."""
     target = fresh_folder(spark, "text")
     sink.write_text(read_table(spark, tables_dir, "access_lines"), "value", target)
     return spark.read.text(target)
 
 
 def write_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the parsed score records as JSON lines and read them back with the same schema."""
     rows = score_rows(spark, tables_dir)
     target = fresh_folder(spark, "json")
     sink.write_json(rows, target)
@@ -76,6 +78,7 @@ def write_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write person rows as headerless CSV (quoted where needed) and read them back."""
     rows = person_rows(spark, tables_dir)
     target = fresh_folder(spark, "csv")
     sink.write_csv(rows, target)
@@ -83,6 +86,7 @@ def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the high scores as a new managed table and read the table back."""
     name = fresh_table_name("high_scores")
     sink.write_table(high_scores(spark, tables_dir), name)
     return spark.table(name)

@@ -33,31 +33,38 @@ def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person rows parsed by position from the comma-separated lines."""
     return person_rows(spark, tables_dir)
 
 
 def scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score records parsed from JSON lines, with a flag for malformed lines."""
     return score_rows(spark, tables_dir)
 
 
 def project(spark: SparkSession, tables_dir: str, columns=("name", "age")) -> DataFrame:
+    """Person rows reduced to ``line_id`` and the chosen columns."""
     return rel.project(person_rows(spark, tables_dir), "line_id", *columns)
 
 
 def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person rows with ``age_next`` = age + 1 (NULL on NULL or overflow)."""
     people = rel.project(person_rows(spark, tables_dir), "line_id", "name", "age")
     return rel.derive_column(people, "age_next", F.try_add(F.col("age"), F.lit(1)).cast("int"))
 
 
 def filter_rows(spark: SparkSession, tables_dir: str, threshold: int = AGE_THRESHOLD) -> DataFrame:
+    """Person rows older than ``threshold``; NULL ages are dropped."""
     return rel.filter_rows(person_rows(spark, tables_dir), F.col("age") > threshold)
 
 
 def count_where(spark: SparkSession, tables_dir: str, threshold: int = AGE_THRESHOLD) -> DataFrame:
+    """How many person rows are older than ``threshold``."""
     return rel.count_where(person_rows(spark, tables_dir), F.col("age") > threshold)
 
 
 def count_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person rows per age, NULL ages as their own group."""
     return rel.count_by(person_rows(spark, tables_dir), "age")
 
 
@@ -67,6 +74,7 @@ def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` person rows, oldest first."""
     return rel.first_rows(person_rows(spark, tables_dir), n, *age_order())
 
 
@@ -81,35 +89,42 @@ def name_value_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(name, age) and (name, score) pairs stacked into one bag."""
     return name_value_pairs(spark, tables_dir)
 
 
 def group_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All non-NULL values of each name from the stacked pairs, sorted."""
     return rel.group_values(name_value_pairs(spark, tables_dir), "key", "val")
 
 
 def cogroup_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name on either side, its person ages and its scores side by side."""
     people = person_rows(spark, tables_dir).filter(F.col("name").isNotNull())
     scores = score_rows(spark, tables_dir).filter(F.col("name").isNotNull())
     return rel.cogroup_values(people, scores, "name", "age", "score", "ages", "scores")
 
 
 def to_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person names with their full Unicode upper case."""
     p = person_rows(spark, tables_dir)
     return p.select("line_id", "name", strings.to_upper("name").alias("name_upper"))
 
 
 def to_lower(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person names with their Unicode lower case."""
     p = person_rows(spark, tables_dir)
     return p.select("line_id", "name", strings.to_lower("name").alias("name_lower"))
 
 
 def upper_or_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person ids upper-cased, with NULL and empty ids giving NULL."""
     p = person_rows(spark, tables_dir)
     return p.select("line_id", "id", strings.upper_or_null("id").alias("id_upper"))
 
 
 def concat_swapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's name followed directly by its id."""
     p = person_rows(spark, tables_dir)
     return p.select("line_id", strings.concat_swapped("id", "name").alias("joined"))
 

@@ -9,14 +9,17 @@ from loomkit.operators import cleaning
 
 
 def video_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw video record lines."""
     return read_table(spark, tables_dir, "video_lines")
 
 
 def filter_complete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video records with at least nine fields, unchanged."""
     return cleaning.filter_complete_records(video_lines(spark, tables_dir)).select("line_id", "value")
 
 
 def normalize_video_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete video records rewritten to the nine-field-plus-related form."""
     return cleaning.normalize_video_records(video_lines(spark, tables_dir).select("line_id", "value"))
 
 

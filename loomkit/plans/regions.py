@@ -12,32 +12,39 @@ from loomkit.sources.files import scan_table
 
 
 def logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The login records."""
     return read_table(spark, tables_dir, "logins")
 
 
 def ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The IP ranges with their country and province."""
     return read_table(spark, tables_dir, "ip_ranges")
 
 
 def ipv4_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every login with the 64-bit number of its address."""
     rows = logins(spark, tables_dir)
     return rows.select("logtime", "account_id", "ip", "pt", ip_number("ip").alias("ip_long"))
 
 
 def enrich_login_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per login and IP range containing its address."""
     return geo.enrich_login_regions(logins(spark, tables_dir), ip_ranges(spark, tables_dir))
 
 
 def lookup_ip_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every login with the country of its winning range (NULL without one)."""
     rows = logins(spark, tables_dir).select("logtime", "account_id", "ip", "pt")
     return geo.lookup_ip_country(rows, "ip", ip_ranges(spark, tables_dir))
 
 
 def login_counts_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched logins and distinct accounts per day, country and province."""
     return geo.login_counts_by_region(enrich_login_regions(spark, tables_dir))
 
 
 def unmatched_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins the region match drops, with ``bad_ip`` or ``no_range``."""
     rows = logins(spark, tables_dir).select("logtime", "account_id", "ip", "pt")
     return geo.unmatched_logins(rows, ip_ranges(spark, tables_dir))
 

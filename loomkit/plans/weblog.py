@@ -16,10 +16,12 @@ AS_OF = "2026-03-10"
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw access-log lines."""
     return read_table(spark, tables_dir, "access_lines")
 
 
 def parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed request table of the valid lines."""
     return ops.parse_access_log(access_lines(spark, tables_dir))
 
 
@@ -39,54 +41,67 @@ def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def content_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, largest and smallest response size over valid lines."""
     return ops.content_size_report(parsed_log(spark, tables_dir), AS_OF)
 
 
 def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and exact unique visitors over valid lines."""
     return ops.traffic_report(parsed_log(spark, tables_dir), AS_OF)
 
 
 def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests per response code."""
     return ops.status_report(parsed_log(spark, tables_dir), AS_OF)
 
 
 def method_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests per HTTP method."""
     return ops.method_report(parsed_log(spark, tables_dir), AS_OF)
 
 
 def top_url_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent referrer values of valid lines, placeholder included."""
     return ops.top_url_report(parsed_log(spark, tables_dir), AS_OF)
 
 
 def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many raw lines there are, malformed and blank ones included."""
     return ops.page_views(access_lines(spark, tables_dir))
 
 
 def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct first fields of the raw lines."""
     return ops.unique_visitors(access_lines(spark, tables_dir))
 
 
 def top_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent raw referrer fields, placeholder left out."""
     return ops.top_referrers(access_lines(spark, tables_dir))
 
 
 def extract_field(spark: SparkSession, tables_dir: str, index: int = 0) -> DataFrame:
+    """Field ``index`` of every raw line long enough to have it."""
     return ops.extract_field(access_lines(spark, tables_dir), index)
 
 
 def drop_placeholder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw referrer fields without the placeholder."""
     return ops.drop_placeholder(extract_field(spark, tables_dir, 10), "field")
 
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct client address of the valid lines once."""
     return ops.distinct_values(parsed_log(spark, tables_dir), "ipAddress")
 
 
 def approx_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct client addresses of the valid lines."""
     return ops.approx_unique_visitors(parsed_log(spark, tables_dir))
 
 
 def approx_visitors_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per response code."""
     return ops.approx_visitors_by_status(parsed_log(spark, tables_dir))
 
 

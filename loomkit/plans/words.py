@@ -11,14 +11,17 @@ from loomkit.operators import words
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of the stream lines with their positions."""
     return words.tokenize(read_table(spark, tables_dir, "word_lines").select("line_id", "value"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per comma-separated token of each line."""
     return word_tokens(spark, tables_dir)
 
 
 def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each token over all lines."""
     tokens = word_tokens(spark, tables_dir).withColumn("one", F.lit(1))
     return rel.sum_by_key(tokens, "token", "one")
 
@@ -33,12 +36,14 @@ def routed_word_count(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 def left_join_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token occurrence, marked when the token is blocklisted."""
     blocked = read_table(spark, tables_dir, "blocked_tokens")
     out = rel.left_join_lookup(word_tokens(spark, tables_dir), blocked, "token", "blocked")
     return out.select("line_id", "pos", "token", "blocked")
 
 
 def exclude_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token occurrences whose token is not blocklisted."""
     blocked = read_table(spark, tables_dir, "blocked_tokens")
     return rel.exclude_keys(word_tokens(spark, tables_dir), blocked, "token").select("line_id", "pos", "token")
 

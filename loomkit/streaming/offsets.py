@@ -180,4 +180,5 @@ def numbered_batches_writer(records: DataFrame, path: str, checkpoint: str):
 
 
 def read_numbered_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Records written by :func:`numbered_batches_writer`."""
     return spark.read.schema("topic string, partition_id int, msg_offset bigint, batch_no bigint").parquet(path)
