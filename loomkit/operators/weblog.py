@@ -420,6 +420,101 @@ def top_endpoints_by_status(log: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def session_tags(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Tag each request (``ipAddress``, ``ts`` in epoch seconds, other columns
+    kept) with ``session``, the start second of its session: a session ends
+    where more than ``gap_seconds`` pass between consecutive requests of an
+    address. Rows without a time are dropped.
+
+    A dominant address would put all its requests in one window partition,
+    so sessions are first cut inside (address, hour) groups, then the pieces
+    (a handful per address and hour) are stitched across hour boundaries
+    with a second, much smaller window, and the pieces' session starts join
+    back to the requests.
+    """
+    events = events.withColumn("_hour", F.floor(F.col("ts") / 3600))
+    in_hour = Window.partitionBy("ipAddress", "_hour").orderBy("ts")
+    prev = F.lag("ts").over(in_hour)
+    starts = F.when(prev.isNull() | (F.col("ts") - prev > gap_seconds), 1).otherwise(0)
+    tagged = events.withColumn("_new", starts).withColumn(
+        "_piece", F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    pieces = (
+        tagged.groupBy("ipAddress", "_hour", "_piece")
+        .agg(F.min("ts").alias("_start"), F.max("ts").alias("_end"))
+        .filter(F.col("_start").isNotNull())
+    )
+    across = Window.partitionBy("ipAddress").orderBy("_start", "_hour", "_piece")
+    prev_end = F.lag("_end").over(across)
+    opens = F.coalesce(F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap_seconds), 1), F.lit(0))
+    upto = across.rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("_open", opens).withColumn("_n", F.sum("_open").over(upto))
+    pieces = pieces.withColumn(
+        "session", F.first(F.when(F.col("_open") == 1, F.col("_start")), ignorenulls=True).over(
+            Window.partitionBy("ipAddress", "_n")
+        )
+    )
+    return tagged.join(
+        pieces.select("ipAddress", "_hour", "_piece", "session"), ["ipAddress", "_hour", "_piece"]
+    ).drop("_hour", "_piece", "_new")
+
+
+def _utc_seconds_text(seconds: Column) -> Column:
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
+
+
+def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per client address, split where more than ``gap_seconds``
+    pass between consecutive requests; times are shown on the UTC clock
+    (see :func:`session_tags`)."""
+    events = log.select("ipAddress", F.unix_seconds(request_instant("serverTime")).alias("ts"))
+    sessions = session_tags(events, gap_seconds).groupBy("ipAddress", "session").agg(
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("pages")
+    )
+    return sessions.select(
+        "ipAddress",
+        _utc_seconds_text(F.col("start")).alias("session_start"),
+        _utc_seconds_text(F.col("end")).alias("session_end"),
+        F.col("pages").cast("bigint"),
+        (F.col("end") - F.col("start")).cast("bigint").alias("duration_s"),
+    )
+
+
+def referrer_conversion(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per entry referrer host (of a session's first request, ties by
+    referrer text; NULL for the placeholder and non-URLs): sessions, how many
+    go on to a POST request, and that share."""
+    events = log.select(
+        "ipAddress", F.unix_seconds(request_instant("serverTime")).alias("ts"), "url",
+        (F.col("method") == "POST").cast("int").alias("_post"),
+    )
+    per_session = session_tags(events, gap_seconds).groupBy("ipAddress", "session").agg(
+        F.min(F.struct("ts", "url")).alias("_first"), F.max("_post").alias("_posted")
+    )
+    host = F.nullif(F.regexp_extract(F.col("_first.url"), REFERRER_HOST_PATTERN, 1), F.lit(""))
+    return per_session.groupBy(host.alias("host")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("_posted").cast("bigint").alias("converted"),
+        (F.sum("_posted") / F.count(F.lit(1))).cast("double").alias("share"),
+    )
+
+
+def top_endpoints_by_status(log: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most requested paths per response class (``2xx``, ``4xx``...),
+    ties by path ascending.
+
+    Counts are combined map-side; the ``row_number() <= n`` filter lets Spark
+    keep only the first ``n`` rows per class in each partition before the
+    window's shuffle.
+    """
+    status_class = F.concat((F.col("responseCode") / 100).cast("int").cast("string"), F.lit("xx"))
+    counts = log.groupBy(status_class.alias("status_class"), "endpoint").agg(F.count(F.lit(1)).alias("count"))
+    rank = F.row_number().over(Window.partitionBy("status_class").orderBy(F.desc("count"), F.asc("endpoint")))
+    return counts.withColumn("rank", rank).filter(F.col("rank") <= n).select(
+        "status_class", F.col("rank").cast("int"), "endpoint", "count"
+    )
+
+
 def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per client address, split where more than ``gap_seconds``
     pass between consecutive requests; times are shown on the UTC clock.

@@ -148,6 +148,11 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.visitor_sessions(parsed_log(spark, tables_dir))
 
 
+def referrer_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per entry referrer host and how many of them go on to a POST."""
+    return ops.referrer_conversion(parsed_log(spark, tables_dir))
+
+
 def daily_log_reports(
     spark: SparkSession, tables_dir: str, as_of: str = AS_OF, database: str | None = None
 ) -> DataFrame:
@@ -322,3 +327,16 @@ UNION ALL SELECT 't_responseCode', {_REPORT_DAY_SQL}, count(DISTINCT responseCod
 UNION ALL SELECT 't_url', {_REPORT_DAY_SQL}, least(count(DISTINCT url), 5) FROM p
 UNION ALL SELECT 't_method', {_REPORT_DAY_SQL}, count(DISTINCT method) FROM p
 """
+
+REFERRER_CONVERSION_SQL = f"""
+WITH e AS (SELECT ipAddress, epoch({_REQUEST_UTC_SQL}) AS ts, url,
+                  CASE WHEN method = 'POST' THEN 1 ELSE 0 END AS post
+           FROM ({PARSED_LOG_SQL})),
+f AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS new
+      FROM e WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY ipAddress ORDER BY ts)),
+g AS (SELECT *, sum(new) OVER (PARTITION BY ipAddress ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS sid FROM f),
+s AS (SELECT ipAddress, sid, min({{'t': ts, 'u': url}}) AS first, max(post) AS posted FROM g GROUP BY ipAddress, sid)
+SELECT nullif(regexp_extract(first.u, '{ops.REFERRER_HOST_PATTERN}', 1), '') AS host, count(*) AS sessions,
+       sum(posted)::BIGINT AS converted, (sum(posted) / count(*))::DOUBLE AS share
+FROM s GROUP BY 1
+"""

@@ -30,6 +30,7 @@ CASES = [
     (regions.late_logins, regions.LATE_LOGINS_SQL),
     (weblog.top_endpoints_by_status, weblog.TOP_ENDPOINTS_BY_STATUS_SQL),
     (weblog.visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
+    (weblog.referrer_conversion, weblog.REFERRER_CONVERSION_SQL),
     (weblog.daily_log_reports, weblog.DAILY_REPORT_SIZES_SQL),
     (regions.account_countries, regions.ACCOUNT_COUNTRIES_SQL),
     (people.scan_delimited, people.PERSON_ROWS_SQL),
