@@ -41,9 +41,13 @@ DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 class MergeAutomaton:
     """Arcs between tokens, built from a vocabulary and its merges in order."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        self.ids = vocabulary
-        self.longest = max(map(len, vocabulary))
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str):
+        self.ids, self.end = vocabulary, end
+        #: The symbols of the longest token that starts with a pair of symbols.
+        self.reach: dict[str, int] = {}
+        for token in vocabulary:
+            symbols = token.removesuffix(end)
+            self.reach[symbols[:2]] = max(len(symbols), self.reach.get(symbols[:2], 0))
         self.gadgets: dict[str, tuple[int, str, str]] = {}
         self.rank: dict[tuple[str, str], int] = {}
         for i, (left, right) in enumerate(merges, 1):
@@ -80,28 +84,27 @@ class MergeAutomaton:
             found = self.arcs[key] = self.follows(state, token)
         return found
 
-    def encode(self, symbols: str, end: str) -> list[str]:
-        """The accepted tokens of a word; ``end`` marks the last symbol."""
-        n, ids = len(symbols), self.ids
+    def encode(self, symbols: str) -> list[str]:
+        """The accepted tokens of a word."""
+        n, word = len(symbols), symbols + self.end
+        ids, arcs, reach = self.ids, self.arcs, self.reach
         path: list[str] = []
         starts: list[int] = []
         dead = set()
-        at, stop = 0, n
+        at, stop, state = 0, n, None
         while at < n:
-            token = None
-            for to in range(min(stop, at + self.longest), at, -1):
-                label = symbols[at:to] + end if to == n else symbols[at:to]
-                if label in ids and to not in dead and (not path or self.arc(path[-1], label)):
-                    token = label
+            for to in range(min(stop, at + reach.get(symbols[at : at + 2], 1)), at, -1):
+                token = word[at:] if to == n else word[at:to]
+                if token in ids and to not in dead and (state is None or arcs.get((state, token)) or self.arc(state, token)):
+                    path.append(token)
+                    starts.append(at)
+                    at, stop, state = to, n, token
                     break
-            if token is None:
+            else:
                 dead.add(at)
                 path.pop()
                 stop, at = at - 1, starts.pop()
-            else:
-                path.append(token)
-                starts.append(at)
-                at, stop = to, n
+                state = path[-1] if path else None
         return path
 
 
@@ -114,16 +117,15 @@ def word_encoder(tokenizer: bytes) -> ChunkMemo:
     """
     parts = json.loads(tokenizer)
     model = parts["model"]
-    end = model["end_of_word_suffix"]
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-    automaton = MergeAutomaton(model["vocab"], merges)
+    automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"])
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     specials = re.compile("(" + "|".join(map(re.escape, special)) + ")")
     symbol = byte_symbols()
     normalize = Tokenizer.from_str(tokenizer.decode()).normalizer.normalize_str
 
     def encode_word(word: str) -> tuple[str, str]:
-        tokens = automaton.encode("".join(map(symbol.__getitem__, word.encode())), end)
+        tokens = automaton.encode("".join(map(symbol.__getitem__, word.encode())))
         return " ".join([str(model["vocab"][t]) for t in tokens]), " ".join(tokens)
 
     words = ChunkMemo(encode_word, MEMO_ENTRIES // 2)
@@ -136,23 +138,25 @@ def word_encoder(tokenizer: bytes) -> ChunkMemo:
                 continue
             if part.isascii():
                 part = part.lower()
+                if part.isalpha():
+                    found.append(words[part])
+                    continue
             elif max(part) < "ɐ":
                 part = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
             else:
                 part = normalize(part)
             found += map(words.__getitem__, WORD.findall(part))
         words.trim()
-        return " ".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
+        return found[0] if len(found) == 1 else (" ".join([x[0] for x in found]), " ".join([x[1] for x in found]))
 
     return ChunkMemo(encode_chunk)
 
 
 def encode_text(encoder: ChunkMemo, text: str | None) -> tuple[int, str, str]:
     """The number of tokens, their decimal ids and the decoded text."""
-    found = [encoder[chunk] for chunk in (text or "").split(" ")]
-    ids = " ".join([ids for ids, _ in found if ids])
+    ids, labels = (" ".join(filter(None, parts)) for parts in zip(*map(encoder.__getitem__, (text or "").split(" "))))
     encoder.trim()
-    return ids.count(" ") + 1 if ids else 0, ids, " ".join([labels for _, labels in found if labels])
+    return ids.count(" ") + 1 if ids else 0, ids, labels
 
 
 def encode_texts(docs: DataFrame, tokenizer: bytes, digests: bool = False) -> DataFrame:

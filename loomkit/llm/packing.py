@@ -25,9 +25,10 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loomkit.context import read_table
-from loomkit.llm.common import ChunkMemo, written
+from loomkit.llm.common import written
 from loomkit.llm.vocabularies import byte_symbols, read_vocabulary
 
 #: How byte-level vocabularies of this family cut a text before merging.
@@ -39,40 +40,26 @@ PARTNERS, PATIENCE = 300, 40
 
 
 @lru_cache(maxsize=2)
-def text_encoder(vocabulary: bytes) -> Callable[[str], bytes]:
-    """A function from a text to its token ids, as little-endian 32-bit numbers.
+def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, from a tokenizers file of a byte-level BPE.
 
-    ``vocabulary`` is a tokenizers file of a byte-level BPE whose ids follow the
-    order of its merges. A blank between two other characters always starts a
-    word, so a text can be cut there and the parts looked up in a memo.
+    The ids must follow the order of the merges. The fast encoder gives up on
+    very long runs of blanks; the tokenizers library then takes the text.
     """
     model = json.loads(vocabulary)
     byte_of = {symbol: byte for byte, symbol in byte_symbols().items()}
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
-    encoding = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    slow = Tokenizer.from_str(vocabulary.decode())
 
-    def encode(text: str) -> bytes:
-        ids = encoding.encode(text, allowed_special="all") if "<|" in text else encoding.encode_ordinary(text)
-        return np.array(ids, "<u4").tobytes()
-
-    def word(chunk: str) -> bytes | None:
-        return None if not chunk or chunk[0].isspace() or chunk[-1].isspace() else encode(" " + chunk)
-
-    words = ChunkMemo(word)
-
-    def encode_text(text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if first and first[-1].isspace() or not first and rest:
-            return encode(text)
+    def encode(text: str) -> np.ndarray:
         try:
-            ids = encode(first) + b"".join(map(words.__getitem__, rest))
-        except TypeError:  # blanks in a row or beside a line break belong together
-            ids = encode(text)
-        words.trim()
-        return ids
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(slow.encode(text, add_special_tokens=False).ids, "uint32")
 
-    return encode_text
+    return encode
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -81,18 +68,17 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_i
     A document is its text's ids and ``end_id``. All pieces of a longer one but
     the first are full.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
-                n = len(ids) // 4
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
+                n = len(ids)
                 bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [
-                    (doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
+                    (doc_id, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
                 ]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 

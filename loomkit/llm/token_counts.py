@@ -49,23 +49,23 @@ def piece_counter(scores: dict[str, float]) -> Callable[[str], int]:
     def count(word: str) -> int:
         best = [0.0] + [float("-inf")] * len(word)
         pieces = [0] * len(best)
-        done = 0
+        gaps = [i for i, c in enumerate(word) if c not in scores]
 
-        def settle(end: int) -> None:
-            """Give characters up to ``end`` that no piece of their own covers an unknown one."""
-            nonlocal done
-            while done < end:
-                done += 1
-                if word[done - 1] not in scores and best[done - 1] + unknown > best[done]:
-                    best[done] = best[done - 1] + unknown
-                    pieces[done] = pieces[done - 1] + len(word[done - 1].encode("utf-8", "surrogatepass"))
+        def bridge(end: int) -> None:
+            """Let unknown characters before ``end`` stand for themselves where that scores best."""
+            while gaps and gaps[0] < end:
+                at = gaps.pop(0)
+                if best[at] + unknown > best[at + 1]:
+                    best[at + 1] = best[at] + unknown
+                    pieces[at + 1] = pieces[at] + len(word[at].encode("utf-8", "surrogatepass"))
 
         for last, (length, score) in matcher.iter(word):
-            settle(last)
-            start = last + 1 - length
-            if best[start] + score > best[last + 1]:
-                best[last + 1], pieces[last + 1] = best[start] + score, pieces[start] + 1
-        settle(len(word))
+            if gaps:
+                bridge(last)
+            total = best[last + 1 - length] + score
+            if total > best[last + 1]:
+                best[last + 1], pieces[last + 1] = total, pieces[last + 1 - length] + 1
+        bridge(len(word))
         return pieces[-1]
 
     return count
