@@ -23,7 +23,7 @@ def split_fields(text: Column | str, sep: str) -> Column:
     """Array of fields of ``text`` split on the literal separator ``sep``.
 
     NULL text gives NULL. Single-character separators take a fast path: a
-    trailing run of separators is removed with one regex before splitting.
+    trailing run of separators is trimmed before splitting.
     Longer separators can overlap themselves (``a:::`` on ``::`` gives
     ``["a", ":"]``), so trailing empty pieces are dropped after the split.
     """
@@ -32,7 +32,7 @@ def split_fields(text: Column | str, sep: str) -> Column:
     text = _col(text)
     quoted = re.escape(sep)
     if len(sep) == 1:
-        trimmed = F.regexp_replace(text, f"(?:{quoted})+\\z", "")
+        trimmed = F.rtrim(text, F.lit(sep))
         parts = F.split(trimmed, quoted, -1)
         # a non-empty line made only of separators has no fields; an empty
         # line has one empty field

@@ -58,7 +58,7 @@ def bucket_ranges(ranges: DataFrame, broadcast_rows: int = 2_000_000) -> Buckete
     ranges = valid_ranges(ranges)
     start, end = F.col("long_ip_start"), F.col("long_ip_end")
     stats = ranges.agg(
-        F.count(F.lit(1)).alias("n"), F.sum((end - start + 1).cast("double")).alias("width")
+        F.count(F.lit(1)).alias("n"), F.sum(end.cast("double") - start.cast("double") + 1).alias("width")
     ).first()
     n, width = stats["n"] or 0, stats["width"] or 0.0
     mean = width / n if n else 1.0

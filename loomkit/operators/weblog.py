@@ -245,7 +245,7 @@ def daily_summary(log: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("n"),
-            F.sum("contentSize").alias("size_sum"),
+            F.sum(F.col("contentSize").cast("double")).alias("size_sum"),
             F.count("contentSize").alias("size_n"),
             F.max("contentSize").alias("size_max"),
             F.min("contentSize").alias("size_min"),
@@ -310,17 +310,22 @@ def report_sizes(summary: DataFrame, n_urls: int = 5) -> DataFrame:
     return sizes.select(F.inline(F.array(*rows)))
 
 
-def daily_log_reports(lines: DataFrame, as_of, write, summary_path: str, value: str = "value") -> DataFrame:
+def daily_log_reports(
+    lines: DataFrame, as_of, write, exists, summary_path: str, value: str = "value"
+) -> DataFrame:
     """Whole daily job: validate and parse once, then write the five reports.
 
-    ``write(name, df)`` stores one report and must fail when the target
-    exists. The log is scanned once, into :func:`daily_summary`, which is
+    ``write(name, df)`` stores one report. If ``exists(name)`` holds for any of
+    the five, the job fails before it writes one. The log is scanned once, into :func:`daily_summary`, which is
     written to ``summary_path`` (a new folder every executor can reach: it
     cuts the lineage and lets adaptive execution size it); the five small
     reports are written concurrently from it. Returns
     ``report_table, time, rows_written`` per written table.
     """
     spark = lines.sparkSession
+    taken = [name for name in REPORT_TABLES if exists(name)]
+    if taken:
+        raise ValueError(f"report tables exist already: {', '.join(taken)}")
     log = parse_access_log(lines, value, keep=())
     daily_summary(log).write.mode("errorifexists").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
@@ -404,22 +409,6 @@ def referrer_hosts(log: DataFrame) -> DataFrame:
     return log.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("requests"))
 
 
-def top_endpoints_by_status(log: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` most requested paths per response class (``2xx``, ``4xx``...),
-    ties by path ascending.
-
-    Counts are combined map-side; the ``row_number() <= n`` filter lets Spark
-    keep only the first ``n`` rows per class in each partition before the
-    window's shuffle.
-    """
-    status_class = F.concat((F.col("responseCode") / 100).cast("int").cast("string"), F.lit("xx"))
-    counts = log.groupBy(status_class.alias("status_class"), "endpoint").agg(F.count(F.lit(1)).alias("count"))
-    rank = F.row_number().over(Window.partitionBy("status_class").orderBy(F.desc("count"), F.asc("endpoint")))
-    return counts.withColumn("rank", rank).filter(F.col("rank") <= n).select(
-        "status_class", F.col("rank").cast("int"), "endpoint", "count"
-    )
-
-
 def session_tags(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Tag each request (``ipAddress``, ``ts`` in epoch seconds, other columns
     kept) with ``session``, the start second of its session: a session ends
@@ -463,23 +452,6 @@ def _utc_seconds_text(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
 
 
-def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions per client address, split where more than ``gap_seconds``
-    pass between consecutive requests; times are shown on the UTC clock
-    (see :func:`session_tags`)."""
-    events = log.select("ipAddress", F.unix_seconds(request_instant("serverTime")).alias("ts"))
-    sessions = session_tags(events, gap_seconds).groupBy("ipAddress", "session").agg(
-        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("pages")
-    )
-    return sessions.select(
-        "ipAddress",
-        _utc_seconds_text(F.col("start")).alias("session_start"),
-        _utc_seconds_text(F.col("end")).alias("session_end"),
-        F.col("pages").cast("bigint"),
-        (F.col("end") - F.col("start")).cast("bigint").alias("duration_s"),
-    )
-
-
 def referrer_conversion(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per entry referrer host (of a session's first request, ties by
     referrer text; NULL for the placeholder and non-URLs): sessions, how many

@@ -45,7 +45,7 @@ def write_routed(routed: DataFrame, path: str) -> None:
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """Routed lines read back, with word and count recovered from each line."""
-    lines = spark.read.schema("value string, bucket int").text(path)
+    lines = spark.read.schema("value string, bucket int").text(path, lineSep="\n")
     parts = r"^\((.*),([0-9]+)\)$"
     return lines.select(
         F.regexp_extract("value", parts, 1).alias("word"),

@@ -57,7 +57,7 @@ def write_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw access-log lines as UTF-8 text to a new folder and read them back."""
     target = fresh_folder(spark, "text")
     sink.write_text(read_table(spark, tables_dir, "access_lines"), "value", target)
-    return spark.read.text(target)
+    return spark.read.text(target, lineSep="\n")
 
 
 def write_json(spark: SparkSession, tables_dir: str) -> DataFrame:

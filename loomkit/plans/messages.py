@@ -12,18 +12,21 @@ DEFAULT_GROUP = "wordcount-group"
 
 def resume_from_offsets(
     spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP, topics=None, reset: str | None = None,
-    positions_path: str | None = None,
+    ledger: str | None = None,
 ) -> DataFrame:
-    """Unread records for ``group``; the corrected start positions are saved
-    to ``positions_path`` first."""
-    positions_path = positions_path or fresh_folder(spark, "start-positions")
+    """Unread records for ``group``; the corrected start positions go to the
+    offsets ledger first (a new one from ``stored_offsets`` when None)."""
+    stored = read_table(spark, tables_dir, "stored_offsets")
+    if ledger is None:
+        ledger = fresh_folder(spark, "offsets-ledger")
+        offsets.init_ledger(stored, ledger)
     return offsets.resume_from_offsets(
         read_table(spark, tables_dir, "messages"),
-        read_table(spark, tables_dir, "stored_offsets"),
+        offsets.read_ledger(spark, ledger),
         group,
         topics,
         reset,
-        save_positions=lambda p: p.write.mode("errorifexists").parquet(positions_path),
+        save_positions=lambda p: offsets.save_start_positions(p, ledger),
     )
 
 

@@ -27,7 +27,7 @@ def clean_video_job(spark: SparkSession, tables_dir: str, target: str | None = N
     """Clean the video records into seven sorted text files; return the folder read back."""
     target = target or fresh_folder(spark, "clean-video")
     cleaning.clean_video_job(video_lines(spark, tables_dir), target)
-    return spark.read.text(target)
+    return spark.read.text(target, lineSep="\n")
 
 
 def video_category_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,8 +168,11 @@ def daily_log_reports(
     def write(name: str, df: DataFrame) -> None:
         write_table(df, f"{database}.{name}")
 
+    def exists(name: str) -> bool:
+        return spark.catalog.tableExists(f"{database}.{name}")
+
     summary_path = fresh_folder(spark, "daily-summary")
-    return ops.daily_log_reports(access_lines(spark, tables_dir), as_of, write, summary_path)
+    return ops.daily_log_reports(access_lines(spark, tables_dir), as_of, write, exists, summary_path)
 
 
 # ------------------------------------------------------------------ SQL forms

@@ -33,8 +33,10 @@ def write_default(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV without a header; values holding separators or quotes are quoted."""
-    df.write.mode("errorifexists").option("header", False).option("escape", "\"").csv(path)
+    """Write CSV without a header; values holding separators or quotes are quoted, outer white space stays."""
+    df.write.mode("errorifexists").csv(
+        path, header=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def write_table(df: DataFrame, name: str) -> None:

@@ -17,8 +17,11 @@ SCORE_FIELDS = (("name", "string"), ("classNum", "bigint"), ("score", "bigint"))
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` row per line of the text files under ``path``, blank lines kept."""
-    return spark.read.text(path)
+    """One ``value`` row per line of the text files under ``path``, blank lines kept.
+
+    Only a line feed ends a line; a carriage return is part of it.
+    """
+    return spark.read.text(path, lineSep="\n")
 
 
 def _typed(field: Column, kind: str) -> Column:
@@ -83,7 +86,12 @@ def parse_json_records(
     variant and each field is type-checked natively.
     """
     doc = F.try_parse_json(F.col(value))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # the parser ignores what follows a complete value, so the line must also
+    # be valid where more text would break the syntax
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), value, F.lit("}"))
+    ).isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)) & alone
     cols = [F.col(c) for c in keep if c in lines.columns]
     json_kinds = {"string": "STRING", "bigint": "BIGINT", "int": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}
     for name, kind in fields:

@@ -77,16 +77,17 @@ def resume_from_offsets(
     group: str = "wordcount-group",
     topics: Sequence[str] | None = None,
     reset: str | None = None,
-    save_positions: Callable[[DataFrame], None] | None = None,
+    save_positions: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The unread part of the log for ``group``.
 
-    The corrected start positions are saved first (``save_positions``), so a
-    reader that fails later starts from the same place.
+    ``save_positions`` first saves the corrected start positions and returns
+    them as saved. The log is read from those, so records that arrive meanwhile
+    move no start, and a reader that fails later starts from the same place.
     """
     positions = start_positions(messages, stored, group, topics, reset)
     if save_positions is not None:
-        save_positions(positions)
+        positions = save_positions(positions)
     return unread_records(messages, positions)
 
 
@@ -106,19 +107,32 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return versions.filter(F.col("version") == newest).select(*POSITION_KEY, "next_offset")
 
 
-def commit_positions(spark: SparkSession, read: DataFrame, group: str, path: str, version: int) -> None:
+def save_start_positions(positions: DataFrame, path: str) -> DataFrame:
+    """Put corrected start positions into the ledger and return them as it has them."""
+    add_version(positions, path)
+    return read_ledger(positions.sparkSession, path).join(positions.select(*POSITION_KEY), list(POSITION_KEY), "left_semi")
+
+
+def add_version(positions: DataFrame, path: str) -> None:
+    """Write the ledger's next version, in which no position is lower than before.
+
+    An existing version is never written again, so committing a batch twice, or
+    starting a new stream on an old ledger, changes or moves back nothing.
+    """
+    spark = positions.sparkSession
+    newest = spark.read.schema(LEDGER_SCHEMA).parquet(path).agg(F.max("version")).first()[0]
+    merged = read_ledger(spark, path).unionByName(positions).groupBy(*POSITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+    merged.write.mode("overwrite").parquet(f"{path}/version={newest + 1}")
+
+
+def commit_positions(read: DataFrame, group: str, path: str) -> None:
     """Upsert ``max(offset) + 1`` per partition read in a batch into the ledger.
 
-    Rows of other groups and of partitions not read keep their values. The
-    new version replaces any earlier write of the same version (a replayed
-    batch), and is written whole before it becomes the newest.
+    Rows of other groups and of partitions not read keep their values.
     """
     read_pos = read.groupBy("topic", "partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
     read_pos = read_pos.select(F.lit(group).alias("group_id"), "topic", "partition_id", "next_offset")
-    current = read_ledger(spark, path)
-    kept = current.join(read_pos.select(*POSITION_KEY), list(POSITION_KEY), "left_anti")
-    merged = kept.unionByName(read_pos)
-    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
+    add_version(read_pos, path)
 
 
 def committing_writer(
@@ -137,7 +151,7 @@ def committing_writer(
         try:
             write_output(batch, epoch_id)
             if not batch.isEmpty():
-                commit_positions(batch.sparkSession, batch, group, ledger, epoch_id)
+                commit_positions(batch, group, ledger)
         finally:
             batch.unpersist()
 

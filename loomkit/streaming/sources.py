@@ -28,6 +28,8 @@ def stream_files(
     taken oldest first). ``key=value`` sub-folders fill partition columns
     named in ``schema``."""
     reader = spark.readStream.schema(schema).format(fmt)
+    if fmt == "text":
+        reader = reader.option("lineSep", "\n")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(path)

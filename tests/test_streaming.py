@@ -159,8 +159,8 @@ def test_commit_ledger_upserts(spark, scratch_dir):
     ledger = f"{scratch_dir}/ledger"
     offsets.init_ledger(stored, ledger)
     records = offsets.resume_from_offsets(_log(spark), stored, "g", topics=["t"])
-    offsets.commit_positions(spark, records.filter(F.col("msg_offset") < 30), "g", ledger, 0)
-    offsets.commit_positions(spark, records.filter(F.col("msg_offset") >= 30), "g", ledger, 1)
+    offsets.commit_positions(records.filter(F.col("msg_offset") < 30), "g", ledger)
+    offsets.commit_positions(records.filter(F.col("msg_offset") >= 30), "g", ledger)
     got = sorted(tuple(r) for r in offsets.read_ledger(spark, ledger).collect())
     assert got == [("g", "t", 0, 50), ("g", "u", 0, 6), ("h", "t", 0, 5)]
 

@@ -97,12 +97,15 @@ def test_daily_job_writes_five_tables_once(spark, lines, scratch_dir):
     def write(name, df):
         write_table(df, f"{database}.{name}")
 
-    job = ops.daily_log_reports(lines, "2024-01-02", write, f"{scratch_dir}/summary")
+    def exists(name):
+        return spark.catalog.tableExists(f"{database}.{name}")
+
+    job = ops.daily_log_reports(lines, "2024-01-02", write, exists, f"{scratch_dir}/summary")
     out = {r["report_table"]: r["rows_written"] for r in job.collect()}
     assert out == {"t_contentSizeInfo": 1, "t_uv_pv": 1, "t_responseCode": 2, "t_url": 2, "t_method": 2}
     assert spark.table(f"{database}.t_uv_pv").first()["uv"] == 1
     with pytest.raises(Exception):
-        ops.daily_log_reports(lines, "2024-01-02", write, f"{scratch_dir}/summary2")
+        ops.daily_log_reports(lines, "2024-01-02", write, exists, f"{scratch_dir}/summary2")
 
 
 def test_sessions_stitch_across_hours(spark):
