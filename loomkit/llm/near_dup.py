@@ -153,7 +153,6 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates two steps that hang neighbours onto the least node known, until
     only stars remain. Every round is written, so none is repeated.
     """
-    before = None
     while True:
         both = edges.select("a", "b").union(edges.select("b", "a")).where("a != b")
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -161,10 +160,11 @@ def components(edges: DataFrame) -> DataFrame:
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a != b")
         edges = written(down.distinct(), "component-edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
+        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            edges.select("b", F.lit(0), F.lit(1)).distinct()
+        )
+        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("up + down > 1").isEmpty():
             break
-        before = now
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return written(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots), "components")
 
