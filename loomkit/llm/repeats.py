@@ -44,6 +44,9 @@ RANGE = 16
 BLOCK = 1 << 18
 RUNS = "doc_id long, anchor long, first long, last long, bucket long, body long"
 PIECES = "doc_id long, anchor long, first long, last long, n long, bucket long, body long"
+TEXTS = "doc_id long, anchor long, first long, last long, n long, text binary"
+#: Runs whose texts, each shorter than two windows, fill a block.
+RUNS_AT_ONCE = BLOCK // (2 * LENGTH)
 
 _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,14 +131,38 @@ def contexts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            parts, held = [], 0
             for doc_id, text, *columns in batch[["doc_id", "text", "anchor", "first", "last", "n"]].itertuples(index=False):
                 data = text.encode("utf-8", "surrogatepass")
-                found = pd.DataFrame(dict(zip(("anchor", "first", "last", "n"), columns)))
-                found.insert(0, "doc_id", doc_id)
-                yield found.assign(text=[data[a : b + LENGTH] for a, b in zip(found["first"], found["last"])])
+                texts = np.array([data[a : b + LENGTH] for a, b in zip(columns[1], columns[2])], dtype=object)
+                parts.append((np.full(len(texts), doc_id), *columns, texts))
+                held += len(texts)
+                if held > 16 * RUNS_AT_ONCE:
+                    yield numbered(TEXTS, parts)
+                    parts, held = [], 0
+            if parts:
+                yield numbered(TEXTS, parts)
 
     joined = docs.select("doc_id", "text").join(lists, "doc_id")
-    return joined.mapInPandas(cut_out, "doc_id long, anchor long, first long, last long, n long, text binary")
+    return joined.mapInPandas(cut_out, TEXTS)
+
+
+def range_pieces(texts: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """The ranges of a block of runs, as columns of :data:`PIECES`."""
+    doc_id, anchor, first, last, n = (texts[c].to_numpy() for c in ("doc_id", "anchor", "first", "last", "n"))
+    hashes = RangeHashes(np.frombuffer(b"".join(texts["text"]), np.uint8))
+    lengths = last - first + LENGTH
+    shift = np.cumsum(lengths) - lengths - first
+    step = (anchor - last) // RANGE
+    counts = (anchor - first) // RANGE - step + 1
+    run = np.repeat(np.arange(len(texts)), counts)
+    steps = np.arange(len(run)) + (step - np.cumsum(counts) + counts)[run]
+    latest = anchor[run] - steps * RANGE
+    low, high = np.maximum(latest - RANGE + 1, first[run]), np.minimum(latest, last[run])
+    at = shift[run]
+    shared = hashes.of(latest + at, latest - RANGE + 1 + LENGTH + at)
+    bucket = mixed(shared + steps.astype(np.uint64)).view(np.int64)
+    return doc_id[run], anchor[run], low, high, n[run], bucket, hashes.of(low + at, high + LENGTH + at).view(np.int64)
 
 
 def ranges(texts: DataFrame) -> DataFrame:
@@ -143,18 +170,9 @@ def ranges(texts: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for doc_id, anchor, first, last, n, text in batch.itertuples(index=False):
-                steps = np.arange((anchor - last) // RANGE, (anchor - first) // RANGE + 1)
-                hashes = RangeHashes(np.frombuffer(text, np.uint8))
-                latest = anchor - steps * RANGE
-                low, high = np.maximum(latest - RANGE + 1, first), np.minimum(latest, last)
-                shared = hashes.of(latest - first, latest - RANGE + 1 + LENGTH - first)
-                bucket = mixed(shared + steps.astype(np.uint64)).view(np.int64)
-                body = hashes.of(low - first, high + LENGTH - first).view(np.int64)
-                parts.append((*(np.full(len(steps), x) for x in (doc_id, anchor)), low, high, np.full(len(steps), n), bucket, body))
-            if parts:
-                yield numbered(PIECES, parts)
+            for start in range(0, len(batch), RUNS_AT_ONCE * 16):
+                block = batch.iloc[start : start + RUNS_AT_ONCE * 16]
+                yield numbered(PIECES, [range_pieces(block.iloc[i : i + RUNS_AT_ONCE]) for i in range(0, len(block), RUNS_AT_ONCE)])
 
     return texts.mapInPandas(split, PIECES)
 
