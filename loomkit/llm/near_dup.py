@@ -156,14 +156,12 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.select("a", "b").union(edges.select("b", "a")).where("a != b")
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a != b")
         edges = written(down.distinct(), "component-edges")
-        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
-            edges.select("b", F.lit(0), F.lit(1)).distinct()
-        )
-        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("up + down > 1").isEmpty():
+        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             break
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return written(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots), "components")
@@ -204,7 +202,10 @@ def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
         .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"))
         .distinct()
     )
-    more = confirmed(written(rest, "remaining-pairs"), docs)
+    rest = written(rest, "remaining-pairs")
+    if rest.isEmpty():
+        return groups
+    more = confirmed(rest, docs)
     stars = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
     return components(stars.union(more))
 
