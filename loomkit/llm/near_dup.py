@@ -6,10 +6,11 @@
 2. Documents that share a band key are candidates. Comparing each with one
    centre per shared key takes a number of pairs in proportion to the rows,
    however large a group is. The signatures' equal bits, corrected for chance
-   agreement, estimate the similarity; the best centre of each document is
-   confirmed on the full sets, which joins most groups.
+   agreement, estimate the similarity; the best centres of each document, up to
+   four, are confirmed on the full sets. Several links each join even groups
+   whose members are barely similar.
 3. Where a band key still holds documents of several groups, those outside the
-   key's main group are compared with all others there, so no link is missed.
+   key's largest group are compared with all others there, so no link is missed.
 
 Bands find a pair of similarity 0.75 with a chance of 0.99997, and more similar
 ones more surely. Defined results: texts with fewer words than a shingle have
@@ -35,6 +36,8 @@ SHINGLE_WORDS = 5
 #: A link needs 100 * intersection >= LEAST_PERCENT * union.
 LEAST_PERCENT = 75
 MINIMA, BAND_ROWS, BANDS, BITS = 128, 4, 28, 4
+#: Centres that a document is first confirmed with, at most.
+CENTRES = 4
 #: How far below the limit an estimate may lie before a pair is left unconfirmed: five standard errors.
 MARGIN = 0.2
 SIGNATURES = "doc_id long, n_shingles long, set_digest binary, bands array<long>, signature array<long>"
@@ -170,7 +173,6 @@ def components(edges: DataFrame) -> DataFrame:
 def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """:func:`components` of the links among ``signed`` documents with distinct sets."""
     keyed = signed.select(F.explode("bands").alias("band"), F.struct("doc_id", "n_shingles", "signature").alias("doc"))
-    order = F.xxhash64("band", "doc.doc_id")
     shared = written(
         keyed.select("band", "doc.doc_id").groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("centre"), F.count("*").alias("n")).where("n > 1").select("band", "centre"),
         "shared-bands",
@@ -181,8 +183,9 @@ def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
         rows.where("doc.doc_id != centre")
         .join(centres, "band")
         .where(worth_confirming("doc", "other"))
-        .groupBy(F.col("doc.doc_id").alias("a"))
+        .groupBy(F.col("doc.doc_id").alias("a"), F.pmod(F.xxhash64("other.doc_id"), F.lit(CENTRES)).alias("choice"))
         .agg(F.max_by("other.doc_id", F.struct(estimated_similarity("doc.signature", "other.signature"), -F.col("other.doc_id"))).alias("b"))
+        .select("a", "b")
     )
     links = written(confirmed(written(first, "first-pairs"), docs), "first-links")
     groups = components(links)
@@ -191,9 +194,8 @@ def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
         "band", "doc", "centre", F.coalesce("component", "doc.doc_id").alias("component")
     )
     grouped = written(grouped, "grouped-documents")
-    main = grouped.groupBy("band").agg(
-        F.min_by("component", order).alias("main"), (F.min("component") != F.max("component")).alias("mixed")
-    )
+    shares = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = shares.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.count("*") > 1).alias("mixed"))
     mixed_bands = written(grouped.join(main.where("mixed").select("band", "main"), "band"), "mixed-bands")
     outside = mixed_bands.where("component != main").select("band", F.col("doc").alias("one"), F.col("component").alias("own"))
     rest = (
