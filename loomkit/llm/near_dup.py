@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -84,8 +85,8 @@ def signature_row(doc_id: int, text: str | None) -> tuple:
     bands = np.arange(BANDS, dtype=np.uint64)
     for row in range(BAND_ROWS):
         bands = mixed(bands * np.uint64(2**32 + 1) + least[row * BANDS : (row + 1) * BANDS])
-    low = (least % np.uint64(1 << BITS)).reshape(-1, 64 // BITS)
-    packed = np.bitwise_or.reduce(low << np.arange(0, 64, BITS, dtype=np.uint64), axis=1)
+    planes = (least[:, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)).reshape(-1, 64, BITS)
+    packed = np.bitwise_or.reduce(planes << np.arange(64, dtype=np.uint64)[:, None], axis=1).ravel()
     digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
     return doc_id, len(found), digest, bands.view(np.int64), packed.view(np.int64)
 
@@ -102,14 +103,15 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def estimated_similarity(a: str, b: str) -> Column:
-    """The similarity behind two packed signatures, less the agreement that chance gives."""
-    lowest = int("1" * (64 // BITS), 2**BITS)
+    """The similarity behind two packed signatures, less the agreement that chance gives.
+
+    A signature holds, for every 64 minima, one number per low bit, so a minimum
+    differs where any of these numbers do.
+    """
     differing = F.lit(0)
-    for i in range(MINIMA * BITS // 64):
-        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        for shift in (2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        differing += F.bit_count(bits.bitwiseAND(F.lit(lowest)))
+    for start in range(0, MINIMA * BITS // 64, BITS):
+        planes = [F.get(a, i).bitwiseXOR(F.get(b, i)) for i in range(start, start + BITS)]
+        differing += F.bit_count(reduce(Column.bitwiseOR, planes))
     chance = 2.0**-BITS
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
