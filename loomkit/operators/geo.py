@@ -1,40 +1,29 @@
 """Matching IP numbers to closed numeric ranges (country, province).
 
 Spark has no range-join strategy: ``start <= ip AND ip <= end`` alone plans a
-nested loop. Here every range is exploded into the fixed-width buckets it
-covers (``bound >> shift``), the IP side gets its single bucket, the two are
-equi-joined on the bucket and ``between`` stays as the residual. An IP has one
-bucket, so no match is produced twice.
-
-The bucket width follows the mean range width, which bounds the exploded
-range side at three rows per range: it is broadcast below ``broadcast_rows``
-and hash-shuffled on the bucket above it (adaptive execution then splits a
-hot bucket). Inverted ranges (start > end) and ranges with a NULL bound match
-nothing and are dropped first.
+nested loop. Here ranges are sorted into levels by their width. A level's
+buckets are about as wide as its ranges, so each range lies in a few buckets,
+however wide it is, and a bucket holds few ranges unless they overlap. Every
+address then looks up one bucket per level in an equi-join. A bucket is one
+row with an array of its ranges, so the joins neither repeat nor drop rows of
+the address side, which is read once and, with a small range table, never
+shuffled.
+
+Inverted ranges (start > end) and ranges with a NULL bound match nothing.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.functions.ipv4 import ipv4_to_long
 
-RANGE_COLUMNS = ("long_ip_start", "long_ip_end", "country", "province")
-
-
-
-@dataclass(frozen=True)
-class BucketedRanges:
-    """Ranges exploded to buckets, with how they should be joined."""
-
-    frame: DataFrame
-    shift: int
-    rows: int  # upper bound on the exploded rows
-    broadcast: bool
+#: Widths of one level differ by at most 2 to this power.
+LEVEL_BITS = 4
+#: The level of the widest ranges: their buckets hold 2 to this power numbers.
+TOP_LEVEL = 60
+RANGE_TYPE = "array<struct<long_ip_start: bigint, long_ip_end: bigint, country: string, province: string>>"
 
 
 def valid_ranges(ranges: DataFrame) -> DataFrame:
@@ -46,56 +35,46 @@ def valid_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def bucket_ranges(ranges: DataFrame, broadcast_rows: int = 2_000_000) -> BucketedRanges:
-    """Explode ranges into buckets about as wide as the mean range.
+def levelled_ranges(ranges: DataFrame) -> DataFrame:
+    """Valid ranges with ``_level``: the bits of a bucket at least as wide as the range."""
+    width = F.col("long_ip_end").cast("double") - F.col("long_ip_start").cast("double") + 1
+    level = F.ceil(F.log2(width) / LEVEL_BITS) * LEVEL_BITS
+    return valid_ranges(ranges).withColumn("_level", F.least(level, F.lit(TOP_LEVEL)).cast("int"))
 
-    With ``n`` ranges of total width ``W`` and buckets of ``2^s >= W / n``
-    numbers, a range of width ``w`` covers at most ``w / 2^s + 2`` buckets,
-    so the exploded table has at most ``W / 2^s + 2n <= 3n`` rows: its size
-    is bounded by the range table's, whatever the widths. One aggregate over
-    the range table gives ``n`` and ``W``.
-    """
-    ranges = valid_ranges(ranges)
-    start, end = F.col("long_ip_start"), F.col("long_ip_end")
-    stats = ranges.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(end.cast("double") - start.cast("double") + 1).alias("width")
-    ).first()
-    n, width = stats["n"] or 0, stats["width"] or 0.0
-    mean = width / n if n else 1.0
-    shift = max(0, min(62, math.ceil(math.log2(max(mean, 1.0)))))
-    rows = 3 * n
-    exploded = ranges.select(
-        F.explode(F.sequence(F.shiftright(start, shift), F.shiftright(end, shift))).alias(
-            "_bucket"
-        ),
-        *RANGE_COLUMNS,
+
+def range_buckets(levelled: DataFrame, level: int) -> DataFrame:
+    """One row per bucket of a level: ``_bucket`` and the array ``_ranges`` of all ranges that reach into it."""
+    start, end = (F.shiftright(F.col(c), level) for c in ("long_ip_start", "long_ip_end"))
+    one_range = F.struct("long_ip_start", "long_ip_end", "country", "province")
+    return (
+        levelled.filter(F.col("_level") == level)
+        .select(F.explode(F.sequence(start, end)).alias("_bucket"), one_range.alias("_range"))
+        .groupBy("_bucket")
+        .agg(F.collect_list("_range").alias("_ranges"))
     )
-    return BucketedRanges(exploded, shift, rows, rows <= broadcast_rows)
 
 
-def join_ip_ranges(
-    df: DataFrame, ip_number: Column, ranges: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """``df`` joined to every valid range containing ``ip_number``.
+def with_matching_ranges(df: DataFrame, ip_number: Column, ranges: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``df`` plus ``_ip`` and ``_matches``, the array of all valid ranges that contain the number.
 
-    ``how`` is ``inner`` (one row per match, unmatched rows dropped) or
-    ``left`` (unmatched rows kept with NULL range columns).
+    The buckets are broadcast if there are at most ``broadcast_rows`` ranges,
+    which one count per level shows; otherwise both sides are shuffled.
     """
-    bucketed = bucket_ranges(ranges)
-    right = bucketed.frame
-    right = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
-    # the exploded side's size is known exactly: broadcast it when small,
-    # otherwise shuffle both sides on the bucket (never let an estimate decide)
-    right = F.broadcast(right) if bucketed.broadcast else right.hint("shuffle_hash")
-    left = df.withColumn("_ip", ip_number).withColumn(
-        "_ip_bucket", F.shiftright(F.col("_ip"), bucketed.shift)
-    )
-    cond = (
-        (F.col("_ip_bucket") == F.col("_r__bucket"))
-        & (F.col("_ip") >= F.col("_r_long_ip_start"))
-        & (F.col("_ip") <= F.col("_r_long_ip_end"))
-    )
-    return left.join(right, cond, how).drop("_ip_bucket", "_r__bucket")
+    levelled = levelled_ranges(ranges)
+    sizes = {row["_level"]: row["count"] for row in levelled.groupBy("_level").count().collect()}
+    small = sum(sizes.values()) <= broadcast_rows
+    out = df.withColumn("_ip", ip_number).withColumn("_matches", F.array().cast(RANGE_TYPE))
+    for level in sorted(sizes):
+        buckets = range_buckets(levelled, level)
+        buckets = F.broadcast(buckets) if small else buckets.hint("shuffle_hash")
+        here = F.filter("_ranges", lambda r: F.col("_ip").between(r["long_ip_start"], r["long_ip_end"]))
+        matches = F.when(F.col("_ranges").isNull(), F.col("_matches")).otherwise(F.concat("_matches", here))
+        out = (
+            out.join(buckets, F.shiftright("_ip", level) == F.col("_bucket"), "left")
+            .withColumn("_matches", matches)
+            .drop("_bucket", "_ranges")
+        )
+    return out
 
 
 def enrich_login_regions(logins: DataFrame, ranges: DataFrame, ip: str = "ip") -> DataFrame:
@@ -104,45 +83,18 @@ def enrich_login_regions(logins: DataFrame, ranges: DataFrame, ip: str = "ip") -
     Logins without a usable address or without a match give no row;
     overlapping ranges give one row each.
     """
-    joined = join_ip_ranges(logins, ipv4_to_long(ip), ranges, "inner")
-    return joined.select(
-        "logtime",
-        "account_id",
-        F.col("_r_country").alias("country"),
-        F.col("_r_province").alias("province"),
-        "pt",
-    )
-
-
-def winning_range_per_ip(ip_numbers: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each distinct IP number (column ``_ip``), the winning range.
-
-    The winner is the greatest ``(long_ip_start, long_ip_end, country)``.
-    Works on distinct numbers, so a very frequent address costs one row.
-    """
-    joined = join_ip_ranges(ip_numbers, F.col("_ip"), ranges, "inner")
-    return joined.groupBy("_ip").agg(
-        F.max(
-            F.struct(
-                F.col("_r_long_ip_start").alias("long_ip_start"),
-                F.col("_r_long_ip_end").alias("long_ip_end"),
-                F.col("_r_country").alias("country"),
-                F.col("_r_province").alias("province"),
-            )
-        ).alias("_range")
-    )
+    found = with_matching_ranges(logins, ipv4_to_long(ip), ranges)
+    matches = found.select("logtime", "account_id", "pt", F.explode("_matches").alias("_range"))
+    return matches.select("logtime", "account_id", "_range.country", "_range.province", "pt")
 
 
 def with_winning_range(df: DataFrame, ip: str, ranges: DataFrame) -> DataFrame:
     """``df`` plus ``_ip`` (the IP number) and ``_range`` (winning range or NULL).
 
-    The range match runs on the distinct IP numbers only; the result joins
-    back on the number, keeping every input row.
+    The winner is the greatest ``(long_ip_start, long_ip_end, country)``.
     """
-    with_ip = df.withColumn("_ip", ipv4_to_long(ip))
-    distinct_ips = with_ip.select("_ip").filter(F.col("_ip").isNotNull()).distinct()
-    winners = winning_range_per_ip(distinct_ips, ranges)
-    return with_ip.join(winners, "_ip", "left")
+    found = with_matching_ranges(df, ipv4_to_long(ip), ranges)
+    return found.withColumn("_range", F.array_max("_matches")).drop("_matches")
 
 
 def lookup_ip_country(df: DataFrame, ip: str, ranges: DataFrame) -> DataFrame:

@@ -52,12 +52,31 @@ def test_bucketed_join_agrees_with_naive_join(spark):
     assert len(got) > 100
 
 
-def test_bucket_width_bounds_exploded_rows(spark):
-    ranges = spark.createDataFrame(
-        [(0, 2**32 - 1, "wide", None)] + [(i * 1000, i * 1000 + 10, "narrow", None) for i in range(500)], RANGE_SCHEMA
-    )
-    bucketed = geo.bucket_ranges(ranges)
-    assert bucketed.frame.count() <= bucketed.rows == 3 * 501
+def test_huge_ranges_leave_the_buckets_of_narrow_ones_small(spark):
+    wide = [(0, 2**63 - 1, "open", None), (0, 2**60, "huge", None)]
+    ranges = spark.createDataFrame(wide + [(i * 1000, i * 1000 + 10, "narrow", None) for i in range(1000)], RANGE_SCHEMA)
+    levelled = geo.levelled_ranges(ranges)
+    narrow = geo.range_buckets(levelled, 4).select(F.size("_ranges").alias("n")).agg(F.count("n"), F.max("n")).first()
+    assert narrow[0] <= 2000 and narrow[1] == 1
+    assert geo.range_buckets(levelled, geo.TOP_LEVEL).count() <= 17
+    found = geo.enrich_login_regions(_logins(spark, ["0.0.3.232", "0.0.3.250"]), ranges)
+    assert sorted((r["account_id"], r["country"]) for r in found.collect()) == [
+        ("0", "huge"), ("0", "narrow"), ("0", "open"), ("1", "huge"), ("1", "open")]
+
+
+def test_lookups_read_their_input_once(spark, scratch_dir):
+    path = f"{scratch_dir}/logins-once"
+    _logins(spark, ["1.0.0.1"]).write.parquet(path)
+    ranges = spark.createDataFrame(RANGES, RANGE_SCHEMA)
+    plan = geo.lookup_ip_country(spark.read.parquet(path), "ip", ranges)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
+def test_no_valid_range_matches_nothing(spark):
+    ranges = spark.createDataFrame(RANGES[2:], RANGE_SCHEMA)
+    logins = _logins(spark, ["1.0.0.1", None])
+    assert geo.enrich_login_regions(logins, ranges).count() == 0
+    assert {r["reason"] for r in geo.unmatched_logins(logins, ranges).collect()} == {"no_range", "bad_ip"}
 
 
 def test_counts_by_region(spark):
