@@ -409,65 +409,73 @@ def referrer_hosts(log: DataFrame) -> DataFrame:
     return log.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("requests"))
 
 
-def session_tags(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Tag each request (``ipAddress``, ``ts`` in epoch seconds, other columns
-    kept) with ``session``, the start second of its session: a session ends
-    where more than ``gap_seconds`` pass between consecutive requests of an
-    address. Rows without a time are dropped.
-
-    A dominant address would put all its requests in one window partition,
-    so sessions are first cut inside (address, hour) groups, then the pieces
-    (a handful per address and hour) are stitched across hour boundaries
-    with a second, much smaller window, and the pieces' session starts join
-    back to the requests.
+def sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """One row per session of a client address: ``start`` and ``end`` in epoch
+    seconds, ``pages``, ``entry`` (the second and referrer of the first
+    request, ties by referrer text) and ``posted`` (1 if any request was a POST).
+
+    A session ends where more than ``gap_seconds`` pass between consecutive
+    requests. Requests of one address and second are combined before any
+    window, so even a crawler has at most 3,600 rows an hour. Sessions are cut
+    inside (address, hour) groups first; the pieces, a handful per hour, are
+    then stitched across hour boundaries. Rows without a readable time are
+    dropped after an aggregation, where the filter cannot be pushed back into
+    the parsing.
     """
-    events = events.withColumn("_hour", F.floor(F.col("ts") / 3600))
-    in_hour = Window.partitionBy("ipAddress", "_hour").orderBy("ts")
-    prev = F.lag("ts").over(in_hour)
-    starts = F.when(prev.isNull() | (F.col("ts") - prev > gap_seconds), 1).otherwise(0)
-    tagged = events.withColumn("_new", starts).withColumn(
-        "_piece", F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
+    requests = log.select(
+        "ipAddress",
+        F.unix_seconds(request_instant("serverTime")).alias("ts"),
+        F.struct("url").alias("_url"),
+        (F.col("method") == "POST").cast("int").alias("_post"),
+    )
+    seconds = (
+        requests.groupBy("ipAddress", "ts")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_url").alias("_url"), F.max("_post").alias("_post"))
+        .withColumn("_hour", F.floor(F.col("ts") / 3600))
     )
+    in_hour = Window.partitionBy("ipAddress", "_hour").orderBy("ts")
+    previous = F.lag("ts").over(in_hour)
+    opens = F.when(previous.isNull() | (F.col("ts") - previous > gap_seconds), 1).otherwise(0)
     pieces = (
-        tagged.groupBy("ipAddress", "_hour", "_piece")
-        .agg(F.min("ts").alias("_start"), F.max("ts").alias("_end"))
-        .filter(F.col("_start").isNotNull())
+        seconds.withColumn("_new", opens)
+        .withColumn("_piece", F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("ipAddress", "_hour", "_piece")
+        .agg(
+            F.min("ts").alias("start"),
+            F.max("ts").alias("end"),
+            F.sum("_n").alias("pages"),
+            F.min(F.struct("ts", "_url.url")).alias("entry"),
+            F.max("_post").alias("posted"),
+        )
+        .filter(F.col("start").isNotNull())
     )
-    across = Window.partitionBy("ipAddress").orderBy("_start", "_hour", "_piece")
-    prev_end = F.lag("_end").over(across)
-    opens = F.coalesce(F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap_seconds), 1), F.lit(0))
-    upto = across.rowsBetween(Window.unboundedPreceding, 0)
-    pieces = pieces.withColumn("_open", opens).withColumn("_n", F.sum("_open").over(upto))
-    pieces = pieces.withColumn(
-        "session", F.first(F.when(F.col("_open") == 1, F.col("_start")), ignorenulls=True).over(
-            Window.partitionBy("ipAddress", "_n")
+    across = Window.partitionBy("ipAddress").orderBy("start")
+    previous_end = F.lag("end").over(across)
+    opens = F.when(previous_end.isNull() | (F.col("start") - previous_end > gap_seconds), 1).otherwise(0)
+    return (
+        pieces.withColumn("_new", opens)
+        .withColumn("_session", F.sum("_new").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("ipAddress", "_session")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("pages").alias("pages"),
+            F.min("entry").alias("entry"),
+            F.max("posted").alias("posted"),
         )
+        .drop("_session")
     )
-    return tagged.join(
-        pieces.select("ipAddress", "_hour", "_piece", "session"), ["ipAddress", "_hour", "_piece"]
-    ).drop("_hour", "_piece", "_new")
-
-
-def _utc_seconds_text(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
 
 
 def referrer_conversion(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per entry referrer host (of a session's first request, ties by
     referrer text; NULL for the placeholder and non-URLs): sessions, how many
     go on to a POST request, and that share."""
-    events = log.select(
-        "ipAddress", F.unix_seconds(request_instant("serverTime")).alias("ts"), "url",
-        (F.col("method") == "POST").cast("int").alias("_post"),
-    )
-    per_session = session_tags(events, gap_seconds).groupBy("ipAddress", "session").agg(
-        F.min(F.struct("ts", "url")).alias("_first"), F.max("_post").alias("_posted")
-    )
-    host = F.nullif(F.regexp_extract(F.col("_first.url"), REFERRER_HOST_PATTERN, 1), F.lit(""))
-    return per_session.groupBy(host.alias("host")).agg(
+    host = F.nullif(F.regexp_extract(F.col("entry.url"), REFERRER_HOST_PATTERN, 1), F.lit(""))
+    return sessions(log, gap_seconds).groupBy(host.alias("host")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.sum("_posted").cast("bigint").alias("converted"),
-        (F.sum("_posted") / F.count(F.lit(1))).cast("double").alias("share"),
+        F.sum("posted").cast("bigint").alias("converted"),
+        (F.sum("posted") / F.count(F.lit(1))).cast("double").alias("share"),
     )
 
 
@@ -488,44 +496,15 @@ def top_endpoints_by_status(log: DataFrame, n: int = 5) -> DataFrame:
 
 
 def visitor_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions per client address, split where more than ``gap_seconds``
-    pass between consecutive requests; times are shown on the UTC clock.
-
-    A dominant address would put all its requests in one window partition,
-    so sessions are first cut inside (address, hour) groups, then the pieces
-    (a handful per address and hour) are stitched across hour boundaries
-    with a second, much smaller window. Rows without a readable time are
-    dropped after the first aggregation, where the filter cannot be pushed
-    back into the parsing.
-    """
-    events = log.select("ipAddress", F.unix_seconds(request_instant("serverTime")).alias("ts"))
-    events = events.withColumn("_hour", F.floor(F.col("ts") / 3600))
-    in_hour = Window.partitionBy("ipAddress", "_hour").orderBy("ts")
-    prev = F.lag("ts").over(in_hour)
-    starts = F.when(prev.isNull() | (F.col("ts") - prev > gap_seconds), 1).otherwise(0)
-    pieces = (
-        events.withColumn("_new", starts)
-        .withColumn("_piece", F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("ipAddress", "_hour", "_piece")
-        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("ts").alias("pages"))
-        .filter(F.col("start").isNotNull())
-    )
-    across = Window.partitionBy("ipAddress").orderBy("start", "_hour", "_piece")
-    prev_end = F.lag("end").over(across)
-    opens = F.when(prev_end.isNull() | (F.col("start") - prev_end > gap_seconds), 1)
-    sessions = (
-        pieces.withColumn("_open", F.coalesce(opens, F.lit(0)))
-        .withColumn("_session", F.sum("_open").over(across.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("ipAddress", "_session")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("pages").alias("pages"))
-    )
+    """Sessions per client address (see :func:`sessions`), with times on the UTC clock."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return sessions.select(
+    # referrers and methods play no part here, so the log need not have them
+    none = F.lit(None).cast("string")
+    visits = log.select("ipAddress", "serverTime", none.alias("url"), none.alias("method"))
+    return sessions(visits, gap_seconds).select(
         "ipAddress",
         F.timestamp_add("SECOND", F.col("start"), epoch).cast("string").alias("session_start"),
         F.timestamp_add("SECOND", F.col("end"), epoch).cast("string").alias("session_end"),
         F.col("pages").cast("bigint"),
         (F.col("end") - F.col("start")).cast("bigint").alias("duration_s"),
     )
-
-
