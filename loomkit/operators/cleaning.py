@@ -41,13 +41,14 @@ def normalize_video_records(lines: DataFrame, value: str = "value") -> DataFrame
 def clean_video_job(lines: DataFrame, path: str, files: int = 7, value: str = "value") -> DataFrame:
     """Whole cleaning job: drop incomplete records, normalise, write ``files`` sorted text files.
 
-    Lines are hash-partitioned on their text (so repeats share a file) and
-    sorted within each file; the target folder must not exist. Returns the
+    Lines are dealt out evenly, so a line that repeats often fills no file of
+    its own, and sorted within each file. With hardly more lines than files,
+    some files may be missing. The target folder must not exist. Returns the
     normalised lines.
     """
     cleaned = normalize_video_records(lines.select(value), value)
     (
-        cleaned.repartition(files, value)
+        cleaned.repartition(files)
         .sortWithinPartitions(value)
         .write.mode("errorifexists")
         .text(path)
@@ -63,9 +64,9 @@ def user_cells(lines: DataFrame, sep: str = "::", order_by: str = "line_id", val
     """Wide-column cells ``row_key, family, qualifier, value`` of user records.
 
     Lines with fewer than five fields are skipped, extra fields ignored. When
-    a row key repeats, each cell takes the value of the line with the
-    greatest ``order_by`` (the newest line wins), computed with ``max_by``,
-    which combines map-side, so a hot row key is not gathered in one place.
+    a row key repeats, the line with the greatest ``order_by`` wins (the
+    newest), found with ``max_by``, which combines map-side, so a hot row key is
+    not gathered in one place. Only the winning lines are made into cells.
     """
     fields = split_fields(value, sep)
     # keep complete lines by exploding a zero- or one-element array: a filter
@@ -82,12 +83,8 @@ def user_cells(lines: DataFrame, sep: str = "::", order_by: str = "line_id", val
             for i, (fam, qual) in enumerate(USER_CELLS)
         ]
     )
-    exploded = rows.select(
-        F.get(F.col("_f"), 0).alias("row_key"), "_order", F.inline(cells)
-    )
-    return exploded.groupBy("row_key", "family", "qualifier").agg(
-        F.max_by("value", "_order").alias("value")
-    )
+    newest = rows.groupBy(F.get(F.col("_f"), 0).alias("row_key")).agg(F.max_by("_f", "_order").alias("_f"))
+    return newest.select("row_key", F.inline(cells))
 
 
 def write_wide_cells(cells: DataFrame, path: str) -> None:

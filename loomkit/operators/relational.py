@@ -63,7 +63,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     low bits, both following the sort), and shifted by the row count of all
     earlier partitions. That table has one row per partition and is the only
     thing broadcast. ``order`` should be total (end with a unique column) for
-    positions to be reproducible.
+    positions to be reproducible. The column carries the order, so the result
+    is not sorted once more.
     """
     ensure_checkpoint_dir(df.sparkSession)
     # the ids must not change between the two uses below: a reliable
@@ -79,7 +80,6 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
         .join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
         .drop("_part", "_offset", "_mid")
-        .orderBy(*order)
     )
 
 

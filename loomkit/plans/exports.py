@@ -22,7 +22,8 @@ def high_scores(spark: SparkSession, tables_dir: str, threshold: int = SCORE_THR
 def export_scores(rows: DataFrame, folder: str, table: str) -> dict[str, str]:
     """Write ``rows`` to every supported sink under ``folder`` and to ``table``.
 
-    Returns where each output went. Each sink fails if its target exists.
+    The rows are computed once, for the Parquet output, which feeds the
+    others. Returns where each output went. Each sink fails if its target exists.
     """
     targets = {
         "text": f"{folder}/names_text",
@@ -34,9 +35,10 @@ def export_scores(rows: DataFrame, folder: str, table: str) -> dict[str, str]:
         "by_class_name": f"{folder}/json_by_class_and_name",
         "table": table,
     }
+    sink.write_parquet(rows, targets["parquet"])
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(targets["parquet"])
     sink.write_text(rows, "name", targets["text"])
     sink.write_json(rows, targets["json"])
-    sink.write_parquet(rows, targets["parquet"])
     sink.write_default(rows, targets["default"])
     sink.write_csv(rows, targets["csv"])
     sink.write_table(rows, table)

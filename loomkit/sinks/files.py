@@ -45,22 +45,21 @@ def write_table(df: DataFrame, name: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], fmt: str = "json") -> None:
-    """One directory per value of ``cols``."""
-    df.write.mode("errorifexists").partitionBy(*cols).format(fmt).save(path)
+    """One directory per value of ``cols``, with few files in each.
 
-
-def write_pair_text(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write ``(key,value)`` lines, one file per partition of ``df``."""
-    line = F.concat(F.lit("("), F.col(key).cast("string"), F.lit(","), F.col(value).cast("string"), F.lit(")"))
-    df.select(line.alias("value")).write.mode("errorifexists").text(path)
+    Rows of one value are brought together first; adaptive execution splits
+    values that are too large for one task.
+    """
+    df.hint("rebalance", *[F.col(c) for c in cols]).write.mode("errorifexists").partitionBy(*cols).format(fmt).save(path)
 
 
 def append_table_partitions(df: DataFrame, table: str) -> None:
     """Append rows to an existing partitioned table, each into its own partition.
 
     ``insertInto`` matches columns by position, so the rows are first put in
-    the table's column order (partition columns last).
+    the table's column order (partition columns last). Rows of one partition
+    are brought together, so that a partition gets few files.
     """
-    spark = df.sparkSession
-    order = spark.table(table).columns
-    df.select(*order).write.insertInto(table)
+    columns = df.sparkSession.catalog.listColumns(table)
+    together = [F.col(c.name) for c in columns if c.isPartition]
+    df.select(*[c.name for c in columns]).hint("rebalance", *together).write.insertInto(table)

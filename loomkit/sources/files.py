@@ -139,8 +139,3 @@ def load_delimited_table(
     rows = parse_delimited(scan_text(spark, path), sep, fields, keep=(), null_marker="\\N")
     rows.write.insertInto(name)
     return spark.table(name)
-
-
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small DataFrame from literal rows (a lookup, seed or blocklist)."""
-    return spark.createDataFrame(list(rows), schema)

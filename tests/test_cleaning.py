@@ -60,3 +60,11 @@ def test_clean_job_refuses_existing_folder(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "exists"))
     with pytest.raises(Exception):
         cleaning.clean_video_job(lines, os.path.join(scratch_dir, "exists"))
+
+
+def test_a_repeated_line_fills_every_file(spark, scratch_dir):
+    line = T.join("abcXefghi")
+    lines = spark.createDataFrame([(i, line) for i in range(100)], "line_id bigint, value string")
+    target = os.path.join(scratch_dir, "repeats")
+    cleaning.clean_video_job(lines, target)
+    assert len([f for f in os.listdir(target) if f.startswith("part-")]) == 7

@@ -89,3 +89,11 @@ def test_table_sinks(spark):
     )
     got = sorted(tuple(r) for r in spark.table(target).select("who", "pt").collect())
     assert got == [("x", "2026-03-03"), ("y", "2026-03-02")]
+
+
+def test_partitioned_writes_make_one_file_per_small_value(spark, scratch_dir):
+    rows = spark.range(1000).repartition(8).selectExpr("id", "id % 3 AS part")
+    target = f"{scratch_dir}/few-files"
+    sink.write_partitioned(rows, target, ["part"])
+    names = {r["f"] for r in spark.read.json(target).selectExpr("input_file_name() AS f").distinct().collect()}
+    assert len(names) == 3
