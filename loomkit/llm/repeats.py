@@ -43,7 +43,8 @@ RANGE = 16
 #: Window starts handled at once, which bounds memory for very long texts.
 BLOCK = 1 << 18
 RUNS = "doc_id long, anchor long, first long, last long, bucket long, body long"
-PIECES = "doc_id long, anchor long, first long, last long, n long, bucket long, body long"
+#: ``run`` is the first window of the run that a piece lies in. Runs that meet at a block's border can share their anchor.
+PIECES = "doc_id long, run long, first long, last long, n long, bucket long, body long"
 TEXTS = "doc_id long, anchor long, first long, last long, n long, text binary"
 #: Runs whose texts, each shorter than two windows, fill a block.
 RUNS_AT_ONCE = BLOCK // (2 * LENGTH)
@@ -162,7 +163,7 @@ def range_pieces(texts: pd.DataFrame) -> tuple[np.ndarray, ...]:
     at = shift[run]
     shared = hashes.of(latest + at, latest - RANGE + 1 + LENGTH + at)
     bucket = mixed(shared + steps.astype(np.uint64)).view(np.int64)
-    return doc_id[run], anchor[run], low, high, n[run], bucket, hashes.of(low + at, high + LENGTH + at).view(np.int64)
+    return doc_id[run], first[run], low, high, n[run], bucket, hashes.of(low + at, high + LENGTH + at).view(np.int64)
 
 
 def ranges(texts: DataFrame) -> DataFrame:
@@ -179,21 +180,21 @@ def ranges(texts: DataFrame) -> DataFrame:
 
 def windows(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """Single windows of the ``chosen`` ranges."""
-    lists = chosen.groupBy("doc_id", "anchor").agg(*[F.collect_list(c).alias(f"range_{c}") for c in ("first", "last", "n")])
+    lists = chosen.groupBy("doc_id", "run").agg(*[F.collect_list(c).alias(f"range_{c}") for c in ("first", "last", "n")])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc_id", "anchor", "first", "text", "range_first", "range_last", "range_n"]
+        columns = ["doc_id", "run", "text", "range_first", "range_last", "range_n"]
         for batch in batches:
             parts = []
-            for doc_id, anchor, first, text, lows, highs, counts in batch[columns].itertuples(index=False):
+            for doc_id, run, text, lows, highs, counts in batch[columns].itertuples(index=False):
                 at = np.concatenate([np.arange(a, b + 1) for a, b in zip(lows, highs)])
-                body = RangeHashes(np.frombuffer(text, np.uint8)).of(at - first, at - first + LENGTH).view(np.int64)
+                body = RangeHashes(np.frombuffer(text, np.uint8)).of(at - run, at - run + LENGTH).view(np.int64)
                 n = np.repeat(counts, np.subtract(highs, lows) + 1)
-                parts.append((*(np.full(len(at), x) for x in (doc_id, anchor)), at, at, n, body, body))
+                parts.append((*(np.full(len(at), x) for x in (doc_id, run)), at, at, n, body, body))
             if parts:
                 yield numbered(PIECES, parts)
 
-    return texts.drop("n", "last").join(lists, ["doc_id", "anchor"]).mapInPandas(split, PIECES)
+    return texts.select("doc_id", F.col("first").alias("run"), "text").join(lists, ["doc_id", "run"]).mapInPandas(split, PIECES)
 
 
 def refined(pieces: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
@@ -201,7 +202,7 @@ def refined(pieces: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
 
     ``n`` counts the places that a piece stands for.
     """
-    place = F.struct("doc_id", "anchor", "first", "last")
+    place = F.struct(*[c for c in pieces.columns if c not in ("n", "bucket", "body")])
     classes = pieces.groupBy("bucket", "body").agg(F.sum("n").alias("places"), F.min(place).alias("place"))
     classes = written(classes, f"{purpose}-classes")
     differing = classes.groupBy("bucket").agg(F.count("*").alias("classes")).where("classes > 1").select("bucket")

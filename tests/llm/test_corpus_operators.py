@@ -148,6 +148,18 @@ def test_repeats_match_brute_force(spark, texts):
     assert repeats.repeat_report(docs.limit(0)).count() == 0
 
 
+def test_repeats_in_texts_longer_than_two_blocks(spark):
+    # made-up text; the passage lies across both borders and its neighbours differ at every place
+    passage, filler = " ".join(words(11, 200)), " ".join(words(12, 150_000, 10**6))
+    first, second = repeats.BLOCK - 500, 2 * repeats.BLOCK - 300
+    long = f"{filler[:first]}<{passage}>{filler[first:second]}[{passage}]{filler[second:]}"
+    assert len(long) > 2 * repeats.BLOCK + 2 * repeats.LENGTH
+    found = {r["doc_id"]: r for r in repeats.repeat_report(documents(spark, [long, f"({passage})", filler[-300:]])).collect()}
+    rest = long.replace(passage, "")
+    assert tuple(found[0])[1:] == (len(long), 2 * len(passage), 2, hashlib.sha256(rest.encode()).hexdigest())
+    assert found[1]["n_removed"] == len(passage) and found[2]["n_removed"] == 0
+
+
 def test_toxicity_learns_from_labels_and_sees_through_disguise(spark):
     insults = ["moron", "idiot"]
     clean = [" ".join(words(i, 40)) for i in range(400)]
