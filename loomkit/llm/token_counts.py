@@ -1,21 +1,20 @@
-"""Counting the tokens of texts under a unigram vocabulary, without making the tokens.
+"""Counting the tokens of texts under a sentencepiece BPE file.
 
-An Aho-Corasick automaton lists every vocabulary piece that occurs in a word. A
-pass over their ends keeps, for each position, the best total score of a
-segmentation up to there and its number of pieces. Of equal scores the one
-whose last piece starts first wins, as in the tokenizer itself. No piece
-crosses a blank, so words are counted one by one and looked up in a memo.
+The counts are those of the sentencepiece library, which merges pieces in the
+file's order. No piece has a blank after another character, so no merge crosses
+the start of a blank-led word: words are counted one by one and looked up in a
+memo.
 
 Defined results: null and empty texts have no tokens; a character that no piece
-covers counts as its UTF-8 bytes.
+covers counts as its UTF-8 bytes; a text that is not empty is led by one blank
+more, as the file demands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
 from functools import lru_cache
 
-import ahocorasick
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,68 +24,30 @@ from loomkit.context import read_table
 from loomkit.llm.common import ChunkMemo
 from loomkit.llm.vocabularies import read_vocabulary
 
+#: What sentencepiece writes for a blank, and reads as one.
 BLANK = "▁"
-#: How much worse than the worst piece an uncovered character scores.
-UNKNOWN_PENALTY = 10.0
-
-
-def scored_pieces(model: bytes) -> dict[str, float]:
-    """The ordinary pieces of a sentencepiece file with their scores."""
-    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-    ids = range(pieces.get_piece_size())
-    ordinary = (i for i in ids if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i)))
-    return {pieces.id_to_piece(i): pieces.get_score(i) for i in ordinary}
-
-
-def piece_counter(scores: dict[str, float]) -> Callable[[str], int]:
-    """A function from a word to the number of pieces in its best segmentation."""
-    matcher = ahocorasick.Automaton()
-    for piece, score in scores.items():
-        matcher.add_word(piece, (len(piece), score))
-    matcher.make_automaton()
-    unknown = min(scores.values()) - UNKNOWN_PENALTY
-
-    def count(word: str) -> int:
-        best = [0.0] + [float("-inf")] * len(word)
-        pieces = [0] * len(best)
-        gaps = [i for i, c in enumerate(word) if c not in scores]
-
-        def bridge(end: int) -> None:
-            """Let unknown characters before ``end`` stand for themselves where that scores best."""
-            while gaps and gaps[0] < end:
-                at = gaps.pop(0)
-                if best[at] + unknown > best[at + 1]:
-                    best[at + 1] = best[at] + unknown
-                    pieces[at + 1] = pieces[at] + len(word[at].encode("utf-8", "surrogatepass"))
-
-        for last, (length, score) in matcher.iter(word):
-            if gaps:
-                bridge(last)
-            total = best[last + 1 - length] + score
-            if total > best[last + 1]:
-                best[last + 1], pieces[last + 1] = total, pieces[last + 1 - length] + 1
-        bridge(len(word))
-        return pieces[-1]
-
-    return count
+#: A word with the blanks before it; the last one has those after it too.
+WORD = re.compile(r" +[^ ]+(?: ++\Z)?| +\Z")
 
 
 @lru_cache(maxsize=2)
 def word_counts(model: bytes) -> ChunkMemo:
-    count = piece_counter(scored_pieces(model))
-    return ChunkMemo(lambda word: count(BLANK + word))
+    """The number of tokens of a word that starts with a blank."""
+    encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+    # the library puts the first blank back
+    return ChunkMemo(lambda word: len(encode(word[1:])))
 
 
 def count_tokens(words: ChunkMemo, text: str | None) -> int:
     if not text:
         return 0
-    total = sum(map(words.__getitem__, text.removeprefix(" ").split(" ")))
+    total = sum(map(words.__getitem__, WORD.findall(" " + text.replace(BLANK, " "))))
     words.trim()
     return total
 
 
 def token_count(text: Column, model: bytes) -> Column:
-    """The number of tokens of a text column under a sentencepiece file's pieces."""
+    """The number of tokens of a text column under a sentencepiece file."""
 
     @F.pandas_udf("long")
     def counts(texts: pd.Series) -> pd.Series:

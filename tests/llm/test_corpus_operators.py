@@ -15,8 +15,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer
 
 from loomkit.llm import (
     chat_format,
@@ -205,14 +206,14 @@ def test_merge_automaton_equals_the_tokenizer(spark, texts):
     assert merge_automaton.encode_texts(documents(spark, texts), file).count() == len(texts)
 
 
-def test_token_counts_equal_a_unigram_tokenizer(spark, texts):
+def test_token_counts_equal_the_tokenizer(spark, texts):
     file = read_vocabulary("piece_bpe_32k.model")
-    scores = token_counts.scored_pieces(file)
-    pieces = [("<unk>", 0.0), *((f"<0x{i:02X}>", -1e6) for i in range(256)), *scores.items()]
-    tokenizer = Tokenizer(models.Unigram(pieces, 0, True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=file)
+    rng = random.Random(8)
+    parts = ["a", " ", "  ", "▁", "the", "ing", "é", "中", "😀", "\n", "12", "\x00", "\u3000", "<s>"]
+    texts = texts + ["The merged pieces of ordinary words"] + ["".join(rng.choices(parts, k=9)) for _ in range(500)]
     rows = documents(spark, texts).select("doc_id", token_counts.token_count(F.col("text"), file).alias("n")).collect()
-    assert [r["n"] for r in rows] == [len(tokenizer.encode(t).ids) if t else 0 for t in texts]
+    assert {r["doc_id"]: r["n"] for r in rows} == {i: len(tokenizer.encode(t or "")) for i, t in enumerate(texts)}
 
 
 def test_fingerprints_recover_every_difference(spark, texts):
