@@ -234,7 +234,23 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of the rows that share ``doc_id`` and text.
+
+    Texts are compared only where an id occurs more than once.
+    """
+    ids = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if ids.isEmpty():
+        return docs
+    once = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, "doc_id", "left_anti").unionByName(once)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, with the columns they came with."""
+    """One document of each group of near copies, with the columns they came with.
+
+    A row that occurs several times is one document.
+    """
+    docs = without_repeated_rows(docs)
     copies = written(near_duplicates(docs).where("not kept").select("doc_id"), "near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

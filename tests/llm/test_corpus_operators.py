@@ -132,6 +132,16 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert len(rows) == len(texts)
 
 
+def test_repeated_rows_keep_their_text_once(spark, scratch_dir):
+    long = [" ".join(words(i, 120)) for i in (21, 22, 23)]
+    docs = documents(spark, [*long, None])
+    rows = near_dup.drop_near_duplicates(spark, docs.union(docs.where("doc_id != 1")).union(docs.where("doc_id = 0")), scratch_dir)
+    assert rows.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"]) for r in rows.collect()) == [*enumerate(long), (3, None)]
+    cut = repeats.drop_repeats(spark, rows.withColumn("n_chars", F.lit(0).cast("long")), scratch_dir)
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == dict(enumerate([*long, None]))
+
+
 def test_repeats_match_brute_force(spark, texts):
     data = [(t or "").encode() for t in texts]
     starts = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
