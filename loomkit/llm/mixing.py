@@ -138,6 +138,28 @@ def last_tickets(sized: DataFrame, rests: dict[Pattern, int]) -> dict[Pattern, t
     return found
 
 
+def closing_tickets(sized: DataFrame, stops: dict[Pattern, tuple[int, int]]) -> dict[Pattern, list[int]]:
+    """Documents after the stops whose sizes make up for the missing words.
+
+    Each round takes the document that comes nearest to what a pattern still
+    misses. Among many documents the first one fits exactly; few need some more.
+    """
+    used: dict[Pattern, list[int]] = {pattern: [] for pattern in stops}
+    missing = {pattern: left for pattern, (_, left) in stops.items() if left}
+    while missing:
+        rows = [(list(p), stops[p][0], left, used[p]) for p, left in missing.items()]
+        wanted = sized.sparkSession.createDataFrame(rows, "pattern array<string>, stop long, missing long, used array<long>")
+        off = F.abs(F.col("size") - F.col("missing"))
+        free = (F.col("ticket") >= F.col("stop")) & ~F.array_contains("used", F.col("ticket"))
+        nearest = sized.join(F.broadcast(wanted), "pattern").where(free & (off < F.col("missing")))
+        nearest = nearest.groupBy("pattern").agg(F.min(F.struct(off.alias("off"), "ticket", "size")).alias("best")).collect()
+        found = {tuple(row["pattern"]): row["best"] for row in nearest}
+        for names, best in found.items():
+            used[names].append(best["ticket"])
+        missing = {names: missing[names] - best["size"] for names, best in found.items() if missing[names] > best["size"]}
+    return used
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """What a mix takes of ``docs`` (``doc_id``, ``text`` and the array ``sources``), and its plan.
 
@@ -170,16 +192,12 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     parts = {names: divmod(sum(flow[names].values()), size) for names, size in sizes.items() if size}
     rests = {names: rest for names, (_, rest) in parts.items() if rest}
     stops = last_tickets(sized, rests) if rests else {}
-    rows = [(list(names), copies, *stops.get(names, (0, 0))) for names, (copies, _) in parts.items()]
-    plan = spark.createDataFrame(rows, "pattern array<string>, copies long, stop long, missing long")
-    planned = sized.join(F.broadcast(plan), "pattern", "left")
-    # the document whose size comes nearest to the missing words closes the gap, if that helps
-    off = F.abs(F.col("size") - F.col("missing"))
-    closing = planned.where((F.col("ticket") >= F.col("stop")) & (off < F.col("missing")))
-    closing = closing.groupBy("pattern").agg(F.min_by("ticket", F.struct(off, "ticket")).alias("closing"))
-    once_more = (F.col("ticket") < F.col("stop")) | F.col("ticket").eqNullSafe(F.col("closing"))
+    closing = closing_tickets(sized, stops)
+    rows = [(list(names), copies, stops.get(names, (0,))[0], closing.get(names, [])) for names, (copies, _) in parts.items()]
+    plan = spark.createDataFrame(rows, "pattern array<string>, copies long, stop long, closing array<long>")
+    once_more = (F.col("ticket") < F.col("stop")) | F.array_contains("closing", F.col("ticket"))
     taken = F.col("size") * (F.col("copies") + once_more.cast("long"))
-    mixed = planned.join(F.broadcast(closing), "pattern", "left")
+    mixed = sized.join(F.broadcast(plan), "pattern", "left")
     sources = [(name[1:] if name else None, by_source[name], targets[name]) for name in order]
     return (
         mixed.select("doc_id", "size", "sources", F.coalesce(taken, F.lit(0)).alias("taken")),

@@ -65,9 +65,9 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert all(r["taken"] == 0 for r in found.values() if r["sources"] is None)
     for source in ("books", None):
         taken = sum(r["taken"] for r in found.values() if r["sources"] == [source])
-        assert taken == pytest.approx(plan[source][1], abs=20)
+        assert taken == pytest.approx(plan[source][1], abs=5)
     total = sum(r["taken"] for r in found.values())
-    assert total == pytest.approx(sum(target for _, target in plan.values()), abs=60)
+    assert total == pytest.approx(sum(target for _, target in plan.values()), abs=20)
     again = {r["doc_id"]: r["taken"] for r in mixing.mix_sources(docs.repartition(7), {"web": 1, "code": 3, "books": 1, None: 1})[0].collect()}
     assert again == {i: r["taken"] for i, r in found.items()}
     assert mixing.mix_sources(docs.limit(0))[0].count() == 0
