@@ -35,6 +35,8 @@ MOST_PATTERNS = 100_000
 DEFAULT_WEIGHTS = (5.0, 2.0, 1.0)
 
 Pattern = tuple[str, ...]
+#: What is taken of a pattern: copies of all its documents, one more below the ticket ``stop``, and one per closing ticket.
+PLAN = "pattern array<string>, copies long, stop long, closing array<long>"
 
 
 def word_count(text: Column) -> Column:
@@ -138,21 +140,27 @@ def last_tickets(sized: DataFrame, rests: dict[Pattern, int]) -> dict[Pattern, t
     return found
 
 
-def closing_tickets(sized: DataFrame, stops: dict[Pattern, tuple[int, int]]) -> dict[Pattern, list[int]]:
-    """Documents after the stops whose sizes make up for the missing words.
+def copies_taken() -> Column:
+    """A document's copies by the :data:`PLAN` of its pattern."""
+    return F.col("copies") + (F.col("ticket") < F.col("stop")).cast("long") + F.size(F.filter("closing", lambda t: t == F.col("ticket")))
+
+
+def closing_tickets(sized: DataFrame, whole: dict[Pattern, int], stops: dict[Pattern, tuple[int, int]]) -> dict[Pattern, list[int]]:
+    """Documents of which one more copy makes up for the missing words; ``whole`` has the copies that all have.
 
     Each round takes the document that comes nearest to what a pattern still
-    misses. Among many documents the first one fits exactly; few need some more.
+    misses, if possible one with fewer copies so far. Among many documents the
+    first one fits exactly; few need some more.
     """
     used: dict[Pattern, list[int]] = {pattern: [] for pattern in stops}
     missing = {pattern: left for pattern, (_, left) in stops.items() if left}
     while missing:
-        rows = [(list(p), stops[p][0], left, used[p]) for p, left in missing.items()]
-        wanted = sized.sparkSession.createDataFrame(rows, "pattern array<string>, stop long, missing long, used array<long>")
+        rows = [(list(p), whole[p], stops[p][0], used[p], left) for p, left in missing.items()]
+        wanted = sized.sparkSession.createDataFrame(rows, f"{PLAN}, missing long")
         off = F.abs(F.col("size") - F.col("missing"))
-        free = (F.col("ticket") >= F.col("stop")) & ~F.array_contains("used", F.col("ticket"))
-        nearest = sized.join(F.broadcast(wanted), "pattern").where(free & (off < F.col("missing")))
-        nearest = nearest.groupBy("pattern").agg(F.min(F.struct(off.alias("off"), "ticket", "size")).alias("best")).collect()
+        nearest = sized.join(F.broadcast(wanted), "pattern").where((copies_taken() < COPIES) & (off < F.col("missing")))
+        best = F.min(F.struct(off.alias("off"), copies_taken().alias("copies"), "ticket", "size")).alias("best")
+        nearest = nearest.groupBy("pattern").agg(best).collect()
         found = {tuple(row["pattern"]): row["best"] for row in nearest}
         for names, best in found.items():
             used[names].append(best["ticket"])
@@ -192,11 +200,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     parts = {names: divmod(sum(flow[names].values()), size) for names, size in sizes.items() if size}
     rests = {names: rest for names, (_, rest) in parts.items() if rest}
     stops = last_tickets(sized, rests) if rests else {}
-    closing = closing_tickets(sized, stops)
-    rows = [(list(names), copies, stops.get(names, (0,))[0], closing.get(names, [])) for names, (copies, _) in parts.items()]
-    plan = spark.createDataFrame(rows, "pattern array<string>, copies long, stop long, closing array<long>")
-    once_more = (F.col("ticket") < F.col("stop")) | F.array_contains("closing", F.col("ticket"))
-    taken = F.col("size") * (F.col("copies") + once_more.cast("long"))
+    whole = {names: copies for names, (copies, _) in parts.items()}
+    closing = closing_tickets(sized, whole, stops)
+    rows = [(list(names), copies, stops.get(names, (0,))[0], closing.get(names, [])) for names, copies in whole.items()]
+    plan = spark.createDataFrame(rows, PLAN)
+    taken = F.col("size") * copies_taken()
     mixed = sized.join(F.broadcast(plan), "pattern", "left")
     sources = [(name[1:] if name else None, by_source[name], targets[name]) for name in order]
     return (
