@@ -148,9 +148,9 @@ def copies_taken() -> Column:
 def closing_tickets(sized: DataFrame, whole: dict[Pattern, int], stops: dict[Pattern, tuple[int, int]]) -> dict[Pattern, list[int]]:
     """Documents of which one more copy makes up for the missing words; ``whole`` has the copies that all have.
 
-    Each round takes the document that comes nearest to what a pattern still
-    misses, if possible one with fewer copies so far. Among many documents the
-    first one fits exactly; few need some more.
+    Each round takes the largest document that a pattern still has room for, if
+    possible one with fewer copies so far, and at last one that is a little too
+    large. Among many documents the first one fits exactly; few need some more.
     """
     used: dict[Pattern, list[int]] = {pattern: [] for pattern in stops}
     missing = {pattern: left for pattern, (_, left) in stops.items() if left}
@@ -159,7 +159,7 @@ def closing_tickets(sized: DataFrame, whole: dict[Pattern, int], stops: dict[Pat
         wanted = sized.sparkSession.createDataFrame(rows, f"{PLAN}, missing long")
         off = F.abs(F.col("size") - F.col("missing"))
         nearest = sized.join(F.broadcast(wanted), "pattern").where((copies_taken() < COPIES) & (off < F.col("missing")))
-        best = F.min(F.struct(off.alias("off"), copies_taken().alias("copies"), "ticket", "size")).alias("best")
+        best = F.min(F.struct((F.col("size") > F.col("missing")).alias("over"), off.alias("off"), copies_taken().alias("copies"), "ticket", "size")).alias("best")
         nearest = nearest.groupBy("pattern").agg(best).collect()
         found = {tuple(row["pattern"]): row["best"] for row in nearest}
         for names, best in found.items():
