@@ -62,6 +62,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, computed once and read back from a new Parquet folder.
+
+    Later readers neither repeat the work nor depend on the executors that did
+    it, and the planner knows the size of what it reads.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def fresh_table_name(prefix: str) -> str:
     """A catalog table name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -72,6 +72,20 @@ _WHOLE_LINE = LOG_PATTERN + "(?s:.*)"
 _FIELDS_AS_TEXT = _FIELD_SEP.join(f"${group}" for _, group, _ in LOG_FIELDS)
 
 
+def _line_fields(value: str) -> Column:
+    """The eleven fields of a valid line as an array of text."""
+    text = F.col(value)
+    one_pass = F.split(F.regexp_replace(text, _WHOLE_LINE, _FIELDS_AS_TEXT), _FIELD_SEP, -1)
+    field_by_field = F.array(*[F.regexp_extract(text, LOG_PATTERN, g) for _, g, _ in LOG_FIELDS])
+    return F.when(text.contains(_FIELD_SEP), field_by_field).otherwise(one_pass)
+
+
+def _typed_fields(fields: str) -> list[Column]:
+    """The columns of :data:`LOG_FIELDS` out of the array column ``fields``."""
+    texts = [(F.get(F.col(fields), i), name, kind) for i, (name, _, kind) in enumerate(LOG_FIELDS)]
+    return [(text if kind == "string" else text.try_cast(kind)).alias(name) for text, name, kind in texts]
+
+
 def parse_access_log(
     lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)
 ) -> DataFrame:
@@ -85,20 +99,10 @@ def parse_access_log(
     groups joined by a separator and split once (Catalyst evaluates the
     shared split once per row), instead of one regex evaluation per field.
     """
-    text = F.col(value)
-    one_pass = F.split(F.regexp_replace(text, _WHOLE_LINE, _FIELDS_AS_TEXT), _FIELD_SEP, -1)
-    field_by_field = F.array(*[F.regexp_extract(text, LOG_PATTERN, g) for _, g, _ in LOG_FIELDS])
-    fields = F.when(text.contains(_FIELD_SEP), field_by_field).otherwise(one_pass)
     kept = [c for c in keep if c in lines.columns]
-    cols = [F.col(c) for c in kept]
-    for i, (name, _, kind) in enumerate(LOG_FIELDS):
-        extracted = F.get(F.col("_fields"), i)
-        if kind != "string":
-            extracted = extracted.try_cast(kind)
-        cols.append(extracted.alias(name))
     # the array is its own projection, so it is computed once per line
-    valid = filter_valid_log_lines(lines, value).select(*kept, fields.alias("_fields"))
-    return valid.select(*cols)
+    valid = filter_valid_log_lines(lines, value).select(*kept, _line_fields(value).alias("_fields"))
+    return valid.select(*kept, *_typed_fields("_fields"))
 
 
 # ---------------------------------------------------------------- raw metrics
@@ -354,6 +358,23 @@ def request_instant(server_time: Column | str) -> Column:
     return F.try_to_timestamp(t, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
+def request_day(server_time: Column | str) -> Column:
+    """The UTC date of a request time (see :func:`request_instant`)."""
+    days = F.floor(F.unix_seconds(request_instant(server_time)) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def with_request_day(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line with its fields and the ``day`` of its request.
+
+    Both are NULL for a line that does not fit the grammar, ``day`` also for one
+    whose time does not exist. So ``day`` tells usable lines from the others.
+    """
+    fields = F.when(is_valid_log_line(value), _line_fields(value))
+    parsed = lines.withColumn("_fields", fields).select(*lines.columns, *_typed_fields("_fields"))
+    return parsed.withColumn("day", request_day("serverTime"))
+
+
 def utc_text(instant: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an instant on the UTC clock, built from its
     epoch seconds, so no session time zone takes part."""

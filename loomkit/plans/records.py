@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomkit.context import fresh_folder, read_table
-from loomkit.operators import cleaning
+from loomkit.operators import cleaning, videos
 
 
 def video_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +35,16 @@ def video_category_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.video_category_views(video_lines(spark, tables_dir))
 
 
+def video_category_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories the related-video links lead to from each category."""
+    return videos.video_category_links(videos.newest_videos(video_lines(spark, tables_dir)))
+
+
+def video_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos ranked by the links that lead to them."""
+    return videos.video_link_rank(videos.newest_videos(video_lines(spark, tables_dir)))
+
+
 def user_lines_to_cells(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Turn user records into cells, store them, and return the stored cells."""
     target = target or fresh_folder(spark, "user-cells")
@@ -89,3 +99,18 @@ SELECT replace(f[4], ' ', '') AS category, count(*) AS videos,
        sum(TRY_CAST(f[6] AS BIGINT))::BIGINT AS views, avg(TRY_CAST(f[7] AS DOUBLE)) AS mean_rating
 FROM (SELECT {_TAB_FIELDS_SQL} AS f FROM video_lines) WHERE len(f) >= 9 GROUP BY 1
 """
+
+_NEWEST_VIDEOS_SQL = f"""
+SELECT f[1] AS video_id, replace(f[4], ' ', '') AS category,
+       list_filter(list_distinct(f[10:]), lambda r: r <> '' AND r <> f[1]) AS related
+FROM (SELECT arg_max(f, line_id) AS f
+      FROM (SELECT line_id, {_TAB_FIELDS_SQL} AS f FROM video_lines) WHERE len(f) >= 9 AND f[1] <> '' GROUP BY f[1])
+"""
+
+VIDEO_CATEGORY_LINKS_SQL = f"""
+WITH v AS ({_NEWEST_VIDEOS_SQL}),
+l AS (SELECT category AS from_category, unnest(related) AS video_id FROM v),
+c AS (SELECT l.from_category, v.category AS to_category, count(*) AS links
+      FROM l LEFT JOIN v USING (video_id) GROUP BY ALL)
+SELECT *, links / sum(links) OVER (PARTITION BY from_category) AS share FROM c
+"""

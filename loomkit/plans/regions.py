@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loomkit.context import read_table
 from loomkit.functions.ipv4 import ipv4_to_long as ip_number
 from loomkit.operators import geo
+from loomkit.operators.region_table import flatten_ranges
 from loomkit.sinks.files import append_table_partitions
 from loomkit.sources.files import scan_table
 
@@ -38,6 +39,11 @@ def lookup_ip_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.lookup_ip_country(rows, "ip", ip_ranges(spark, tables_dir))
 
 
+def flatten_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The IP ranges as a clean region table: no overlaps, one region per address."""
+    return flatten_ranges(ip_ranges(spark, tables_dir))
+
+
 def login_counts_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched logins and distinct accounts per day, country and province."""
     return geo.login_counts_by_region(enrich_login_regions(spark, tables_dir))
@@ -123,3 +129,20 @@ SELECT account_id, pt, count(*) AS logins, count(DISTINCT country) AS countries,
        count(DISTINCT country) > 1 AS multi_country
 FROM ({LOGIN_REGION_MATCHES_SQL}) WHERE account_id IS NOT NULL GROUP BY account_id, pt
 """
+
+# Regions between neighbouring bounds, joined to the longest runs
+FLAT_IP_RANGES_SQL = """
+WITH r AS (SELECT * FROM ip_ranges WHERE long_ip_start <= long_ip_end),
+p AS (SELECT long_ip_start AS p FROM r UNION SELECT long_ip_end + 1 FROM r),
+i AS (SELECT p, lead(p) OVER (ORDER BY p) - 1 AS q FROM p),
+w AS (SELECT i.p, i.q, max(struct_pack(s := long_ip_start, e := long_ip_end, cn := country IS NOT NULL, c := country,
+                                       pn := province IS NOT NULL, v := province)) AS w
+      FROM i JOIN r ON i.p BETWEEN long_ip_start AND long_ip_end GROUP BY i.p, i.q),
+f AS (SELECT p, q, w.c AS country, w.v AS province,
+             CASE WHEN lag(q) OVER o = p - 1 AND lag(w.c) OVER o IS NOT DISTINCT FROM w.c
+                       AND lag(w.v) OVER o IS NOT DISTINCT FROM w.v THEN 0 ELSE 1 END AS new
+      FROM w WINDOW o AS (ORDER BY p)),
+g AS (SELECT *, sum(new) OVER (ORDER BY p) AS run FROM f)
+SELECT min(p) AS long_ip_start, max(q) AS long_ip_end, any_value(country) AS country, any_value(province) AS province
+FROM g GROUP BY run
+"""

@@ -272,7 +272,7 @@ GROUP BY w.country
 """
 
 # UTC time of serverTime: local part shifted by its own offset (DuckDB)
-_REQUEST_UTC_SQL = """
+REQUEST_UTC_SQL = """
 (try_strptime(split_part(serverTime, ' ', 1), '%d/%b/%Y:%H:%M:%S')
  - (CASE WHEN substr(serverTime, -5, 1) = '-' THEN -1 ELSE 1 END)
    * (TRY_CAST(substr(serverTime, -4, 2) AS INTEGER) * 60 + TRY_CAST(substr(serverTime, -2, 2) AS INTEGER))
@@ -280,14 +280,14 @@ _REQUEST_UTC_SQL = """
 """
 
 HOURLY_TRAFFIC_SQL = f"""
-SELECT strftime(date_trunc('hour', {_REQUEST_UTC_SQL}), '%Y-%m-%d %H:00') AS hour,
+SELECT strftime(date_trunc('hour', {REQUEST_UTC_SQL}), '%Y-%m-%d %H:00') AS hour,
        count(*) AS pv, count(DISTINCT ipAddress) AS uv
 FROM ({PARSED_LOG_SQL}) GROUP BY 1
 """
 
 LATE_LOG_LINES_SQL = f"""
 WITH t AS (
-  SELECT a.file_name, {_REQUEST_UTC_SQL.replace("serverTime", "p.serverTime")} AS ts,
+  SELECT a.file_name, {REQUEST_UTC_SQL.replace("serverTime", "p.serverTime")} AS ts,
          try_strptime(regexp_extract(a.file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}}-\\d{{2}})\\.log$', 1), '%Y-%m-%d-%H') AS start
   FROM ({PARSED_LOG_SQL}) p JOIN access_lines a ON a.line_id = p.line_id)
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ts < start) AS late_lines,
@@ -310,7 +310,7 @@ WHERE rank <= 5
 """
 
 VISITOR_SESSIONS_SQL = f"""
-WITH e AS (SELECT ipAddress, {_REQUEST_UTC_SQL} AS ts FROM ({PARSED_LOG_SQL})),
+WITH e AS (SELECT ipAddress, {REQUEST_UTC_SQL} AS ts FROM ({PARSED_LOG_SQL})),
 f AS (SELECT ipAddress, ts,
              CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts - lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS new
       FROM e WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY ipAddress ORDER BY ts)),
@@ -332,7 +332,7 @@ UNION ALL SELECT 't_method', {_REPORT_DAY_SQL}, count(DISTINCT method) FROM p
 """
 
 REFERRER_CONVERSION_SQL = f"""
-WITH e AS (SELECT ipAddress, epoch({_REQUEST_UTC_SQL}) AS ts, url,
+WITH e AS (SELECT ipAddress, epoch({REQUEST_UTC_SQL}) AS ts, url,
                   CASE WHEN method = 'POST' THEN 1 ELSE 0 END AS post
            FROM ({PARSED_LOG_SQL})),
 f AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS new

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loomkit.plans import exports, messages, people, records, regions, weblog, words
+from loomkit.plans import exports, messages, people, records, regions, visits, weblog, words
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     (weblog.referrer_conversion, weblog.REFERRER_CONVERSION_SQL),
     (weblog.daily_log_reports, weblog.DAILY_REPORT_SIZES_SQL),
     (regions.account_countries, regions.ACCOUNT_COUNTRIES_SQL),
+    (regions.flatten_ip_ranges, regions.FLAT_IP_RANGES_SQL),
+    (records.video_category_links, records.VIDEO_CATEGORY_LINKS_SQL),
+    (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (visits.endpoint_paths, visits.ENDPOINT_PATHS_SQL),
     (people.scan_delimited, people.PERSON_ROWS_SQL),
     (people.scan_json, people.SCORE_ROWS_SQL),
     (people.project, people.PROJECT_SQL),
