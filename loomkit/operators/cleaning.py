@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.functions.text import split_fields
+from loomkit.sinks.files import add_empty_text_files, text_files
 
 VIDEO_FIELDS = 9  # fixed fields of a video record; the rest are related ids
 CATEGORY_INDEX = 3
@@ -42,9 +43,8 @@ def clean_video_job(lines: DataFrame, path: str, files: int = 7, value: str = "v
     """Whole cleaning job: drop incomplete records, normalise, write ``files`` sorted text files.
 
     Lines are dealt out evenly, so a line that repeats often fills no file of
-    its own, and sorted within each file. With hardly more lines than files,
-    some files may be missing. The target folder must not exist. Returns the
-    normalised lines.
+    its own, and sorted within each file. Files that get no line are empty. The
+    target folder must not exist. Returns the normalised lines.
     """
     cleaned = normalize_video_records(lines.select(value), value)
     (
@@ -53,6 +53,7 @@ def clean_video_job(lines: DataFrame, path: str, files: int = 7, value: str = "v
         .write.mode("errorifexists")
         .text(path)
     )
+    add_empty_text_files(lines.sparkSession, path, files - len(text_files(lines.sparkSession, path)))
     return cleaned
 
 

@@ -157,10 +157,22 @@ def cogroup_values(
 
 
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Name DataFrames as temporary views and run ``sql`` over them."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Name DataFrames as temporary views and run ``sql`` over them.
+
+    The names hold for this statement only; the caller's own views come back.
+    """
+    views = {table.name.lower() for table in spark.catalog.listTables() if table.isTemporary}
+    hidden = {name: spark.table(name) for name in frames if name.lower() in views}
+    try:
+        for name, frame in frames.items():
+            frame.createOrReplaceTempView(name)
+        return spark.sql(sql)
+    finally:
+        for name in frames:
+            if name in hidden:
+                hidden[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.text import split_fields
 from loomkit.operators.relational import route_by_key
+from loomkit.sinks.files import add_empty_text_files, text_files
 
 
 def tokenize(lines: DataFrame, sep: str = ",", value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -31,9 +34,10 @@ def routed_counts(counts: DataFrame) -> DataFrame:
     return routed.select("word", "bucket", "count", line.alias("line"))
 
 
-def write_routed(routed: DataFrame, path: str) -> None:
+def write_routed(routed: DataFrame, path: str, buckets: int = 3) -> None:
     """One text file per bucket: rows are hash-partitioned on the bucket before
-    a ``partitionBy`` write, so each bucket directory gets exactly one file."""
+    a ``partitionBy`` write, so each bucket directory gets exactly one file.
+    Buckets without rows get an empty one."""
     (
         routed.repartition("bucket")
         .select("bucket", "line")
@@ -41,6 +45,11 @@ def write_routed(routed: DataFrame, path: str) -> None:
         .partitionBy("bucket")
         .text(path)
     )
+    spark = routed.sparkSession
+    filled = {os.path.basename(os.path.dirname(file)) for file in text_files(spark, path)}
+    for folder in (f"bucket={bucket}" for bucket in range(buckets)):
+        if folder not in filled:
+            add_empty_text_files(spark, f"{path}/{folder}", 1)
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,17 @@ def write_text(df: DataFrame, col: str, path: str) -> None:
     df.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
 
 
+def add_empty_text_files(spark: SparkSession, path: str, n: int) -> None:
+    """Add ``n`` text files without lines to a folder: Spark writes none for empty partitions."""
+    for _ in range(n):
+        spark.createDataFrame([], "value string").write.mode("append").text(path)
+
+
+def text_files(spark: SparkSession, path: str) -> list[str]:
+    """The text files under ``path``, empty ones included."""
+    return spark.read.schema("value string").text(path).inputFiles()
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines (NULL fields are omitted from a line)."""
     df.write.mode("errorifexists").json(path)

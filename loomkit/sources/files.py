@@ -119,23 +119,34 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+#: Keeps NULL, empty text, quotes, line ends and outer blanks apart in a text table.
+TEXT_TABLE = {
+    "nullValue": r"'\\N'",
+    "escape": "'\"'",
+    "lineSep": r"'\n'",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def load_delimited_table(
     spark: SparkSession,
     name: str,
     path: str,
     sep: str = ",",
     fields: Sequence[tuple[str, str]] = PERSON_FIELDS,
-    fmt: str = "parquet",
 ) -> DataFrame:
-    """Create table ``name`` and load the delimited text under ``path`` into it.
+    """Create the delimited text table ``name`` and load the delimited text under ``path`` into it.
 
     Creation fails when the table exists. Loading reads the text as a
     delimited-text table would: split on every ``sep``, quotes ordinary,
     missing fields NULL, extra fields ignored, ``\\N`` NULL in any column and
-    unparsable numbers NULL. Returns the table read back.
+    unparsable numbers NULL. The table's own files say the same in a form that
+    every CSV reader understands. Returns the table read back.
     """
     columns = ", ".join(f"`{n}` {k}" for n, k in fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt}")
+    options = ", ".join(f"{option} {value}" for option, value in {"sep": f"'{sep}'", **TEXT_TABLE}.items())
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options})")
     rows = parse_delimited(scan_text(spark, path), sep, fields, keep=(), null_marker="\\N")
     rows.write.insertInto(name)
     return spark.table(name)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from loomkit.operators import cleaning
+from loomkit.operators import cleaning, words
+from loomkit.sinks.files import text_files
 
 T = "\t"
 VIDEO_CASES = [
@@ -68,3 +69,23 @@ def test_a_repeated_line_fills_every_file(spark, scratch_dir):
     target = os.path.join(scratch_dir, "repeats")
     cleaning.clean_video_job(lines, target)
     assert len([f for f in os.listdir(target) if f.startswith("part-")]) == 7
+
+
+def test_clean_video_job_always_writes_seven_files(spark, scratch_dir):
+    for n in (0, 1, 7, 10, 50):
+        lines = spark.createDataFrame([("\t".join([f"v{i:02}", *"abcdefgh"]),) for i in range(n)], "value string")
+        path = f"{scratch_dir}/clean{n}"
+        cleaning.clean_video_job(lines.repartition(4), path)
+        files = text_files(spark, path)
+        found = [[r[0] for r in spark.read.text(f).collect()] for f in files]
+        assert len(files) == 7 and all(rows == sorted(rows) for rows in found)
+        assert sum(map(len, found)) == n
+
+
+def test_routed_words_fill_three_files(spark, scratch_dir):
+    for i, names in enumerate([["stone", "bread"], ["a", "planet", "river"], []]):
+        counts = spark.createDataFrame([(name, 3) for name in names], "token string, count bigint")
+        path = f"{scratch_dir}/routed{i}"
+        words.write_routed(words.routed_counts(counts), path)
+        assert len(text_files(spark, path)) == 3
+        assert sorted(r["word"] for r in words.read_routed(spark, path).collect()) == sorted(names)

@@ -48,6 +48,15 @@ def test_load_delimited_table(spark, scratch_dir):
     assert rows == sorted([("1", "Ann", 30), (None, "Bob", None), ("", None, None), ("3", "Cy", None)], key=repr)
     with pytest.raises(Exception):
         src.load_delimited_table(spark, name, path)
+    assert {f.rsplit(".", 1)[-1] for f in spark.table(name).inputFiles()} == {"csv"}
+
+
+def test_text_table_keeps_odd_values_apart(spark, scratch_dir):
+    # made-up names that could be taken for quotes, escapes, line ends or missing values
+    names = ['"', '""', 'a"b', '"a b"', "\\", "\\n", "N", " x ", "", "null", "a\tb", "a\rb", "\r", "é", "#", "\\\\N", '\\"']
+    spark.createDataFrame([(f"{i},{n},{i}",) for i, n in enumerate(names)], "value string").write.text(f"{scratch_dir}/in")
+    table = src.load_delimited_table(spark, fresh_table_name("odd_names"), f"{scratch_dir}/in")
+    assert {r["age"]: r["name"] for r in table.collect()} == dict(enumerate(names))
 
 
 def test_file_sinks_round_trip(spark, scratch_dir):

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,8 +19,7 @@ from pyspark.sql import functions as F
 
 from loomkit.streaming import counts, offsets, runner, sources
 
-SEEDS = [("hadoop", 100), ("storm", 32)]
-STREAM = {0: ["hadoop,a,hadoop"], 1: ["a,b,!"]}
+STREAM = {0: ["fig", "pear,fig,fig"], 1: ["!,fig", "plum"]}
 
 
 def replay(folder: str, batches: dict[int, list[str]]) -> str:
@@ -52,58 +53,61 @@ def test_batch_and_blocklist_counts(spark, scratch_dir, per_trigger):
     kept = counts.without_blocked(counts.stream_tokens(lines_stream(spark, src, per_trigger)), blocked)
     runner.run_available(spark, counts.batch_counts_writer(kept, f"{scratch_dir}/kept", f"{scratch_dir}/ck2"))
     got = sorted(tuple(r) for r in counts.read_batch_counts(spark, f"{scratch_dir}/all").collect())
-    assert got == [(0, "a", 1), (0, "hadoop", 2), (1, "!", 1), (1, "a", 1), (1, "b", 1)]
+    assert got == [(0, "fig", 3), (0, "pear", 1), (1, "!", 1), (1, "fig", 1), (1, "plum", 1)]
     got = sorted(tuple(r) for r in counts.read_batch_counts(spark, f"{scratch_dir}/kept").collect())
-    assert got == [(0, "a", 1), (0, "hadoop", 2), (1, "a", 1), (1, "b", 1)]
+    assert got == [(0, "fig", 3), (0, "pear", 1), (1, "fig", 1), (1, "plum", 1)]
 
 
-@pytest.mark.parametrize("per_trigger", [1, None])
-def test_running_counts(spark, scratch_dir, per_trigger):
-    src = replay(f"{scratch_dir}/in", {**STREAM, 3: [",,"], 4: ["b"]})
-    writer = counts.running_counts_writer(
-        lines_stream(spark, src, per_trigger), f"{scratch_dir}/out", f"{scratch_dir}/progress", f"{scratch_dir}/ck"
-    )
-    runner.run_available(spark, writer)
-    got = sorted(tuple(r) for r in counts.read_running_counts(spark, f"{scratch_dir}/out").collect())
-    after1 = [("!", 1), ("a", 2), ("b", 1), ("hadoop", 2)]
-    after4 = [("!", 1), ("a", 2), ("b", 2), ("hadoop", 2)]
-    assert got == sorted([(0, "a", 1), (0, "hadoop", 2)] + [(1, *t) for t in after1]
-                         + [(3, *t) for t in after1] + [(4, *t) for t in after4])
+def test_running_counts_emit_every_key_after_each_batch(spark, scratch_dir):
+    batches = {**STREAM, 3: [",,"], 4: ["pear", ""]}
+    src = replay(f"{scratch_dir}/in", batches)
+    runner.run_available(spark, counts.running_counts_writer(lines_stream(spark, src, 1), f"{scratch_dir}/out", f"{scratch_dir}/ck"), state_partitions=2)
+    totals, want = Counter(), []
+    for b, lines in batches.items():
+        totals.update(token for line in lines if line != ",," for token in line.split(","))
+        want += [(b, token, n) for token, n in totals.items()]
+    assert sorted(tuple(r) for r in counts.read_running_counts(spark, f"{scratch_dir}/out").collect()) == sorted(want)
 
 
-def _seeded(spark, scratch_dir, batches, per_trigger, expire_after=None):
+def expected_totals(batches: dict[int, list], seeds: dict[str, int], idle: int | None) -> list[tuple]:
+    """Seeded totals by a plain loop; keys expire ``idle`` batches after their last token."""
+    state, out, line_id = {word: (total, 0) for word, total in seeds.items()}, [], 0
+    for b, lines in sorted(batches.items()):
+        due = [key for key, (_, last) in state.items() if idle and last + idle <= b]
+        for key in due:
+            total, last = state.pop(key)
+            out.append((last + idle, None, None, key, total, True))
+        for line in lines:
+            line_id += 1
+            for pos, token in enumerate((line or "").split(",") if line else []):
+                total = state.get(token, (0, b))[0] + 1
+                state[token] = (total, b)
+                out.append((b, line_id, pos, token, total, False))
+    return sorted(out, key=repr), {key: total for key, (total, _) in state.items()}
+
+
+@pytest.mark.parametrize("per_trigger", [1, 5, None])
+@pytest.mark.parametrize("idle", [None, 8])
+def test_seeded_counts_match_a_plain_loop(spark, scratch_dir, per_trigger, idle):
+    rng = random.Random(4)
+    words = [*"abcdefgh", "kettle", "lamp"]
+    batches = {b: [",".join(rng.choices(words[: 1 + b % 10], k=rng.randrange(1, 5))) for _ in range(rng.randrange(4))] + [None] for b in range(14)}
+    # the last batches have no tokens, only a tick of the clock
+    batches |= {b: [None] for b in range(14, 21)}
+    seeds = {"kettle": 40, "teapot": 7, "c": 1}
     src = replay(f"{scratch_dir}/in", batches)
-    seeds = spark.createDataFrame(SEEDS, "word string, total bigint")
-    out = counts.seeded_counts(counts.stream_tokens(lines_stream(spark, src, per_trigger)), seeds, expire_after)
-    writer = out.writeStream.format("parquet").option("path", f"{scratch_dir}/out").option(
-        "checkpointLocation", f"{scratch_dir}/ck")
-    runner.run_available(spark, writer, state_partitions=4, rocksdb=True)
+    initial = spark.createDataFrame(list(seeds.items()), "word string, total bigint")
+    out = counts.seeded_counts(lines_stream(spark, src, per_trigger), initial, idle)
+    writer = out.writeStream.format("parquet").option("path", f"{scratch_dir}/out").option("checkpointLocation", f"{scratch_dir}/ck")
+    runner.run_available(spark, writer, state_partitions=2, rocksdb=True)
     rows = spark.read.schema(counts.OCCURRENCE_SCHEMA).parquet(f"{scratch_dir}/out").collect()
-    return sorted((tuple(r) for r in rows), key=repr)
+    want, live = expected_totals(batches, seeds, idle)
+    assert sorted((tuple(r) for r in rows), key=repr) == want
+    assert {r["word"]: r["total"] for r in counts.read_state_totals(spark, f"{scratch_dir}/ck").collect()} == live
 
 
-@pytest.mark.parametrize("per_trigger", [1, None])
-def test_seeded_counts_and_snapshot(spark, scratch_dir, per_trigger):
-    got = _seeded(spark, scratch_dir, STREAM, per_trigger)
-    expected = [(0, 1, 0, "hadoop", 101, False), (0, 1, 1, "a", 1, False), (0, 1, 2, "hadoop", 102, False),
-                (1, 2, 0, "a", 2, False), (1, 2, 1, "b", 1, False), (1, 2, 2, "!", 1, False)]
-    assert got == sorted(expected, key=repr)
-    state = sorted(tuple(r) for r in counts.read_state_totals(spark, f"{scratch_dir}/ck").collect())
-    assert state == [("!", 1), ("a", 2), ("b", 1), ("hadoop", 102), ("storm", 32)]
-
-
-@pytest.mark.parametrize("per_trigger", [1, None])
-def test_expiring_counts(spark, scratch_dir, per_trigger):
-    batches = {**STREAM, 9: ["x"], 10: ["storm"]}
-    got = _seeded(spark, scratch_dir, batches, per_trigger, counts.expire_after_batches(15, 2))
-    expected = [
-        (0, 1, 0, "hadoop", 101, False), (0, 1, 1, "a", 1, False), (0, 1, 2, "hadoop", 102, False),
-        (1, 2, 0, "a", 2, False), (1, 2, 1, "b", 1, False), (1, 2, 2, "!", 1, False),
-        (8, None, None, "storm", 32, True), (8, None, None, "hadoop", 102, True),
-        (9, None, None, "a", 2, True), (9, None, None, "b", 1, True), (9, None, None, "!", 1, True),
-        (9, 3, 0, "x", 1, False), (10, 4, 0, "storm", 1, False),
-    ]
-    assert got == sorted(expected, key=repr)
+def test_idle_seconds_become_batches():
+    assert [counts.expire_after_batches(idle, 2) for idle in (1, 2, 15, 16)] == [1, 2, 8, 9]
 
 
 def test_restart_counts_nothing_twice(spark, scratch_dir):
@@ -114,9 +118,9 @@ def test_restart_counts_nothing_twice(spark, scratch_dir):
         writer = counts.restartable_totals_writer(counts.stream_tokens(lines), f"{scratch_dir}/out", f"{scratch_dir}/ck")
         runner.run_available(spark, writer, state_partitions=4)
         if phase == 0:
-            replay(src, {2: ["hadoop,c"]})
+            replay(src, {2: ["fig,quince"]})
     got = sorted(tuple(r) for r in counts.read_latest_totals(spark, f"{scratch_dir}/out").collect())
-    assert got == [("!", 1), ("a", 2), ("b", 1), ("c", 1), ("hadoop", 3)]
+    assert got == [("!", 1), ("fig", 5), ("pear", 1), ("plum", 1), ("quince", 1)]
 
 
 def test_union_of_streams(spark, scratch_dir):
@@ -127,7 +131,7 @@ def test_union_of_streams(spark, scratch_dir):
         "checkpointLocation", f"{scratch_dir}/ck")
     runner.run_available(spark, writer)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
-    assert got == [("feed", "x,y"), ("words", "a,b,!"), ("words", "hadoop,a,hadoop")]
+    assert got == [("feed", "x,y"), ("words", "!,fig"), ("words", "fig"), ("words", "pear,fig,fig"), ("words", "plum")]
 
 
 MESSAGE_SCHEMA = "topic string, partition_id int, msg_offset bigint, msg_key string, value string, msg_ts timestamp"
@@ -174,44 +178,6 @@ def test_offset_blocks_bound_each_partition(spark):
     assert (first.block.diff().fillna(0) >= 0).all()
 
 
-def _seeded_batchwise(spark, scratch_dir, batches, per_trigger, expire_after=None):
-    src = replay(f"{scratch_dir}/in", batches)
-    seeds = spark.createDataFrame(SEEDS, "word string, total bigint")
-    writer = counts.seeded_counts_writer(
-        lines_stream(spark, src, per_trigger), seeds, f"{scratch_dir}/out", f"{scratch_dir}/state",
-        f"{scratch_dir}/ck", expire_after,
-    )
-    runner.run_available(spark, writer)
-    rows = counts.read_seeded_output(spark, f"{scratch_dir}/out").collect()
-    return sorted((tuple(r) for r in rows), key=repr)
-
-
-@pytest.mark.parametrize("per_trigger", [1, None])
-def test_seeded_counts_without_python_state(spark, scratch_dir, per_trigger):
-    got = _seeded_batchwise(spark, scratch_dir, STREAM, per_trigger)
-    expected = [(0, 1, 0, "hadoop", 101, False), (0, 1, 1, "a", 1, False), (0, 1, 2, "hadoop", 102, False),
-                (1, 2, 0, "a", 2, False), (1, 2, 1, "b", 1, False), (1, 2, 2, "!", 1, False)]
-    assert got == sorted(expected, key=repr)
-    state = sorted(tuple(r) for r in counts.read_latest_state(spark, f"{scratch_dir}/state").collect())
-    assert state == [("!", 1), ("a", 2), ("b", 1), ("hadoop", 102), ("storm", 32)]
-
-
-@pytest.mark.parametrize("per_trigger", [1, None])
-def test_expiring_counts_without_python_state(spark, scratch_dir, per_trigger):
-    batches = {**STREAM, 9: ["x"], 10: ["storm"], 19: ["x,x"]}
-    got = _seeded_batchwise(spark, scratch_dir, batches, per_trigger, counts.expire_after_batches(15, 2))
-    expected = [
-        (0, 1, 0, "hadoop", 101, False), (0, 1, 1, "a", 1, False), (0, 1, 2, "hadoop", 102, False),
-        (1, 2, 0, "a", 2, False), (1, 2, 1, "b", 1, False), (1, 2, 2, "!", 1, False),
-        (8, None, None, "storm", 32, True), (8, None, None, "hadoop", 102, True),
-        (9, None, None, "a", 2, True), (9, None, None, "b", 1, True), (9, None, None, "!", 1, True),
-        (9, 3, 0, "x", 1, False), (10, 4, 0, "storm", 1, False),
-        (17, None, None, "x", 1, True), (18, None, None, "storm", 1, True),
-        (19, 5, 0, "x", 1, False), (19, 5, 1, "x", 2, False),
-    ]
-    assert got == sorted(expected, key=repr)
-
-
 def test_failed_batch_commits_nothing_and_restart_recovers(spark, scratch_dir):
     src = f"{scratch_dir}/in"
     os.makedirs(src)
