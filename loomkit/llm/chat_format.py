@@ -3,9 +3,10 @@
 A turn is written between control strings, its role on the first line. Text
 that holds control strings itself would change the meaning of what follows, so
 every rendered turn is parsed again and compared with its source; where they
-differ, the conflicting content is escaped and the turn is tried anew. Escaping
-puts a backslash into each ``<|``, and one more where there are some already,
-so it can be undone exactly.
+differ, the conflicting content is escaped and the turn is tried anew. The
+grammar has no place for a ``<|`` inside a role or a text, so none is ever left
+there. Escaping puts a backslash into each ``<|``, and one more where there are
+some already, so it can be undone exactly.
 
 A conversation is cut between turns into parts of a bounded length and handled
 as a stream, so one with very many turns needs no more memory than another.
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+TURN = re.compile(r"<\|im_start\|>((?:[^\n<]|<(?!\|))*+)\n((?:[^<]|<(?!\|))*+)<\|im_end\|>\n")
 PARTS = "conv_id long, part int, n_turns int, text string"
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 PART_CHARS = 1 << 20
