@@ -3,14 +3,16 @@
 1. Each text becomes a set of hashed five-word shingles, 128 minima over it,
    band keys of four minima each, and a packed signature of the minima's low
    bits. Documents with equal sets form a class that one of them stands for.
-2. Documents that share a band key are candidates. Comparing each with one
-   centre per shared key takes a number of pairs in proportion to the rows,
+2. Documents that share a band key are candidates. In every round, each key
+   draws a centre from its largest group, and the documents outside this group
+   are compared with it. That takes a number of pairs in proportion to the rows,
    however large a group is. The signatures' equal bits, corrected for chance
-   agreement, estimate the similarity; the best centres of each document, up to
-   four, are confirmed on the full sets. Several links each join even groups
-   whose members are barely similar.
+   agreement, estimate the similarity; each document's best centre is confirmed
+   on the full sets. Rounds with new centres go on while they find links, which
+   joins even groups whose members are barely similar.
 3. Where a band key still holds documents of several groups, those outside the
-   key's largest group are compared with all others there, so no link is missed.
+   key's largest group are looked up by their rarest shingles, of which linked
+   documents share one. So no link is missed, and few pairs are made.
 
 Bands find a pair of similarity 0.75 with a chance of 0.99997, and more similar
 ones more surely. Defined results: texts with fewer words than a shingle have
@@ -27,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.context import read_table
@@ -37,8 +39,8 @@ SHINGLE_WORDS = 5
 #: A link needs 100 * intersection >= LEAST_PERCENT * union.
 LEAST_PERCENT = 75
 MINIMA, BAND_ROWS, BANDS, BITS = 128, 4, 28, 4
-#: Centres that a document is first confirmed with, at most.
-CENTRES = 4
+#: Rounds end when fewer than one in so many comparisons finds a link; what they leave is searched exactly.
+WORTHWHILE = 50
 #: How far below the limit an estimate may lie before a pair is left unconfirmed: five standard errors.
 MARGIN = 0.2
 SIGNATURES = "doc_id long, n_shingles long, set_digest binary, bands array<long>, signature array<long>"
@@ -124,9 +126,8 @@ def worth_confirming(a: str, b: str) -> Column:
     )
 
 
-def similar(x: bytes, y: bytes) -> bool:
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
     """Whether two full shingle sets are similar enough for a link."""
-    one, other = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
     common = len(np.intersect1d(one, other, assume_unique=True))
     return 100 * common >= LEAST_PERCENT * (len(one) + len(other) - common)
 
@@ -139,15 +140,21 @@ def linked(a: str, b: str) -> Column:
     return compare(a, b)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose texts are linked."""
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and the full set ``shingles`` of the documents in ``ids``."""
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingles(t).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
+
+    chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return written(chosen.mapInPandas(full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
 
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose texts are linked."""
     ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    sets = written(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInPandas(full_sets, "id long, shingles binary"), "shingle-sets")
+    sets = shingle_sets(docs, ids)
     one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     return pairs.join(one, "a").join(other, "b").where(linked("set_a", "set_b")).select("a", "b")
 
@@ -172,46 +179,78 @@ def components(edges: DataFrame) -> DataFrame:
     return written(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots), "components")
 
 
+def possible_links(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The ``pairs`` whose signatures make a link possible, with the estimated ``similarity``."""
+    marks = signed.select("doc_id", F.struct("n_shingles", "signature").alias("mark"))
+    seen = pairs.join(marks.toDF("a", "one"), "a").join(marks.toDF("b", "other"), "b").where(worth_confirming("one", "other"))
+    return seen.select("a", "b", estimated_similarity("one.signature", "other.signature").alias("similarity"))
+
+
+def remaining_pairs(grouped: DataFrame, outside: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of an ``outside`` document and one of another group that may still be linked.
+
+    All shingles are put in one order, the rarest first. If a link leaves out at
+    most so many shingles of either document, the first so many and one more of
+    both lists have one in common. Most documents that no round could link start
+    with shingles of their own, which rules out all partners at once.
+    """
+    members = grouped.select("doc_id", "component").distinct().join(outside.withColumn("outside", F.lit(True)), "doc_id", "left")
+    members = written(members, "remaining-documents")
+    sets = shingle_sets(docs, members)
+    postings = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = postings.groupBy("shingle").count().where("count > 1")
+    one_document = Window.partitionBy("doc_id")
+    among_shared = F.row_number().over(one_document.orderBy("count", "shingle"))
+    place = F.col("n") - F.count("*").over(one_document) + among_shared
+    # what two sets of a link share at least: three quarters of the larger one, six sevenths of two equally large ones
+    first = postings.join(counts, "shingle").withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - LEAST_PERCENT) * F.col("n"))
+    first = first.join(members, "doc_id").select("shingle", F.struct("doc_id", "n", "place", "component", "outside").alias("doc"))
+    first = written(first, "rarest-shingles")
+    common = F.ceil((F.col("a.n") + F.col("b.n")) * LEAST_PERCENT / (100 + LEAST_PERCENT))
+    both = first.toDF("shingle", "a").join(first.toDF("shingle", "b"), "shingle").where(
+        (F.col("a.doc_id") < F.col("b.doc_id"))
+        & (F.col("a.component") != F.col("b.component"))
+        & F.coalesce("a.outside", "b.outside", F.lit(False))
+        & (F.col("a.place") <= F.col("a.n") - common + 1)
+        & (F.col("b.place") <= F.col("b.n") - common + 1)
+    )
+    return both.select("a.doc_id", F.col("b.doc_id").alias("b")).distinct().toDF("a", "b")
+
+
 def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """:func:`components` of the links among ``signed`` documents with distinct sets."""
-    keyed = signed.select(F.explode("bands").alias("band"), F.struct("doc_id", "n_shingles", "signature").alias("doc"))
-    shared = written(
-        keyed.select("band", "doc.doc_id").groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("centre"), F.count("*").alias("n")).where("n > 1").select("band", "centre"),
-        "shared-bands",
-    )
+    keyed = signed.select(F.explode("bands").alias("band"), "doc_id")
+    shared = written(keyed.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
     rows = written(keyed.join(shared, "band"), "banded-documents")
-    centres = rows.where("doc.doc_id = centre").select("band", F.col("doc").alias("other"))
-    first = (
-        rows.where("doc.doc_id != centre")
-        .join(centres, "band")
-        .where(worth_confirming("doc", "other"))
-        .groupBy(F.col("doc.doc_id").alias("a"), F.pmod(F.xxhash64("other.doc_id"), F.lit(CENTRES)).alias("choice"))
-        .agg(F.max_by("other.doc_id", F.struct(estimated_similarity("doc.signature", "other.signature"), -F.col("other.doc_id"))).alias("b"))
-        .select("a", "b")
-    )
-    links = written(confirmed(written(first, "first-pairs"), docs), "first-links")
-    groups = components(links)
+    groups = signed.limit(0).select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"))
+    turn, found, tried = 0, 1, 1
+    while True:
+        known = groups.withColumnRenamed("id", "doc_id")
+        grouped = rows.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        grouped = written(grouped, "grouped-documents")
+        drawn = F.min_by("doc_id", F.xxhash64(F.lit(turn), "band", "doc_id"))
+        parts = grouped.groupBy("band", "component").agg(F.count("*").alias("n"), drawn.alias("centre"))
+        largest = F.max_by(F.struct("component", "centre"), F.struct("n", F.xxhash64("band", "component")))
+        main = parts.groupBy("band").agg(largest.alias("main"), F.count("*").alias("parts")).where("parts > 1")
+        mixed = grouped.join(written(main, "mixed-bands"), "band")
+        outside = mixed.where("component != main.component")
+        if found * WORTHWHILE <= tried:
+            break
+        pairs = possible_links(outside.select(F.col("doc_id").alias("a"), F.col("main.centre").alias("b")).distinct(), signed)
+        best = written(pairs.groupBy("a").agg(F.max_by("b", F.struct("similarity", -F.col("b"))).alias("b")), "first-pairs")
+        links = written(confirmed(best, docs), "links")
+        turn, found, tried = turn + 1, links.count(), best.count()
+        if found:
+            groups = components(stars(groups).union(links))
 
-    grouped = rows.join(groups.withColumnRenamed("id", "doc_id"), F.col("doc.doc_id") == F.col("doc_id"), "left").select(
-        "band", "doc", "centre", F.coalesce("component", "doc.doc_id").alias("component")
-    )
-    grouped = written(grouped, "grouped-documents")
-    shares = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = shares.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.count("*") > 1).alias("mixed"))
-    mixed_bands = written(grouped.join(main.where("mixed").select("band", "main"), "band"), "mixed-bands")
-    outside = mixed_bands.where("component != main").select("band", F.col("doc").alias("one"), F.col("component").alias("own"))
-    rest = (
-        outside.join(mixed_bands.select("band", F.col("doc").alias("other"), "component"), "band")
-        .where((F.col("own") != F.col("component")) & worth_confirming("one", "other"))
-        .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"))
-        .distinct()
-    )
-    rest = written(rest, "remaining-pairs")
-    if rest.isEmpty():
-        return groups
-    more = confirmed(rest, docs)
-    stars = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return components(stars.union(more))
+    rest = remaining_pairs(mixed, outside.select("doc_id").distinct(), docs)
+    rest = written(possible_links(rest, signed).select("a", "b"), "remaining-pairs")
+    return groups if rest.isEmpty() else components(stars(groups).union(confirmed(rest, docs)))
+
+
+def stars(groups: DataFrame) -> DataFrame:
+    """One link from every document to its component."""
+    return groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
