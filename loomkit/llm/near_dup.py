@@ -43,6 +43,8 @@ MINIMA, BAND_ROWS, BANDS, BITS = 128, 4, 28, 4
 WORTHWHILE = 50
 #: How far below the limit an estimate may lie before a pair is left unconfirmed: five standard errors.
 MARGIN = 0.2
+#: The same for the rounds, which may leave a pair to the search after them.
+LIKELY_MARGIN = 0.04
 SIGNATURES = "doc_id long, n_shingles long, set_digest binary, bands array<long>, signature array<long>"
 
 _random = np.random.default_rng(20)
@@ -179,14 +181,16 @@ def components(edges: DataFrame) -> DataFrame:
     return written(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots), "components")
 
 
-def possible_links(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The ``pairs`` whose signatures make a link possible, with the estimated ``similarity``."""
+def likely_links(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """For each ``a`` of ``pairs`` the ``b`` that looks most similar, if the two are probably linked."""
     marks = signed.select("doc_id", F.struct("n_shingles", "signature").alias("mark"))
     seen = pairs.join(marks.toDF("a", "one"), "a").join(marks.toDF("b", "other"), "b").where(worth_confirming("one", "other"))
-    return seen.select("a", "b", estimated_similarity("one.signature", "other.signature").alias("similarity"))
+    seen = seen.select("a", F.struct(estimated_similarity("one.signature", "other.signature").alias("similarity"), -F.col("b"), "b").alias("best"))
+    likely = seen.where(F.col("best.similarity") >= LEAST_PERCENT / 100 - LIKELY_MARGIN)
+    return likely.groupBy("a").agg(F.max("best").alias("best")).select("a", "best.b")
 
 
-def remaining_pairs(grouped: DataFrame, outside: DataFrame, docs: DataFrame) -> DataFrame:
+def remaining_pairs(grouped: DataFrame, outside: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of an ``outside`` document and one of another group that may still be linked.
 
     All shingles are put in one order, the rarest first. If a link leaves out at
@@ -195,7 +199,7 @@ def remaining_pairs(grouped: DataFrame, outside: DataFrame, docs: DataFrame) ->
     with shingles of their own, which rules out all partners at once.
     """
     members = grouped.select("doc_id", "component").distinct().join(outside.withColumn("outside", F.lit(True)), "doc_id", "left")
-    members = written(members, "remaining-documents")
+    members = written(members.join(signed.select("doc_id", "n_shingles", "signature"), "doc_id"), "remaining-documents")
     sets = shingle_sets(docs, members)
     postings = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counts = postings.groupBy("shingle").count().where("count > 1")
@@ -204,15 +208,16 @@ def remaining_pairs(grouped: DataFrame, outside: DataFrame, docs: DataFrame) ->
     place = F.col("n") - F.count("*").over(one_document) + among_shared
     # what two sets of a link share at least: three quarters of the larger one, six sevenths of two equally large ones
     first = postings.join(counts, "shingle").withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - LEAST_PERCENT) * F.col("n"))
-    first = first.join(members, "doc_id").select("shingle", F.struct("doc_id", "n", "place", "component", "outside").alias("doc"))
+    first = first.join(members, "doc_id").select("shingle", F.struct("place", *members.columns).alias("doc"))
     first = written(first, "rarest-shingles")
-    common = F.ceil((F.col("a.n") + F.col("b.n")) * LEAST_PERCENT / (100 + LEAST_PERCENT))
+    common = F.ceil((F.col("a.n_shingles") + F.col("b.n_shingles")) * LEAST_PERCENT / (100 + LEAST_PERCENT))
     both = first.toDF("shingle", "a").join(first.toDF("shingle", "b"), "shingle").where(
         (F.col("a.doc_id") < F.col("b.doc_id"))
         & (F.col("a.component") != F.col("b.component"))
         & F.coalesce("a.outside", "b.outside", F.lit(False))
-        & (F.col("a.place") <= F.col("a.n") - common + 1)
-        & (F.col("b.place") <= F.col("b.n") - common + 1)
+        & (F.col("a.place") <= F.col("a.n_shingles") - common + 1)
+        & (F.col("b.place") <= F.col("b.n_shingles") - common + 1)
+        & worth_confirming("a", "b")
     )
     return both.select("a.doc_id", F.col("b.doc_id").alias("b")).distinct().toDF("a", "b")
 
@@ -236,15 +241,14 @@ def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
         outside = mixed.where("component != main.component")
         if found * WORTHWHILE <= tried:
             break
-        pairs = possible_links(outside.select(F.col("doc_id").alias("a"), F.col("main.centre").alias("b")).distinct(), signed)
-        best = written(pairs.groupBy("a").agg(F.max_by("b", F.struct("similarity", -F.col("b"))).alias("b")), "first-pairs")
+        pairs = outside.select(F.col("doc_id").alias("a"), F.col("main.centre").alias("b")).distinct()
+        best = written(likely_links(pairs, signed), "first-pairs")
         links = written(confirmed(best, docs), "links")
         turn, found, tried = turn + 1, links.count(), best.count()
         if found:
             groups = components(stars(groups).union(links))
 
-    rest = remaining_pairs(mixed, outside.select("doc_id").distinct(), docs)
-    rest = written(possible_links(rest, signed).select("a", "b"), "remaining-pairs")
+    rest = written(remaining_pairs(mixed, outside.select("doc_id").distinct(), signed, docs), "remaining-pairs")
     return groups if rest.isEmpty() else components(stars(groups).union(confirmed(rest, docs)))
 
 
