@@ -39,11 +39,18 @@ def next_requests(log: DataFrame, gap_seconds: int = 1800, slot_seconds: int = 6
     ).withColumn("slot", F.floor(F.col("ts") / slot_seconds))
     in_slot = Window.partitionBy("ipAddress", "slot").orderBy("ts", "line_id")
     own, following = F.struct("ts", "response_class", "path"), F.struct("ts", "path")
-    ordered = requests.select("ipAddress", "slot", "line_id", own.alias("own"), F.lead(following).over(in_slot).alias("next"))
+    ordered = requests.select(
+        "ipAddress", "slot", "line_id", own.alias("own"),
+        F.lead(following).over(in_slot).alias("next"),
+        F.lag("ts").over(in_slot).isNull().alias("is_first"),
+    )
     place = F.struct("own.ts", "line_id")
-    slots = ordered.groupBy("ipAddress", "slot").agg(F.min_by("own", place).alias("first"), F.max_by("own", place).alias("last"))
+    # both uses keep the window, so they share its shuffle and the log is parsed once
+    ends = ordered.where("is_first OR next IS NULL").groupBy("ipAddress", "slot")
+    slots = ends.agg(F.min_by("own", place).alias("first"), F.max_by("own", place).alias("last"))
     across = F.lead("first").over(Window.partitionBy("ipAddress").orderBy("slot"))
-    borders = slots.where("slot IS NOT NULL").select(F.col("last").alias("own"), F.struct(across["ts"].alias("ts"), across["path"].alias("path")).alias("next"))
+    borders = slots.select(F.col("last").alias("own"), F.struct(across["ts"].alias("ts"), across["path"].alias("path")).alias("next"))
+    # requests without a readable time drop out here: they have no difference
     pairs = ordered.select("own", "next").union(borders).where(F.col("next.ts") - F.col("own.ts") <= gap_seconds)
     return pairs.select("own.response_class", "own.path", F.col("next.path").alias("next_path"))
 
