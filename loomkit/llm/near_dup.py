@@ -10,9 +10,10 @@
    agreement, estimate the similarity; each document's best centre is confirmed
    on the full sets. Rounds with new centres go on while they find links, which
    joins even groups whose members are barely similar.
-3. Where a band key still holds documents of several groups, those outside the
-   key's largest group are looked up by their rarest shingles, of which linked
-   documents share one. So no link is missed, and few pairs are made.
+3. Where a band key still holds documents of several groups, a few are compared
+   with each other. Of many, those outside the key's largest group are looked up
+   by their rarest shingles, of which linked documents share one. So no link is
+   missed, and few pairs are made.
 
 Bands find a pair of similarity 0.75 with a chance of 0.99997, and more similar
 ones more surely. Defined results: texts with fewer words than a shingle have
@@ -41,6 +42,8 @@ LEAST_PERCENT = 75
 MINIMA, BAND_ROWS, BANDS, BITS = 128, 4, 28, 4
 #: Rounds end when fewer than one in so many comparisons finds a link; what they leave is searched exactly.
 WORTHWHILE = 50
+#: Documents sharing a band key that are compared directly, at most; more are looked up by their rarest shingles.
+SMALL_BAND = 16
 #: How far below the limit an estimate may lie before a pair is left unconfirmed: five standard errors.
 MARGIN = 0.2
 #: The same for the rounds, which may leave a pair to the search after them.
@@ -190,6 +193,15 @@ def likely_links(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return likely.groupBy("a").agg(F.max("best").alias("best")).select("a", "best.b")
 
 
+def band_pairs(mixed: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs of different groups in bands of few documents that may still be linked."""
+    marks = signed.select("doc_id", "n_shingles", "signature")
+    rows = mixed.select("band", "doc_id", "component").join(marks, "doc_id").select("band", F.struct("component", *marks.columns).alias("doc"))
+    both = rows.toDF("band", "a").join(rows.toDF("band", "b"), "band")
+    both = both.where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & worth_confirming("a", "b"))
+    return both.select("a.doc_id", F.col("b.doc_id").alias("b")).toDF("a", "b")
+
+
 def remaining_pairs(grouped: DataFrame, outside: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of an ``outside`` document and one of another group that may still be linked.
 
@@ -236,7 +248,7 @@ def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
         drawn = F.min_by("doc_id", F.xxhash64(F.lit(turn), "band", "doc_id"))
         parts = grouped.groupBy("band", "component").agg(F.count("*").alias("n"), drawn.alias("centre"))
         largest = F.max_by(F.struct("component", "centre"), F.struct("n", F.xxhash64("band", "component")))
-        main = parts.groupBy("band").agg(largest.alias("main"), F.count("*").alias("parts")).where("parts > 1")
+        main = parts.groupBy("band").agg(largest.alias("main"), F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1")
         mixed = grouped.join(written(main, "mixed-bands"), "band")
         outside = mixed.where("component != main.component")
         if found * WORTHWHILE <= tried:
@@ -248,7 +260,9 @@ def similar_groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
         if found:
             groups = components(stars(groups).union(links))
 
-    rest = written(remaining_pairs(mixed, outside.select("doc_id").distinct(), signed, docs), "remaining-pairs")
+    few, many = F.col("size") <= SMALL_BAND, F.col("size") > SMALL_BAND
+    rest = remaining_pairs(mixed.where(many), outside.where(many).select("doc_id").distinct(), signed, docs)
+    rest = written(band_pairs(mixed.where(few), signed).union(rest).distinct(), "remaining-pairs")
     return groups if rest.isEmpty() else components(stars(groups).union(confirmed(rest, docs)))
 
 
