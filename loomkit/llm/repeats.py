@@ -197,6 +197,18 @@ def windows(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.col("first").alias("run"), "text").join(lists, ["doc_id", "run"]).mapInPandas(split, PIECES)
 
 
+def members(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` are among those of ``groups``, which also have their ``size``.
+
+    Sizes add up to at most twice the number of rows, so fewer than 2,000 groups
+    can have more than a thousandth of it. These are broadcast, and their rows
+    stay where they are; only rows of smaller groups are brought together by key.
+    """
+    large = F.col("size") > rows.count() / 1000
+    hot, others = F.broadcast(groups.where(large).select(*keys)), groups.where(~large).select(*keys)
+    return rows.join(hot, keys, "left_semi").unionByName(rows.join(hot, keys, "left_anti").join(others, keys, "left_semi"))
+
+
 def refined(pieces: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
     """Splits buckets by body: the repeated pieces, and what stands for each class of buckets that differ inside.
 
@@ -205,18 +217,18 @@ def refined(pieces: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
     place = F.struct(*[c for c in pieces.columns if c not in ("n", "bucket", "body")])
     classes = pieces.groupBy("bucket", "body").agg(F.sum("n").alias("places"), F.min(place).alias("place"))
     classes = written(classes, f"{purpose}-classes")
-    differing = classes.groupBy("bucket").agg(F.count("*").alias("classes")).where("classes > 1").select("bucket")
-    repeated = classes.where("places > 1").select("bucket", "body")
-    spans = pieces.where("n = 1").join(repeated, ["bucket", "body"]).select("doc_id", "first", "last")
-    chosen = classes.join(differing, "bucket").select("place.*", F.least("places", F.lit(2)).alias("n"))
+    differing = classes.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    repeated = classes.where("places > 1").select("bucket", "body", F.col("places").alias("size"))
+    spans = members(pieces, repeated, ["bucket", "body"]).where("n = 1").select("doc_id", "first", "last")
+    chosen = members(classes, differing, ["bucket"]).select("place.*", F.least("places", F.lit(2)).alias("n"))
     return written(spans, f"{purpose}-spans"), written(chosen, f"{purpose}-chosen")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Ranges of window starts (``doc_id``, ``first``, ``last``) whose text starts elsewhere too."""
     found = written(runs(docs), "runs")
-    shared = found.groupBy("bucket").count().where("count > 1").select("bucket")
-    shared = written(found.join(shared, "bucket").withColumn("n", F.lit(1).cast("long")), "shared-runs")
+    shared = found.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = written(members(found, shared, ["bucket"]).withColumn("n", F.lit(1).cast("long")), "shared-runs")
     whole, chosen = refined(shared, "run")
     texts = written(contexts(docs, chosen), "run-texts")
     parts, chosen = refined(written(ranges(texts), "ranges"), "range")
@@ -237,10 +249,14 @@ def without_spans(text: str | None, firsts: np.ndarray | None, lasts: np.ndarray
     return kept, len(data) - len(kept), len(starts)
 
 
-def with_windows(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated windows of each document as arrays ``firsts`` and ``lasts``, in a struct ``repeats``."""
-    lists = repeated_windows(docs).groupBy("doc_id").agg(F.struct(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")).alias("repeats"))
-    return docs.join(written(lists, "repeated-windows"), "doc_id", "left")
+def with_windows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with the repeated windows of each document as arrays ``firsts`` and ``lasts``, in a struct whose name is returned.
+
+    No column of ``docs`` has that name.
+    """
+    name = "repeats" + "_" * max(map(len, docs.columns))
+    lists = repeated_windows(docs).groupBy("doc_id").agg(F.struct(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")).alias(name))
+    return docs.join(written(lists, "repeated-windows"), "doc_id", "left"), name
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
@@ -253,8 +269,8 @@ def repeat_report(docs: DataFrame) -> DataFrame:
             rows.append((len(kept) + removed, removed, spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = with_windows(docs.select("doc_id", "text"))
-    return found.select("doc_id", report("text", "repeats.firsts", "repeats.lasts").alias("report")).select("doc_id", "report.*")
+    found, repeats = with_windows(docs.select("doc_id", "text"))
+    return found.select("doc_id", report("text", f"{repeats}.firsts", f"{repeats}.lasts").alias("report")).select("doc_id", "report.*")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,5 +286,6 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
         kept = map(without_spans, texts, firsts, lasts)
         return pd.Series([None if t is None else k.decode("utf-8", "ignore") for t, (k, _, _) in zip(texts, kept)], dtype="object")
 
-    cut = with_windows(docs).withColumn("text", rest("text", "repeats.firsts", "repeats.lasts"))
+    found, repeats = with_windows(docs)
+    cut = found.withColumn("text", rest("text", f"{repeats}.firsts", f"{repeats}.lasts"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
