@@ -1,17 +1,21 @@
 """Document fingerprints that tell how much two versions differ, in DataFrame functions only.
 
-A text is the set of its paragraphs (lines, cut at sentence ends). Each
-paragraph's digest goes into three cells of a table, an invertible Bloom lookup
+A text is the set of its paragraphs (lines, cut at sentence ends; long ones are
+cut again behind words that their own hash selects, so an edit changes only the
+pieces around it). Each paragraph's digest goes into three cells of a table, an invertible Bloom lookup
 table: a cell counts its digests and holds the exclusive-or of them and of
 their check hashes. Subtracting the tables of two versions cancels all they
 share. Cells left with a single digest then give it away; taking it out of its
 other cells frees the next, until the table is empty and all differing digests
-are known. Tables that stay full are retried four times as large.
+are known. A fingerprint is the smallest table, written as text, so the distance of
+two stored fingerprints follows from them alone (:func:`fingerprint_differences`).
+Pairs whose tables stay full are retried four times as large.
 
 Cells are rows. All cells of a document lie in one partition, so the rounds of
 an attempt need one shuffle in all. Defined results: null and empty texts have
 no paragraphs and equal each other; repeated paragraphs count once; equal texts
-have equal fingerprints.
+have equal fingerprints; rows with the same ``doc_id``, or none, are compared each
+on its own and all returned.
 """
 
 from __future__ import annotations
@@ -22,19 +26,29 @@ from pyspark.sql import functions as F
 from loomkit.llm.common import written
 
 PARAGRAPH_END = r"\n|(?<=[.!?]) "
+#: Paragraphs of more characters are cut behind one word in ``CUT_EVERY``, on average.
+LONG_PARAGRAPH, CUT_EVERY = 300, 8
 #: A table has three parts, and a digest one cell in each.
 PARTS = 3
-FINGERPRINT_CELLS, FIRST_CELLS, GROWTH = 8, 32, 4
+#: Cells in each part of a fingerprint, and how much larger the next table is.
+CELLS, GROWTH = 32, 4
 #: The part looked at in each round. Tables that are large enough need no more.
 ROUNDS = (0, 1, 2, 0, 1, 2)
 #: The number of a row that counts recovered digests instead of being a cell.
 RECOVERED = -1
 
 
+def short_pieces(paragraph: Column) -> Column:
+    """A paragraph cut behind each word whose hash says so."""
+    end = lambda word: F.when(F.pmod(F.xxhash64(word), F.lit(CUT_EVERY)) == 0, "\n").otherwise(" ")
+    return F.split(F.array_join(F.transform(F.split(paragraph, " "), lambda word: F.concat(word, end(word))), ""), "\n")
+
+
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs, blank ones left out."""
-    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: F.length(F.trim(p)) > 0)
-    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
+    paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
+    pieces = F.flatten(F.transform(paragraphs, lambda p: F.when(F.length(p) > LONG_PARAGRAPH, short_pieces(p)).otherwise(F.array(p))))
+    return F.array_distinct(F.transform(F.filter(pieces, lambda p: F.length(F.trim(p)) > 0), lambda p: F.xxhash64(p)))
 
 
 def cell_of(key: Column, part: int, cells: int) -> Column:
@@ -76,23 +90,26 @@ def signed(digests: str, n: int) -> Column:
     return F.transform(digests, lambda key: F.struct(key.alias("key"), F.lit(n).alias("n")))
 
 
+def peeled(found: DataFrame, ids: list[str], cells: int) -> DataFrame:
+    """``ids``, the number of ``differing`` digests taken out of each table, and of cells ``left`` in it."""
+    for part in ROUNDS:
+        found = take_out(found, ids, cells, part)
+    return found.groupBy(*ids).agg(
+        F.coalesce(F.sum(F.when(F.col("cell") == RECOVERED, F.col("n"))), F.lit(0)).alias("differing"),
+        F.count_if(F.col("cell") != RECOVERED).alias("left"),
+    )
+
+
 def differences(pairs: DataFrame, ids: list[str]) -> DataFrame:
     """``ids`` and ``differing``, the number of digests in only one of ``one`` and ``other``.
 
     ``ids`` name a row of ``pairs``; the first of them deals the rows out. Rows
-    without a difference are left out.
+    without a difference are left out. The first tables are the fingerprints'.
     """
-    done, cells, rest = None, FIRST_CELLS, pairs
+    done, cells, rest = None, CELLS, pairs
     while True:
         entries = rest.repartition(ids[0]).select(*ids, F.explode(F.concat(signed("one", 1), signed("other", -1))).alias("entry"))
-        found = table(entries.select(*ids, "entry.*"), ids, cells)
-        for part in ROUNDS:
-            found = take_out(found, ids, cells, part)
-        result = found.groupBy(*ids).agg(
-            F.sum(F.when(F.col("cell") == RECOVERED, F.col("n"))).alias("differing"),
-            F.count_if(F.col("cell") != RECOVERED).alias("left"),
-        )
-        result = written(result, "differences")
+        result = written(peeled(table(entries.select(*ids, "entry.*").distinct(), ids, cells), ids, cells), "differences")
         whole = result.where("left = 0").drop("left")
         done = whole if done is None else done.union(whole)
         failed = result.where("left > 0").select(*ids)
@@ -102,6 +119,25 @@ def differences(pairs: DataFrame, ids: list[str]) -> DataFrame:
         rest = pairs.join(failed, ids, "left_semi")
 
 
+def listed_cells(fingerprint: str, sign: int) -> Column:
+    """The cells written in a fingerprint; ``sign`` -1 takes them off another one's."""
+    cells = F.filter(F.split(fingerprint, " "), lambda cell: cell != "")
+    number = lambda cell, at: F.split(cell, ":")[at].cast("long")
+    return F.transform(cells, lambda c: cell_row(number(c, 0), number(c, 1) * sign, number(c, 2), number(c, 3)))
+
+
+def fingerprint_differences(pairs: DataFrame, ids: list[str]) -> DataFrame:
+    """``ids`` and ``differing``, the number of paragraphs in only one of two texts, from their stored fingerprints.
+
+    ``one`` and ``other`` are the fingerprints; ``ids`` name a row of ``pairs``.
+    ``differing`` is null if the texts differ in more than the tables can tell.
+    Rows with equal fingerprints are left out.
+    """
+    cells = F.explode(F.concat(listed_cells("one", 1), listed_cells("other", -1)))
+    found = peeled(added(pairs.repartition(ids[0]).select(*ids, cells.alias("row")), ids), ids, CELLS)
+    return found.select(*ids, F.when(F.col("left") == 0, F.col("differing")).alias("differing"))
+
+
 def likeness(one: str, other: str, differing: str) -> Column:
     """Shared paragraphs of all paragraphs, from 0 to 1."""
     both, differ = F.size(one) + F.size(other), F.coalesce(differing, F.lit(0))
@@ -113,9 +149,9 @@ def fingerprints(sets: DataFrame, ids: list[str]) -> DataFrame:
 
     Rows whose set is empty are left out.
     """
-    entries = sets.repartition(ids[0]).select(*ids, F.explode("digests").alias("key"), F.lit(1).alias("n"))
-    text = F.concat_ws(":", "cell", "n", F.hex("key"), F.hex("check"))
-    cells = table(entries, ids, FINGERPRINT_CELLS).groupBy(*ids).agg(F.sort_array(F.collect_list(text)).alias("cells"))
+    entries = sets.repartition(ids[0]).select(*ids, F.explode("digests").alias("key"), F.lit(1).alias("n")).distinct()
+    text = F.concat_ws(":", "cell", "n", "key", "check")
+    cells = table(entries, ids, CELLS).groupBy(*ids).agg(F.sort_array(F.collect_list(text)).alias("cells"))
     return cells.select(*ids, F.array_join("cells", " ").alias("fingerprint"))
 
 
@@ -125,19 +161,22 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     ``versions`` has ``doc_id`` and the digest sets ``own``, ``edited`` and
     ``next``; its other columns are kept. It is read several times.
     """
+    columns = versions.columns
+    # a struct equals another one also where both hold a null
+    versions = versions.withColumn("row_key", F.struct("doc_id", F.xxhash64("own", "edited", "next").alias("sets")))
     both = F.array(F.struct(F.lit(0).alias("version"), F.col("own").alias("digests")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("digests")))
-    marks = fingerprints(versions.select("doc_id", F.explode(both).alias("v")).select("doc_id", "v.*"), ["doc_id", "version"])
+    marks = fingerprints(versions.select("row_key", F.explode(both).alias("v")).select("row_key", "v.*"), ["row_key", "version"])
     of = lambda column, key, value: F.coalesce(F.max(F.when(F.col(key) == value, F.col(column))), F.lit("") if column == "fingerprint" else F.lit(0))
-    marks = marks.groupBy("doc_id").agg(of("fingerprint", "version", 0).alias("fingerprint"), of("fingerprint", "version", 1).alias("edited_fingerprint"))
+    marks = marks.groupBy("row_key").agg(of("fingerprint", "version", 0).alias("fingerprint"), of("fingerprint", "version", 1).alias("edited_fingerprint"))
 
     others = F.array(F.struct(F.lit(0).alias("pair"), F.col("edited").alias("other")), F.struct(F.lit(1).alias("pair"), F.col("next").alias("other")))
-    pairs = versions.select("doc_id", F.col("own").alias("one"), F.explode(others).alias("p")).select("doc_id", "one", "p.*")
-    differ = differences(pairs, ["doc_id", "pair"]).groupBy("doc_id").agg(
+    pairs = versions.select("row_key", F.col("own").alias("one"), F.explode(others).alias("p")).select("row_key", "one", "p.*")
+    differ = differences(pairs, ["row_key", "pair"]).groupBy("row_key").agg(
         of("differing", "pair", 0).alias("from_edited"), of("differing", "pair", 1).alias("from_next")
     )
-    result = versions.join(marks, "doc_id", "left").join(differ, "doc_id", "left")
+    result = versions.join(marks, "row_key", "left").join(differ, "row_key", "left")
     return result.select(
-        *[c for c in versions.columns if c not in ("own", "edited", "next")],
+        *[c for c in columns if c not in ("own", "edited", "next")],
         F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
         F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"),
         likeness("own", "edited", "from_edited").alias("near_edited"),

@@ -159,6 +159,16 @@ def test_repeats_match_brute_force(spark, texts):
         want = (len(d), sum(covered), sum(map(bool, spans)), hashlib.sha256(rest).hexdigest())
         assert tuple(found[i])[1:] == want, i
     assert repeats.repeat_report(docs.limit(0)).count() == 0
+    named = docs.withColumn("repeats", F.lit(7))
+    kept = repeats.drop_repeats(spark, named, "").collect()
+    assert len(kept) == len(texts) and {r["repeats"] for r in kept} == {7}
+
+
+def test_passages_in_most_rows_equal_those_joined_by_key(spark):
+    rows = spark.createDataFrame([(i, 0 if i % 2 else i % 1500, "x") for i in range(6000)], "place long, bucket long, body string")
+    groups = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 2")
+    found = repeats.members(rows, groups, ["bucket"])
+    assert sorted(r["place"] for r in found.collect()) == sorted(r["place"] for r in rows.join(groups, "bucket").collect())
 
 
 def test_repeats_in_texts_longer_than_two_blocks(spark):
@@ -242,6 +252,28 @@ def test_fingerprints_recover_every_difference(spark, texts):
     assert found[0]["fingerprint"] == found[1]["fingerprint"] == found[0]["edited_fingerprint"] != found[2]["fingerprint"]
 
 
+def test_stored_fingerprints_tell_how_far_texts_are_apart(spark):
+    long = " ".join(words(21, 2000))
+    edited = long[: len(long) // 2] + " changed" + long[len(long) // 2 :]
+    many = "\n".join(words(22, 2000, 10**6))
+    digests = fingerprints.paragraph_digests(F.col("text"))
+    sets = documents(spark, [long, edited, many]).select("doc_id", digests.alias("digests"))
+    sizes = {r["doc_id"]: set(r["digests"]) for r in sets.collect()}
+    assert len(sizes[0]) > 100 and len(sizes[0] ^ sizes[1]) < 5
+    marks = fingerprints.fingerprints(sets, ["doc_id"])
+    one = marks.where("doc_id = 0").first()["fingerprint"]
+    pairs = marks.select("doc_id", F.lit(one).alias("one"), F.col("fingerprint").alias("other"))
+    found = {r["doc_id"]: r["differing"] for r in fingerprints.fingerprint_differences(pairs, ["doc_id"]).collect()}
+    assert found == {1: len(sizes[0] ^ sizes[1]), 2: None}
+
+
+def test_rows_that_share_an_id_are_compared_each_on_its_own(spark):
+    rows = [(1, [1, 2], [1], [3]), (1, [1, 2], [1], [3]), (1, [4], [4], [5]), (None, [6, 7], [6, 7], [7]), (None, [], [], [])]
+    versions = spark.createDataFrame(rows, "doc_id long, own array<long>, edited array<long>, next array<long>")
+    found = [(r["doc_id"], r["near_edited"], r["near_next"]) for r in fingerprints.compare_versions(versions).collect()]
+    assert sorted(found, key=str) == sorted([(1, 0.5, 0.0), (1, 0.5, 0.0), (1, 1.0, 0.0), (None, 1.0, 0.5), (None, 1.0, 1.0)], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_tiny):
     import corpus_pipeline
 
