@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomkit.context import fresh_folder, read_table
-from loomkit.streaming import offsets
+from loomkit.streaming import counts, offsets, runner
 
 DEFAULT_GROUP = "wordcount-group"
 
@@ -44,3 +45,34 @@ SELECT r.topic, r.partition_id, r.msg_offset, r.msg_key, r.value
 FROM messages r JOIN starts s ON r.topic = s.topic AND r.partition_id = s.partition_id
 WHERE r.msg_offset >= s.s
 """
+
+
+def count_message_words(
+    spark: SparkSession, records: DataFrame, log: DataFrame, ledger: str, out: str, checkpoint: str,
+    group: str = DEFAULT_GROUP, start_version: int | None = None,
+) -> int:
+    """Count the tokens of all records that ``group`` has not read, batch by batch, until none is left.
+
+    ``records`` streams the message log, ``log`` is the same log as a table.
+    The first run puts the group's corrected start positions into the ledger and
+    returns the number of that version. Later runs on the same ``checkpoint``
+    need it as ``start_version``: the checkpoint knows what was read since, and a
+    batch that is written again must find the same records. Counts go to ``out``
+    (see :func:`word_totals`); next positions are committed after each batch.
+    """
+    if start_version is None:
+        stored = offsets.read_ledger(spark, ledger)
+        start_version = offsets.add_version(offsets.start_positions(log, stored, group), ledger)
+    starts = offsets.read_ledger(spark, ledger, start_version).where(F.col("group_id") == group)
+
+    def write_counts(batch: DataFrame, epoch_id: int) -> None:
+        counts.write_batch_counts(counts.stream_tokens(batch, batch_col=None), epoch_id, out, None)
+
+    unread = offsets.unread_records(records, starts)
+    runner.run_available(spark, offsets.committing_writer(unread, group, ledger, checkpoint, write_counts))
+    return start_version
+
+
+def word_totals(spark: SparkSession, out: str) -> DataFrame:
+    """``token, count`` over all batches that :func:`count_message_words` wrote."""
+    return counts.read_batch_counts(spark, out).groupBy("token").agg(F.sum("count").cast("bigint").alias("count"))

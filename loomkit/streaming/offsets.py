@@ -8,13 +8,14 @@ position resets on its own: to the earliest offset when the policy is
 ``smallest`` (any case), otherwise to the latest (``max + 1``).
 
 The ledger is a folder of versions, one sub-folder per commit, each holding
-the whole (small) table of positions; readers take the newest version. A
-commit is written only after the batch's output, so a failed batch commits
+the whole (small) table of positions; readers take the newest version, found by
+its folder's name, and open no other. A commit is written only after the batch's output, so a failed batch commits
 nothing and is read again on restart.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from loomkit.operators.relational import broadcast_if_small
 
 POSITION_KEY = ("group_id", "topic", "partition_id")
-LEDGER_SCHEMA = "group_id string, topic string, partition_id int, next_offset bigint, version bigint"
+LEDGER_SCHEMA = "group_id string, topic string, partition_id int, next_offset bigint"
+LEDGER_VERSION = re.compile(r"/version=(-?\d+)/")
 
 
 def log_bounds(messages: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
@@ -100,29 +102,37 @@ def init_ledger(stored: DataFrame, path: str) -> None:
     rows.write.mode("errorifexists").parquet(f"{path}/version=-1")
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of the ledger: one row per group, topic and partition."""
-    versions = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == newest).select(*POSITION_KEY, "next_offset")
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the ledger's newest version. Files are listed, not opened."""
+    files = spark.read.schema(LEDGER_SCHEMA).parquet(path).inputFiles()
+    return max(int(LEDGER_VERSION.search(file)[1]) for file in files)
+
+
+def read_ledger(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """One row per group, topic and partition of the ledger's newest or given version."""
+    if version is None:
+        version = newest_version(spark, path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/version={version}")
 
 
 def save_start_positions(positions: DataFrame, path: str) -> DataFrame:
     """Put corrected start positions into the ledger and return them as it has them."""
-    add_version(positions, path)
-    return read_ledger(positions.sparkSession, path).join(positions.select(*POSITION_KEY), list(POSITION_KEY), "left_semi")
+    version = add_version(positions, path)
+    saved = read_ledger(positions.sparkSession, path, version)
+    return saved.join(positions.select(*POSITION_KEY), list(POSITION_KEY), "left_semi")
 
 
-def add_version(positions: DataFrame, path: str) -> None:
-    """Write the ledger's next version, in which no position is lower than before.
+def add_version(positions: DataFrame, path: str) -> int:
+    """Write the ledger's next version, in which no position is lower than before, and return its number.
 
     An existing version is never written again, so committing a batch twice, or
     starting a new stream on an old ledger, changes or moves back nothing.
     """
     spark = positions.sparkSession
-    newest = spark.read.schema(LEDGER_SCHEMA).parquet(path).agg(F.max("version")).first()[0]
-    merged = read_ledger(spark, path).unionByName(positions).groupBy(*POSITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+    newest = newest_version(spark, path)
+    merged = read_ledger(spark, path, newest).unionByName(positions).groupBy(*POSITION_KEY).agg(F.max("next_offset").alias("next_offset"))
     merged.write.mode("overwrite").parquet(f"{path}/version={newest + 1}")
+    return newest + 1
 
 
 def commit_positions(read: DataFrame, group: str, path: str) -> None:

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loomkit.plans import messages
 from loomkit.streaming import counts, offsets, runner, sources
 
 STREAM = {0: ["fig", "pear,fig,fig"], 1: ["!,fig", "plum"]}
@@ -218,3 +219,29 @@ def test_failed_batch_commits_nothing_and_restart_recovers(spark, scratch_dir):
     assert {tuple(r) for r in offsets.read_ledger(spark, ledger).collect()} == {("g", "t", 0, 25)}
     delivered = sorted(r["msg_offset"] for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert delivered == list(range(10, 25))
+
+
+def test_word_count_job_resumes_from_the_ledger_and_restarts(spark, scratch_dir):
+    log, ledger, src = _log(spark), f"{scratch_dir}/ledger", f"{scratch_dir}/in"
+    schema = "group_id string, topic string, partition_id int, next_offset bigint"
+    # t/0 has lost the records before 10, u/0 is read from 6 on, t/1 was never read and starts at its end
+    offsets.init_ledger(spark.createDataFrame([("g", "t", 0, 3), ("g", "u", 0, 6), ("h", "t", 1, 12)], schema), ledger)
+    start = None
+    for part in (F.col("msg_offset") < 25, F.col("msg_offset") >= 25, F.lit(False)):
+        log.where(part).coalesce(1).write.mode("append").parquet(src)
+        records = sources.stream_files(spark, src, MESSAGE_SCHEMA, "parquet", 1)
+        start = messages.count_message_words(spark, records, log, ledger, f"{scratch_dir}/out", f"{scratch_dir}/ck", "g", start)
+    found = {r["token"]: r["count"] for r in messages.word_totals(spark, f"{scratch_dir}/out").collect()}
+    assert found == Counter(f"w{o % 3}" for o in range(10, 50)) + Counter({"z": 2})
+    after = {tuple(r) for r in offsets.read_ledger(spark, ledger).collect()}
+    assert after == {("g", "t", 0, 50), ("g", "t", 1, 50), ("g", "u", 0, 8), ("h", "t", 1, 12)}
+    first = {tuple(r) for r in offsets.read_ledger(spark, ledger, start).where("group_id = 'g'").collect()}
+    assert first == {("g", "t", 0, 10), ("g", "t", 1, 50), ("g", "u", 0, 6)}
+
+
+def test_the_newest_ledger_version_is_found_by_number(spark, scratch_dir):
+    schema = "group_id string, topic string, partition_id int, next_offset bigint"
+    offsets.init_ledger(spark.createDataFrame([("g", "t", 0, 0)], schema), scratch_dir)
+    for i in range(1, 12):
+        assert offsets.add_version(spark.createDataFrame([("g", "t", 0, i)], schema), scratch_dir) == i - 1
+    assert [r["next_offset"] for r in offsets.read_ledger(spark, scratch_dir).collect()] == [11]
