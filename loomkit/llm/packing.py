@@ -51,13 +51,14 @@ def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
     fast = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    slow = Tokenizer.from_str(vocabulary.decode())
+    # built at its first use, since it needs much memory
+    slow = lru_cache(maxsize=1)(lambda: Tokenizer.from_str(vocabulary.decode()))
 
     def encode(text: str) -> np.ndarray:
         try:
             return fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
-            return np.array(slow.encode(text, add_special_tokens=False).ids, "uint32")
+            return np.array(slow().encode(text, add_special_tokens=False).ids, "uint32")
 
     return encode
 

@@ -185,12 +185,16 @@ def windows(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["doc_id", "run", "text", "range_first", "range_last", "range_n"]
         for batch in batches:
-            parts = []
+            parts, held = [], 0
             for doc_id, run, text, lows, highs, counts in batch[columns].itertuples(index=False):
                 at = np.concatenate([np.arange(a, b + 1) for a, b in zip(lows, highs)])
                 body = RangeHashes(np.frombuffer(text, np.uint8)).of(at - run, at - run + LENGTH).view(np.int64)
                 n = np.repeat(counts, np.subtract(highs, lows) + 1)
                 parts.append((*(np.full(len(at), x) for x in (doc_id, run)), at, at, n, body, body))
+                held += len(at)
+                if held > BLOCK:
+                    yield numbered(PIECES, parts)
+                    parts, held = [], 0
             if parts:
                 yield numbered(PIECES, parts)
 
