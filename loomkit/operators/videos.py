@@ -54,18 +54,18 @@ def video_link_rank(videos: DataFrame, damping: float = DAMPING, tolerance: floa
 
     Every round is one join with the adjacency lists and one sum that combines
     before its shuffle, however many links lead to a video. Its result is stored,
-    so no round is repeated.
+    so no round is repeated. Rounds know videos by number, and links are counted
+    once after them, so a link costs few bytes in each shuffle.
     """
-    videos = stored(videos.select("video_id", "related"), "videos")
+    videos = stored(videos.select(F.monotonically_increasing_id().alias("video"), "video_id", "related"), "videos")
     n = videos.count()
-    linked = videos.select(F.col("video_id").alias("source"), F.explode("related").alias("video_id"))
-    linked = linked.join(videos.select("video_id"), "video_id", "left_semi")
-    links = stored(linked.groupBy("source").agg(F.collect_list("video_id").alias("targets")), "video-links")
+    named = videos.select(F.col("video").alias("source"), F.explode("related").alias("video_id"))
+    linked = named.join(videos.select("video", "video_id"), "video_id")
+    links = stored(linked.groupBy("source").agg(F.collect_list("video").alias("targets")), "video-links")
 
     def passed_on(givers: DataFrame) -> DataFrame:
-        parts = givers.select(F.explode("targets").alias("video_id"), (F.col("rank") / F.size("targets")).alias("part"))
-        sums = parts.groupBy("video_id").agg(F.sum("part").alias("passed"), F.count(F.lit(1)).alias("links_in"))
-        return stored(sums, "passed-ranks")
+        parts = givers.select(F.explode("targets").alias("video"), (F.col("rank") / F.size("targets")).alias("part"))
+        return stored(parts.groupBy("video").agg(F.sum("part").alias("passed")), "passed-ranks")
 
     # a video without incoming links has the rank ``base``, any other one ``base + damping * passed``
     base, passed, change = 1 / max(n, 1), passed_on(links.withColumn("rank", F.lit(1 / max(n, 1)))), 1.0
@@ -73,15 +73,16 @@ def video_link_rank(videos: DataFrame, damping: float = DAMPING, tolerance: floa
     while True:
         total = passed.agg(F.sum("passed")).first()[0] or 0.0
         base = (1 - damping + damping * (1 - total)) / max(n, 1)
-        before = old.select("video_id", (old_base + damping * F.col("passed")).alias("before"))
+        before = old.select("video", (old_base + damping * F.col("passed")).alias("before"))
         rank = base + damping * F.col("passed")
-        change = passed.join(before, "video_id").agg(F.max(F.abs(rank - F.col("before")) / rank)).first()[0] or 0.0
+        change = passed.join(before, "video").agg(F.max(F.abs(rank - F.col("before")) / rank)).first()[0] or 0.0
         if max(change, abs(base - old_base) / base) <= tolerance:
             break
         old_base, old = base, passed
-        ranks = passed.select(F.col("video_id").alias("source"), rank.alias("rank"))
+        ranks = passed.select(F.col("video").alias("source"), rank.alias("rank"))
         passed = passed_on(links.join(ranks, "source", "left").withColumn("rank", F.coalesce("rank", F.lit(base))))
-    return videos.join(passed, "video_id", "left").select(
+    links_in = links.select(F.explode("targets").alias("video")).groupBy("video").agg(F.count(F.lit(1)).alias("links_in"))
+    return videos.join(passed, "video", "left").join(links_in, "video", "left").select(
         "video_id",
         F.coalesce("links_in", F.lit(0)).alias("links_in"),
         (base + damping * F.coalesce("passed", F.lit(0.0))).alias("link_rank"),

@@ -49,3 +49,12 @@ def test_ranks_solve_their_equations(spark, linking):
 
 def test_no_records_have_no_ranks(spark):
     assert videos.video_link_rank(newest(spark, ["short\tline"])).collect() == []
+
+
+def test_rounds_pass_on_numbers_only(spark, monkeypatch):
+    kept, store = {}, videos.stored
+    monkeypatch.setattr(videos, "stored", lambda df, purpose: kept.setdefault(purpose, df.dtypes) and store(df, purpose))
+    ranks = videos.video_link_rank(newest(spark, [record("a", ["b"]), record("b", ["a", "c"]), record("c", [])]))
+    assert sorted((r["video_id"], r["links_in"]) for r in ranks.collect()) == [("a", 1), ("b", 1), ("c", 1)]
+    assert kept["video-links"] == [("source", "bigint"), ("targets", "array<bigint>")]
+    assert kept["passed-ranks"] == [("video", "bigint"), ("passed", "double")]
