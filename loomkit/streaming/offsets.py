@@ -189,16 +189,14 @@ def offset_blocks(messages: DataFrame, limit: int, name: str = "block") -> DataF
 
 def numbered_batches_writer(records: DataFrame, path: str, checkpoint: str):
     """A stream writer storing each record with ``batch_no``, the trigger that
-    delivered it; a replayed trigger overwrites its own rows."""
+    delivered it; a replayed trigger overwrites its own rows.
+
+    Each trigger writes straight into its own folder: a backlog takes many small
+    triggers, so what one of them costs decides how long it takes.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.select("topic", "partition_id", "msg_offset", F.lit(epoch_id).cast("bigint").alias("batch_no"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_no")
-            .parquet(path)
-        )
+        batch.select("topic", "partition_id", "msg_offset").write.mode("overwrite").parquet(f"{path}/batch_no={epoch_id}")
 
     return records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 

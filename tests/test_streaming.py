@@ -245,3 +245,14 @@ def test_the_newest_ledger_version_is_found_by_number(spark, scratch_dir):
     for i in range(1, 12):
         assert offsets.add_version(spark.createDataFrame([("g", "t", 0, i)], schema), scratch_dir) == i - 1
     assert [r["next_offset"] for r in offsets.read_ledger(spark, scratch_dir).collect()] == [11]
+
+
+def test_each_trigger_has_one_folder_that_a_replay_replaces(spark, scratch_dir):
+    _log(spark).where("topic = 't'").coalesce(1).write.parquet(f"{scratch_dir}/in")
+    stream = sources.stream_files(spark, f"{scratch_dir}/in", MESSAGE_SCHEMA, files_per_trigger=1)
+    for checkpoint in ("first", "again"):
+        runner.run_available(spark, offsets.numbered_batches_writer(stream, f"{scratch_dir}/out", f"{scratch_dir}/{checkpoint}"))
+    found = offsets.read_numbered_batches(spark, f"{scratch_dir}/out")
+    assert found.columns == ["topic", "partition_id", "msg_offset", "batch_no"]
+    assert found.count() == _log(spark).where("topic = 't'").count()
+    assert os.path.exists(f"{scratch_dir}/out/batch_no=0/_SUCCESS") and {r["batch_no"] for r in found.collect()} == {0}
