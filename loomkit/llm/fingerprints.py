@@ -139,8 +139,8 @@ def fingerprint_differences(pairs: DataFrame, ids: list[str]) -> DataFrame:
 
 
 def likeness(one: str, other: str, differing: str) -> Column:
-    """Shared paragraphs of all paragraphs, from 0 to 1."""
-    both, differ = F.size(one) + F.size(other), F.coalesce(differing, F.lit(0))
+    """Shared paragraphs of all paragraphs, from 0 to 1; ``one`` and ``other`` are their numbers."""
+    both, differ = F.col(one) + F.col(other), F.coalesce(differing, F.lit(0))
     return F.when(both == 0, 1.0).otherwise((both - differ) / (both + differ))
 
 
@@ -174,7 +174,9 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     differ = differences(pairs, ["row_key", "pair"]).groupBy("row_key").agg(
         of("differing", "pair", 0).alias("from_edited"), of("differing", "pair", 1).alias("from_next")
     )
-    result = versions.join(marks, "row_key", "left").join(differ, "row_key", "left")
+    # of the digest sets only the sizes are needed now. Fingerprints are joined last, so they stay where they were made
+    sizes = versions.withColumns({c: F.size(c) for c in ("own", "edited", "next")})
+    result = sizes.join(differ, "row_key", "left").join(marks, "row_key", "left")
     return result.select(
         *[c for c in columns if c not in ("own", "edited", "next")],
         F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),

@@ -10,6 +10,7 @@ import hashlib
 import json
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -31,7 +32,9 @@ from loomkit.llm import (
     toxicity,
     warc,
 )
+from loomkit.llm.common import written
 from loomkit.llm.vocabularies import read_vocabulary
+from loomkit.streaming.runner import session_conf
 
 DOCS = "doc_id long, text string, lang string, bucket string, component string, kept int"
 
@@ -252,6 +255,16 @@ def test_fingerprints_recover_every_difference(spark, texts):
     assert found[0]["fingerprint"] == found[1]["fingerprint"] == found[0]["edited_fingerprint"] != found[2]["fingerprint"]
 
 
+def test_fingerprints_are_not_shuffled(spark, capsys):
+    digests = fingerprints.paragraph_digests(F.col("text"))
+    versions = documents(spark, ["a\nb", "c"]).select("doc_id", digests.alias("own"), digests.alias("edited"), digests.alias("next"))
+    with session_conf(spark, spark__sql__autoBroadcastJoinThreshold="-1"):
+        fingerprints.compare_versions(written(versions, "versions")).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\(\d+\) Exchange", step.strip())]
+    assert shuffles and not any("fingerprint" in step or "cells#" in step for step in shuffles)
+
+
 def test_stored_fingerprints_tell_how_far_texts_are_apart(spark):
     long = " ".join(words(21, 2000))
     edited = long[: len(long) // 2] + " changed" + long[len(long) // 2 :]
