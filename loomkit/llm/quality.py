@@ -88,13 +88,17 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 
 def text_measures(text: Column) -> Column:
-    """A struct of :data:`MEASURES` for a text column."""
+    """A struct of :data:`MEASURES` for a text column.
+
+    Filters on it would be moved below other steps and measure every text once
+    more, in further Python workers; Spark leaves nondeterministic functions alone.
+    """
 
     @F.pandas_udf(MEASURES)
     def measures(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure(t) for t in texts], columns=[c.split()[0] for c in MEASURES.split(", ")])
 
-    return measures(text)
+    return measures.asNondeterministic()(text)
 
 
 def base_failed(m: str) -> Column:

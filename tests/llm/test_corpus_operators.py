@@ -287,6 +287,19 @@ def test_rows_that_share_an_id_are_compared_each_on_its_own(spark):
     assert sorted(found, key=str) == sorted([(1, 0.5, 0.0), (1, 0.5, 0.0), (1, 1.0, 0.0), (None, 1.0, 0.5), (None, 1.0, 1.0)], key=str)
 
 
+def test_texts_are_measured_once_when_bad_documents_are_dropped(spark, sf_tiny, capsys):
+    docs = spark.read.parquet(os.path.join(sf_tiny, "documents.parquet"))
+    quality.keep_good_documents(spark, docs, sf_tiny).explain("formatted")
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", capsys.readouterr().out, re.M)) == 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 8000, 1, 1).select("id", F.repeat(F.lit("word "), 800).alias("text"))
+    measured = lambda batches: (batch.assign(n=len(batch))[["id", "n"]] for batch in batches)
+    found = written(docs.mapInPandas(measured, "id long, n long"), "batches")
+    assert found.count() == 8000 and found.agg(F.max("n")).first()[0] <= 1100
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_tiny):
     import corpus_pipeline
 
