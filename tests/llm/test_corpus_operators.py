@@ -167,6 +167,17 @@ def test_repeats_match_brute_force(spark, texts):
     assert len(kept) == len(texts) and {r["repeats"] for r in kept} == {7}
 
 
+def test_passages_of_fifty_words_are_cut_though_short_in_bytes(spark):
+    # made-up text; both passages have fewer than 400 bytes
+    passage, phrase = " ".join(w[:5] for w in words(31, 52)), " ".join(w[:5] for w in words(32, 40))
+    assert 200 < len(phrase) < len(passage) < 400
+    own = [" ".join(words(i, 60)) for i in range(33, 37)]
+    texts = [f"{own[0]}<{passage}>{own[1]}", f"({passage})", f"{own[2]}[{phrase}]", f"{{{phrase}}}{own[3]}"]
+    docs = documents(spark, texts).withColumn("n_chars", F.lit(0).cast("long"))
+    found = {r["doc_id"]: r["text"] for r in repeats.drop_repeats(spark, docs, "").collect()}
+    assert found == dict(enumerate(t.replace(passage, "") for t in texts))
+
+
 def test_passages_in_most_rows_equal_those_joined_by_key(spark):
     rows = spark.createDataFrame([(i, 0 if i % 2 else i % 1500, "x") for i in range(6000)], "place long, bucket long, body string")
     groups = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 2")
