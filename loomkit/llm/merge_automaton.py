@@ -9,7 +9,9 @@ full table would have billions of arcs, nearly all unused; an arc is therefore
 worked out from the gadgets at its first use and then kept in the table.
 
 A word has exactly one accepted sequence, which a scan that prefers long tokens
-finds with few table lookups. Decoding emits the labels of the arcs.
+finds with few table lookups: a trie gives the longest token at a place, and each
+token knows the next shorter one that starts like it. Decoding emits the labels
+of the arcs.
 
 Defined results: a null text is an empty one and has no tokens; special tokens
 written in a text are recognised, as the tokenizer does.
@@ -21,9 +23,10 @@ import hashlib
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import ahocorasick
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -33,21 +36,30 @@ from loomkit.context import read_table
 from loomkit.llm.common import MEMO_ENTRIES, ChunkMemo
 from loomkit.llm.vocabularies import byte_symbols, read_vocabulary
 
+#: Marks the end of a word in one character, which stands for no byte.
+END = "\0"
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 ENCODED = "doc_id long, n_tokens long, ids string, decoded string"
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 class MergeAutomaton:
-    """Arcs between tokens, built from a vocabulary and its merges in order."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str):
-        self.ids, self.end = vocabulary, end
-        #: The symbols of the longest token that starts with a pair of symbols.
-        self.reach: dict[str, int] = {}
-        for token in vocabulary:
-            symbols = token.removesuffix(end)
-            self.reach[symbols[:2]] = max(len(symbols), self.reach.get(symbols[:2], 0))
+    """Arcs between tokens, built from a vocabulary and its merges in order. Tokens at word ends close with :data:`END`."""
+
+    def __init__(self, vocabulary: Iterable[str], merges: list[tuple[str, str]]):
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        #: The longest token that each start of a token begins with.
+        self.longest: dict[str, str] = {}
+        self.shorter: dict[str, str | None] = {}
+        for token in sorted(vocabulary, key=len):
+            self.trie.add_word(token)
+            self.longest[token] = token
+        self.span = max(map(len, self.longest))
+        for token in list(self.longest):
+            found = None
+            for to in range(1, len(token)):
+                found = self.longest.setdefault(token[:to], found) or found
+            self.shorter[token] = found
         self.gadgets: dict[str, tuple[int, str, str]] = {}
         self.rank: dict[tuple[str, str], int] = {}
         for i, (left, right) in enumerate(merges, 1):
@@ -86,25 +98,25 @@ class MergeAutomaton:
 
     def encode(self, symbols: str) -> list[str]:
         """The accepted tokens of a word."""
-        n, word = len(symbols), symbols + self.end
-        ids, arcs, reach = self.ids, self.arcs, self.reach
+        word, span, arcs, shorter = symbols + END, self.span, self.arcs, self.shorter
         path: list[str] = []
-        starts: list[int] = []
-        dead = set()
-        at, stop, state = 0, n, None
-        while at < n:
-            for to in range(min(stop, at + reach.get(symbols[at : at + 2], 1)), at, -1):
-                token = word[at:] if to == n else word[at:to]
-                if token in ids and to not in dead and (state is None or arcs.get((state, token)) or self.arc(state, token)):
-                    path.append(token)
-                    starts.append(at)
-                    at, stop, state = to, n, token
-                    break
-            else:
-                dead.add(at)
-                path.pop()
-                stop, at = at - 1, starts.pop()
-                state = path[-1] if path else None
+        # no token is the mark alone
+        dead = {len(symbols)}
+        at, state = 0, None
+        while at < len(word):
+            ahead = word[at : at + span]
+            token = self.longest[ahead[: self.trie.longest_prefix(ahead)]]
+            while at + len(token) in dead or not (state is None or arcs.get((state, token)) or self.arc(state, token)):
+                token = shorter[token]
+                while token is None:
+                    dead.add(at)
+                    token = path.pop()
+                    at -= len(token)
+                    state = path[-1] if path else None
+                    token = shorter[token]
+            path.append(token)
+            at += len(token)
+            state = token
         return path
 
 
@@ -117,8 +129,15 @@ def word_encoder(tokenizer: bytes) -> ChunkMemo:
     """
     parts = json.loads(tokenizer)
     model = parts["model"]
-    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-    automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"])
+    end = model["end_of_word_suffix"]
+
+    def marked(token: str) -> str:
+        return token.removesuffix(end) + END if token.endswith(end) else token
+
+    labels = {marked(token): token for token in model["vocab"]}
+    decimals = {marked(token): str(i) for token, i in model["vocab"].items()}
+    merges = [tuple(map(marked, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    automaton = MergeAutomaton(labels, merges)
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     specials = re.compile("(" + "|".join(map(re.escape, special)) + ")")
     symbol = byte_symbols()
@@ -126,7 +145,7 @@ def word_encoder(tokenizer: bytes) -> ChunkMemo:
 
     def encode_word(word: str) -> tuple[str, str]:
         tokens = automaton.encode("".join(map(symbol.__getitem__, word.encode())))
-        return " ".join([str(model["vocab"][t]) for t in tokens]), " ".join(tokens)
+        return " ".join([decimals[t] for t in tokens]), " ".join([labels[t] for t in tokens])
 
     words = ChunkMemo(encode_word, MEMO_ENTRIES // 2)
 

@@ -242,6 +242,15 @@ def test_merge_automaton_equals_the_tokenizer(spark, texts):
     assert merge_automaton.encode_texts(documents(spark, texts), file).count() == len(texts)
 
 
+def test_merge_automaton_steps_from_token_to_shorter_token():
+    end = merge_automaton.END
+    tokens = ["a", "b", f"a{end}", f"b{end}", "ab", f"abb{end}"]
+    automaton = merge_automaton.MergeAutomaton(tokens, [("a", "b"), ("ab", f"b{end}")])
+    assert automaton.longest["abb"] == automaton.shorter[f"abb{end}"] == "ab"
+    assert automaton.encode("abb") == [f"abb{end}"]
+    assert automaton.encode("abab") == ["ab", "a", f"b{end}"]
+
+
 def test_token_counts_equal_the_tokenizer(spark, texts):
     file = read_vocabulary("piece_bpe_32k.model")
     tokenizer = sentencepiece.SentencePieceProcessor(model_proto=file)
