@@ -185,6 +185,18 @@ def test_passages_in_most_rows_equal_those_joined_by_key(spark):
     assert sorted(r["place"] for r in found.collect()) == sorted(r["place"] for r in rows.join(groups, "bucket").collect())
 
 
+def test_rows_of_a_very_frequent_passage_are_joined_once_by_several_tasks(spark):
+    rows = written(spark.range(0, 200_000, 1, 8).select("id", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 65_537).alias("bucket")), "rows")
+    groups = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    small = {"autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "16", "adaptive.advisoryPartitionSizeInBytes": "64k", "adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    with session_conf(spark, **{f"spark.sql.{k}": v for k, v in small.items()}):
+        found = repeats.members(rows, groups, ["bucket"])
+        assert len(found.collect()) == rows.join(groups, "bucket").count()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Scan parquet") == 2, "the rows are read once, and the keys"
+    assert "SortMergeJoin(skew=true)" in plan
+
+
 def test_repeats_in_texts_longer_than_two_blocks(spark):
     # made-up text; the passage lies across both borders and its neighbours differ at every place
     passage, filler = " ".join(words(11, 200)), " ".join(words(12, 150_000, 10**6))
