Shuffle paragraph digests once per comparison attempt (op10_document_fingerprints)

Symptom: comparing document versions shuffled 2,344 MB for 0.51 GB of documents.
Evidence: pairs whose first table was too small were retried up to three times; each retry sent the digests of all pairs through a join (335 MB) and then dealt the remaining ones out again (236, 95 and 15 MB).
Fix: digests are dealt out by row before the join, which keeps that layout; the second table is large enough that one retry suffices, since only filled cells are rows; repeated rows go before they are expanded into digests.
Effect: at 0.6 GB of input CPU 1560 -> 1906 s, shuffle 1.50 -> 1.44 GB, spill 0.00 -> 3.66 GB, read 3.59 -> 2.59 GB, longest task 35 -> 46 s, peak JVM execution memory of a task 5574 -> 4368 MB; at 6 GB of input CPU 19980 -> 14832 s, shuffle 23.82 -> 14.47 GB, spill 150.53 -> 120.53 GB, read 36.09 -> 26.00 GB, longest task 164 -> 112 s, peak JVM execution memory of a task 13439 -> 10691 MB; with hot keys, at 0.6 GB of input CPU 809 -> 552 s, shuffle 0.41 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.85 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 2487 -> 2120 MB.

@@ -9,7 +9,7 @@ share. Cells left with a single digest then give it away; taking it out of its
 other cells frees the next, until the table is empty and all differing digests
 are known. A fingerprint is the smallest table, written as text, so the distance of
 two stored fingerprints follows from them alone (:func:`fingerprint_differences`).
-Pairs whose tables stay full are retried four times as large.
+Pairs whose tables stay full are retried with far larger ones, so one retry is nearly always enough.
 
 Cells are rows. All cells of a document lie in one partition, so the rounds of
 an attempt need one shuffle in all. Defined results: null and empty texts have
@@ -30,8 +30,9 @@ PARAGRAPH_END = r"\n|(?<=[.!?]) "
 LONG_PARAGRAPH, CUT_EVERY = 300, 8
 #: A table has three parts, and a digest one cell in each.
 PARTS = 3
-#: Cells in each part of a fingerprint, and how much larger the next table is.
-CELLS, GROWTH = 32, 4
+#: Cells in each part of a fingerprint, and how much larger the next table is. Only
+#: filled cells are rows, so a large table costs no more than its digests do.
+CELLS, GROWTH = 32, 256
 #: The part looked at in each round. Tables that are large enough need no more.
 ROUNDS = (0, 1, 2, 0, 1, 2)
 #: The number of a row that counts recovered digests instead of being a cell.
@@ -106,17 +107,22 @@ def differences(pairs: DataFrame, ids: list[str]) -> DataFrame:
     ``ids`` name a row of ``pairs``; the first of them deals the rows out. Rows
     without a difference are left out. The first tables are the fingerprints'.
     """
-    done, cells, rest = None, CELLS, pairs
+    # dealt out before a join, the digests are shuffled once per attempt
+    dealt = pairs.repartition(ids[0])
+    done, cells, rest = None, CELLS, dealt
     while True:
-        entries = rest.repartition(ids[0]).select(*ids, F.explode(F.concat(signed("one", 1), signed("other", -1))).alias("entry"))
-        result = written(peeled(table(entries.select(*ids, "entry.*").distinct(), ids, cells), ids, cells), "differences")
+        once = rest.dropDuplicates(ids)
+        entries = once.select(*ids, F.explode(F.concat(signed("one", 1), signed("other", -1))).alias("entry"))
+        result = written(peeled(table(entries.select(*ids, "entry.*"), ids, cells), ids, cells), "differences")
         whole = result.where("left = 0").drop("left")
         done = whole if done is None else done.union(whole)
-        failed = result.where("left > 0").select(*ids)
+        failed = result.where("left > 0")
         if failed.isEmpty():
             return done
         cells *= GROWTH
-        rest = pairs.join(failed, ids, "left_semi")
+        # a join by all ids would deal the digests out anew
+        unsolved = failed.groupBy(ids[0]).agg(F.collect_set(F.struct(*ids[1:])).alias("unsolved"))
+        rest = dealt.join(unsolved, ids[0]).where(F.array_contains("unsolved", F.struct(*ids[1:]))).drop("unsolved")
 
 
 def listed_cells(fingerprint: str, sign: int) -> Column:
@@ -164,6 +170,8 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     columns = versions.columns
     # a struct equals another one also where both hold a null
     versions = versions.withColumn("row_key", F.struct("doc_id", F.xxhash64("own", "edited", "next").alias("sets")))
+    # its fields may be null, as those of tables read back; joins would else cast it and shuffle once more
+    versions = versions.withColumn("row_key", F.col("row_key").cast(versions.schema["row_key"].dataType.simpleString()))
     both = F.array(F.struct(F.lit(0).alias("version"), F.col("own").alias("digests")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("digests")))
     marks = fingerprints(versions.select("row_key", F.explode(both).alias("v")).select("row_key", "v.*"), ["row_key", "version"])
     of = lambda column, key, value: F.coalesce(F.max(F.when(F.col(key) == value, F.col(column))), F.lit("") if column == "fingerprint" else F.lit(0))

@@ -297,6 +297,27 @@ def test_fingerprints_are_not_shuffled(spark, capsys):
     assert shuffles and not any("fingerprint" in step or "cells#" in step for step in shuffles)
 
 
+def test_a_retry_shuffles_the_digests_once(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows, purpose):
+        if purpose == "differences":
+            rows.explain("formatted")
+            plans.append(capsys.readouterr().out)
+        return written(rows, purpose)
+
+    monkeypatch.setattr(fingerprints, "written", explained)
+    digests = fingerprints.paragraph_digests(F.col("text"))
+    texts = ["\n".join(words(seed, 700)) for seed in (1, 2)] + ["", None]
+    docs = documents(spark, texts).select(F.when(F.col("doc_id") != 1, F.col("doc_id")).alias("doc_id"), digests.alias("own"))
+    versions = written(docs.union(docs).select("*", F.col("own").alias("edited"), F.array(F.lit(1).cast("long")).alias("next")), "versions")
+    with session_conf(spark, spark__sql__autoBroadcastJoinThreshold="-1"):
+        found = Counter((r["doc_id"], r["near_edited"], r["near_next"]) for r in fingerprints.compare_versions(versions).collect())
+    assert found == {(doc_id, 1.0, 0.0): 2 for doc_id in (0, None, 2, 3)}
+    steps = [step for step in plans[1].split("\n\n") if re.match(r"\(\d+\) Exchange", step.strip())]
+    assert len(plans) == 2 and sum("other#" in step for step in steps) == 1
+
+
 def test_stored_fingerprints_tell_how_far_texts_are_apart(spark):
     long = " ".join(words(21, 2000))
     edited = long[: len(long) // 2] + " changed" + long[len(long) // 2 :]
