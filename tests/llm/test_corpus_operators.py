@@ -137,6 +137,23 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert len(rows) == len(texts)
 
 
+def test_full_sets_are_compared_once_per_search(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows, purpose):
+        rows.explain()
+        plans.append((purpose, "ArrowEvalPython" in capsys.readouterr().out))
+        return written(rows, purpose)
+
+    monkeypatch.setattr(near_dup, "written", explained)
+    text = [f"w{i}" for i in range(200)]
+    # alike in two thirds of their shingles: near enough to be compared, too far apart for a link
+    docs = documents(spark, [" ".join(text), " ".join(text[:158] + [f"v{i}" for i in range(42)]), None])
+    assert all(r["kept"] for r in near_dup.near_duplicates(docs).collect())
+    assert ("component-edges", False) in plans
+    assert {purpose for purpose, compares in plans if compares} == {"links"}
+
+
 def test_repeated_rows_keep_their_text_once(spark, scratch_dir):
     long = [" ".join(words(i, 120)) for i in (21, 22, 23)]
     docs = documents(spark, [*long, None])
